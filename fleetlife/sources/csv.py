@@ -52,21 +52,25 @@ def _header(line: str) -> tuple[str, ...]:
     return tuple(next(pycsv.reader([line])))
 
 
-def _typed(name: str, type_name: str):
+def _typed(name: str, type_name: str, nan_as_null: bool = True):
     c = F.col(f"`{name}`")
-    if type_name == "double":
+    if type_name == "double" and nan_as_null:
         return nan_to_null(c.cast("double")).alias(name)
     return c.cast(type_name).alias(name)
 
 
 def read_csv_by_name(spark: SparkSession, path: str, types: Mapping[str, str],
                      multiline: bool = False, missing_ok: bool = False,
-                     infer_unknown: bool = True) -> DataFrame | None:
+                     infer_unknown: bool = True, nan_as_null: bool = True,
+                     order: str = "header") -> DataFrame | None:
     """Read the CSV file or folder at ``path``, binding every column by its header name.
 
-    Known columns get the types in ``types``; others keep an inferred type
-    (or stay strings with ``infer_unknown=False``).  The result's columns
-    follow the first file's header.  A missing path raises
+    Known columns get the types in ``types``; other columns keep an inferred
+    type (or stay strings with ``infer_unknown=False``).  With
+    ``order="header"`` the columns follow the first file's header; with
+    ``order="types"`` the known columns come first, in the order of
+    ``types``, then the others in header order.  NaN in a double
+    column becomes null unless ``nan_as_null`` is off.  A missing path raises
     ``FileNotFoundError``, or gives None when ``missing_ok`` is set.
     ``multiline`` allows quoted line breaks, at the cost of reading each
     file in one task.
@@ -81,12 +85,16 @@ def read_csv_by_name(spark: SparkSession, path: str, types: Mapping[str, str],
     groups: "OrderedDict[tuple[str, ...], list[str]]" = OrderedDict()
     for f in files:
         groups.setdefault(_header(paths.first_line(spark, f)), []).append(f)
-    order = list(next(iter(groups)))
+    first = next(iter(groups))
+    if order == "types":
+        columns = [c for c in types if c in first] + [c for c in first if c not in types]
+    else:
+        columns = list(first)
     options = dict(_READ_OPTIONS, multiLine=str(bool(multiline)).lower())
     parts = []
     for header, group in groups.items():
-        if sorted(header) != sorted(order):
-            raise ValueError(f"CSV files at {path} disagree on their columns: {list(header)} vs {order}")
+        if sorted(header) != sorted(columns):
+            raise ValueError(f"CSV files at {path} disagree on their columns: {list(header)} vs {columns}")
         schema = StructType([StructField(c, StringType()) for c in header])
         raw = spark.read.options(**options).schema(schema).csv(group)
         unknown = [c for c in header if c not in types]
@@ -94,7 +102,7 @@ def read_csv_by_name(spark: SparkSession, path: str, types: Mapping[str, str],
         if unknown and infer_unknown:
             sample = spark.read.options(**options).option("inferSchema", "true").csv(group)
             inferred = {f.name: f.dataType.simpleString() for f in sample.schema.fields if f.name in unknown}
-        cols = [_typed(c, types.get(c) or inferred.get(c, "string")) for c in order]
+        cols = [_typed(c, types.get(c) or inferred.get(c, "string"), nan_as_null) for c in columns]
         parts.append(raw.select(*cols))
     result = parts[0]
     for part in parts[1:]:
@@ -103,8 +111,12 @@ def read_csv_by_name(spark: SparkSession, path: str, types: Mapping[str, str],
 
 
 def read_telemetry(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame | None:
-    """Run-to-failure telemetry from CSV files with a header, typed by column name."""
-    return read_csv_by_name(spark, path, TELEMETRY_TYPES, multiline=False, missing_ok=missing_ok)
+    """Run-to-failure telemetry from CSV files with a header, typed by column name.
+
+    Columns come in the canonical telemetry order, whatever the files' order.
+    """
+    return read_csv_by_name(spark, path, TELEMETRY_TYPES, multiline=False, missing_ok=missing_ok,
+                            order="types")
 
 
 def read_upload_csv(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame | None:
