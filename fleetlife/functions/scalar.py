@@ -27,8 +27,7 @@ def _col(c: ColumnLike) -> Column:
 
 def nan_to_null(c: ColumnLike) -> Column:
     """The value, or null where it is NaN."""
-    c = _col(c)
-    return F.when(~F.isnan(c), c)
+    return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
 def missing(c: ColumnLike) -> Column:
@@ -76,12 +75,12 @@ def heuristic_rul(features: Iterable[ColumnLike] = K.FEATURES,
 
     The further the scaled features stray from zero, the more worn the
     engine is taken to be.  It is a placeholder, not a trained model.
+    The magnitude is a mean of absolute values, so ``m >= 0`` and
+    ``cap * exp(-m)`` already lies in ``(0, cap]``: clipping cannot change
+    it and is left out, which keeps the expression (referenced by every
+    figure built on it) small.  Null when no feature is set.
     """
-    m = feature_magnitude(features)
-    # m >= 0, so cap * exp(-m) already lies in (0, cap]; the clip guards the
-    # bounds without repeating the magnitude expression.
-    raw = F.least(F.greatest(F.lit(float(cap)) * F.exp(-m), F.lit(0.0)), F.lit(float(cap)))
-    value = F.when(m.isNotNull(), raw)
+    value = F.lit(float(cap)) * F.exp(-feature_magnitude(features))
     return value if decimals is None else round_half_even(value, decimals)
 
 
@@ -108,9 +107,10 @@ def flag_from_rul(pred: ColumnLike, horizon: float = K.HORIZON) -> Column:
 
 def cap_rul(rul: ColumnLike, cap: int = K.RUL_CAP) -> Column:
     """Cap a remaining-life label on the upper side only; null stays null."""
-    r = nan_to_null(rul)
+    r = _col(rul)
     # Not least(): it skips nulls, so a missing label would become the cap.
-    return F.when(r > F.lit(cap), F.lit(cap)).otherwise(r)
+    # NaN ranks above every number, so it is nulled first; the label keeps its type.
+    return F.when(F.isnan(r), F.lit(None)).when(r > F.lit(cap), F.lit(cap)).otherwise(r)
 
 
 def label_failure(rul: ColumnLike, horizon: int = K.HORIZON) -> Column:

@@ -7,7 +7,7 @@ from fleetlife.operators.fleet import (
 )
 from fleetlife.operators.labels import attach_last_cycle, label_rul, last_cycle_by_unit, remaining_life
 from fleetlife.operators.metrics import (
-    approx_ranking_metrics, average_precision, classification_metrics, f1, mae, phm_score,
+    approx_ranking_metrics, average_precision, classification_metrics, evaluation_metrics, f1, mae, phm_score,
     ranking_metrics, regression_metrics, rmse, roc_auc, scoreboard,
 )
 from fleetlife.operators.models import (

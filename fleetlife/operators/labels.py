@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife import constants as K
-from fleetlife.functions import cap_rul
 from fleetlife.operators.sizing import join_checked
 
 
+def _capped(cycles_left, cap: int):
+    # Integer arithmetic on cycles: no NaN is possible, null stays null.
+    return F.when(cycles_left > F.lit(cap), F.lit(cap).cast("bigint")).otherwise(cycles_left)
+
+
 def last_cycle_by_unit(df: DataFrame, unit: str = K.UNIT, cycle: str = K.CYCLE,
                        name: str = "last_cycle") -> DataFrame:
     """One row per non-null unit with its largest non-null cycle."""
@@ -43,7 +47,7 @@ def label_rul(df: DataFrame, cap: int = K.RUL_CAP, unit: str = K.UNIT,
     base = df.select(*keep)
     helper = "_last_cycle"
     withlast = attach_last_cycle(base, unit, cycle, helper)
-    rul = cap_rul(F.col(helper) - F.col(cycle), cap)
+    rul = _capped(F.col(helper) - F.col(cycle), cap)
     return withlast.withColumn(label, rul).drop(helper)
 
 
@@ -55,5 +59,5 @@ def remaining_life(df: DataFrame, unit: str = K.UNIT, cycle: str = K.CYCLE,
     withlast = attach_last_cycle(df, unit, cycle, helper)
     left = F.col(helper) - F.col(cycle)
     return (withlast.withColumn(uncapped, left)
-            .withColumn(capped, cap_rul(F.col(uncapped), cap))
+            .withColumn(capped, _capped(F.col(uncapped), cap))
             .drop(helper))

@@ -16,7 +16,7 @@ from fleetlife.functions import (
     cap_rul, clip_prediction, flag_from_probability, flag_from_rul, health_band, heuristic_rul,
     label_failure,
 )
-from fleetlife.operators.metrics import scoreboard
+from fleetlife.operators.metrics import evaluation_metrics, scoreboard
 from fleetlife.operators import (
     apply_split, classification_metrics, classifier_terms, complete_readings, complete_rows,
     drop_unused, first_per_key, fit_failure_classifier, fit_forest_rul, fit_linear_rul, label_rul,
@@ -63,14 +63,7 @@ def evaluate(scored: DataFrame, truth: str = "rul", prediction: str = "predicted
              label: str = "label", flag: str = "flag", score: str = "score",
              by: Sequence[str] = ()) -> DataFrame:
     """``rows`` and the six evaluation figures of scored rows, per group."""
-    keys = list(by) or ["_all"]
-    if not by:
-        scored = scored.withColumn("_all", F.lit(0))
-    reg = regression_metrics(scored, truth, prediction, keys)
-    cls = classification_metrics(scored, label, flag, score, keys)
-    out = reg.join(cls, keys, "left")
-    cols = [*by, "rows", "rmse", "mae", "phm_score", "f1", "roc_auc", "average_precision"]
-    return out.select(*cols)
+    return evaluation_metrics(scored, truth, prediction, label, flag, score, by)
 
 
 def evaluate_heuristic(telemetry: DataFrame) -> DataFrame:

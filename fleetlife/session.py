@@ -18,7 +18,11 @@ from pyspark.sql import SparkSession
 def build_session(master: str = "local[*]", app_name: str = "fleetlife",
                   shuffle_partitions: int = 8, driver_memory: str = "8g",
                   extra: dict | None = None) -> SparkSession:
-    """A session with adaptive execution, skew-join splitting and the UI off."""
+    """A session with adaptive execution, skew-join splitting and the UI off.
+
+    The fallback predictor and the metrics fuse many expressions into one
+    generated method; the codegen limit below keeps such stages fast.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -26,6 +30,9 @@ def build_session(master: str = "local[*]", app_name: str = "fleetlife",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Stages whose fused method exceeds what the JVM will JIT-compile
+        # fall back to per-operator code, which runs several times faster.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
