@@ -157,16 +157,22 @@ def fit_forest_rul(train: DataFrame, features: Sequence[str], label: str,
                    partitions: int | None = None) -> PipelineModel:
     """Bagged regression trees; every split considers all features; each tree sees a bootstrap sample.
 
-    MLlib ships each partition's split statistics for every open node, so a
-    handful of partitions per core is the efficient layout: a tiny input is
-    spread over the cores, a large one keeps its partitioning.
+    MLlib ships each partition's split statistics for every open node, so
+    the statistics shuffled per tree level grow with the partition count,
+    not the rows.  A tiny input is spread over the cores; a large one is
+    coalesced (without a shuffle) to at most four partitions per core.
     """
     require_features(train, features)
     spark = train.sparkSession
-    target = partitions or spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     data = train.select(*features, F.col(label).cast("double").alias("_label"))
-    if data.rdd.getNumPartitions() < target:
-        data = data.repartition(target)
+    current = data.rdd.getNumPartitions()
+    if partitions:
+        data = data.repartition(partitions)
+    elif current < cores:
+        data = data.repartition(cores)
+    elif current > 4 * cores:
+        data = data.coalesce(4 * cores)
     forest = RandomForestRegressor(featuresCol=FEATURE_VECTOR, labelCol="_label", predictionCol=PREDICTION,
                                    numTrees=trees, featureSubsetStrategy="all", bootstrap=True,
                                    subsamplingRate=1.0, seed=seed, maxDepth=max_depth, maxBins=max_bins,

@@ -26,6 +26,8 @@ from fleetlife.operators import (
 from fleetlife.operators.models import PROBABILITY, model_features
 from pyspark.ml.functions import vector_to_array
 from fleetlife.operators.schema import complete
+from fleetlife.session import shared_dir
+from fleetlife.sources.csv import UPLOAD_TYPES, read_csv_by_name, read_upload_csv, write_predictions
 from fleetlife.sources.models import save_model
 
 EVALUATION_COLUMNS = ("model", "test_units", "test_rows", "rmse", "mae", "phm_score",
@@ -225,9 +227,15 @@ def model_scoreboard(telemetry: DataFrame, horizon: int = K.HORIZON, cap: int =
 
 def split_rows(rows: DataFrame, unit: str, seed: int = K.SEED,
                test_fraction: float = K.TEST_FRACTION) -> DataFrame:
-    """Rows with their unit's ``split``, computed once and persisted for every model."""
+    """Rows with their unit's ``split``, computed once for every model.
+
+    The result is checkpointed to the shared folder: each model fit reads
+    it, and a lost executor is then recovered from the written rows rather
+    than by recomputing the split from the source.
+    """
+    shared_dir(rows.sparkSession)
     assignment = split_units(rows, unit, test_fraction, seed)
-    return apply_split(rows, assignment, unit).persist()
+    return apply_split(rows, assignment, unit).checkpoint(eager=True)
 
 
 def compare_baselines(labelled: DataFrame, horizon: int = K.HORIZON, cap: int = K.RUL_CAP,
@@ -293,6 +301,31 @@ def forest_holdout_eval(telemetry: DataFrame, cap: int = K.RUL_CAP, seed: int =
     return units.join(metrics, "_all", "left").select("test_units", "test_rows", "rmse", "mae", "phm_score")
 
 
+def forest_unit_report(telemetry: DataFrame, cap: int = K.RUL_CAP, seed: int = K.SEED,
+                       test_fraction: float = K.TEST_FRACTION, trees: int = K.FOREST_TREES,
+                       max_depth: int = K.FOREST_DEPTH) -> DataFrame:
+    """Per held-out unit: rows, RMSE, MAE and maintenance score of the forest
+    trained on the other units, to find the engines it serves worst."""
+    rows = forest_training_rows(telemetry)
+    data = split_rows(rows, K.UNIT, seed, test_fraction)
+    train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
+    forest = fit_forest_rul(train, K.FEATURES, "rul", trees=trees, seed=seed, max_depth=max_depth)
+    pred = raw_prediction(test, forest, "_raw").withColumn(
+        "prediction", clip_prediction(F.col("_raw"), cap, decimals=None))
+    return regression_metrics(pred, "rul", "prediction", [K.UNIT])
+
+
+def score_upload_csv(spark, source: str, target: str, model=None) -> DataFrame:
+    """The upload flow end to end: read a CSV upload by header name, validate it,
+    append the prediction, write every column plus the prediction as CSV, and
+    return the written table read back."""
+    uploads = read_upload_csv(spark, source)
+    scored = score_table(uploads, model)
+    write_predictions(scored, target)
+    types = dict(UPLOAD_TYPES, predicted_rul="double", prediction_source="string")
+    return read_csv_by_name(spark, target, types, multiline=True).select(*scored.columns)
+
+
 def classifier_coefficients(labelled: DataFrame, horizon: int = K.HORIZON):
     """The balanced logistic classifier fitted on every usable pre-labelled row, and its features."""
     unit = K.LABELLED_UNIT

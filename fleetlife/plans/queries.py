@@ -359,6 +359,11 @@ def forest_holdout_eval(spark: SparkSession, root: str) -> DataFrame:
     return _round(jobs.forest_holdout_eval(_cycles(spark, root)))
 
 
+def forest_unit_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per held-out unit: the forest's error, to find the engines it serves worst."""
+    return _round(jobs.forest_unit_report(_cycles(spark, root)))
+
+
 def fit_forest_rul(spark: SparkSession, root: str) -> DataFrame:
     """The forest's in-sample fit on every usable telemetry row."""
     return jobs.forest_fit_in_sample(_cycles(spark, root))

@@ -36,6 +36,11 @@ def _heuristic(features=_F) -> str:
             f"round_even(least(greatest(125.0 * exp(-{m}), 0.0), 125.0) * 10, 0) / 10 END)")
 
 
+def heuristic_sql(features=_F) -> str:
+    """The fallback predictor as a DuckDB expression over the feature columns."""
+    return _heuristic(features)
+
+
 def _band(p: str) -> str:
     return (f"(CASE WHEN {p} < 30 THEN 'critical' WHEN {p} < 60 THEN 'warning' "
             f"WHEN {p} IS NOT NULL THEN 'healthy' END)")

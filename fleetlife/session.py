@@ -33,6 +33,8 @@ def build_session(master: str = "local[*]", app_name: str = "fleetlife",
         # Stages whose fused method exceeds what the JVM will JIT-compile
         # fall back to per-operator code, which runs several times faster.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        # Checkpoint files are removed once their DataFrame is no longer referenced.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
