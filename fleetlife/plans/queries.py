@@ -16,7 +16,7 @@ from fleetlife import constants as K
 from fleetlife import functions as fn
 from fleetlife.operators import fleet, labels, metrics, models, schema, scoring, split
 from fleetlife.plans import jobs
-from fleetlife.session import run_dir
+from fleetlife.session import run_dir, tune
 from fleetlife.sources import csv as csvio
 from fleetlife.sources import models as modelio
 from fleetlife.sources.tables import read_table, stream_table, table_path
@@ -31,24 +31,28 @@ def _round(df: DataFrame, places: int = PLACES) -> DataFrame:
                        else F.col(f.name) for f in df.schema.fields])
 
 
+def _table(spark, root, name):
+    return read_table(tune(spark), root, name)
+
+
 def _cycles(spark, root):
-    return read_table(spark, root, "engine_cycles")
+    return _table(spark, root, "engine_cycles")
 
 
 def _labelled(spark, root):
-    return read_table(spark, root, "labelled_cycles")
+    return _table(spark, root, "labelled_cycles")
 
 
 def _uploads(spark, root):
-    return read_table(spark, root, "scoring_uploads")
+    return _table(spark, root, "scoring_uploads")
 
 
 def _whatif(spark, root):
-    return read_table(spark, root, "whatif_readings")
+    return _table(spark, root, "whatif_readings")
 
 
 def _requests(spark, root):
-    return read_table(spark, root, "snapshot_requests")
+    return _table(spark, root, "snapshot_requests")
 
 
 # --- labels and per-reading functions -----------------------------------------
@@ -409,7 +413,7 @@ def assess_readings_with_model(spark: SparkSession, root: str) -> DataFrame:
 # --- streaming ----------------------------------------------------------------
 
 def _stream(spark, root, name):
-    return stream_table(spark, table_path(root, name))
+    return stream_table(tune(spark), table_path(root, name))
 
 
 def stream_score_uploads(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+DEFAULT_HUGE_METHOD_LIMIT = "65535"
+HUGE_METHOD_LIMIT = "8000"
+
+
 def build_session(master: str = "local[*]", app_name: str = "fleetlife",
                   shuffle_partitions: int = 8, driver_memory: str = "8g",
                   extra: dict | None = None) -> SparkSession:
@@ -32,7 +36,7 @@ def build_session(master: str = "local[*]", app_name: str = "fleetlife",
         .config("spark.sql.session.timeZone", "UTC")
         # Stages whose fused method exceeds what the JVM will JIT-compile
         # fall back to per-operator code, which runs several times faster.
-        .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        .config("spark.sql.codegen.hugeMethodLimit", HUGE_METHOD_LIMIT)
         # Checkpoint files are removed once their DataFrame is no longer referenced.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", driver_memory)
@@ -46,6 +50,15 @@ def build_session(master: str = "local[*]", app_name: str = "fleetlife",
     return spark
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the codegen limit the wide feature expressions need, unless the
+    session already chose its own value.  It changes speed, never results."""
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key, DEFAULT_HUGE_METHOD_LIMIT) == DEFAULT_HUGE_METHOD_LIMIT:
+        spark.conf.set(key, HUGE_METHOD_LIMIT)
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set up locally when unset.
 
