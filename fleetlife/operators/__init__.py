@@ -11,7 +11,8 @@ from fleetlife.operators.metrics import (
     ranking_metrics, regression_metrics, rmse, roc_auc, scoreboard,
 )
 from fleetlife.operators.models import (
-    LinearRul, balanced_weights, classifier_terms, fit_failure_classifier, fit_forest_rul,
+    FailureClassifier, LinearRul, balanced_weights, classifier_terms, failure_probability,
+    fit_failure_classifier, fit_forest_rul,
     fit_linear_rul, model_features, predict_failure, terms_frame,
 )
 from fleetlife.operators.schema import (

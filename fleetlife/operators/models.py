@@ -54,16 +54,45 @@ def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=FEATURE_VECTOR, handleInvalid="keep")
 
 
+@dataclass(frozen=True)
+class FailureClassifier:
+    """A fitted logistic failure model; it predicts as a native Column expression."""
+
+    features: tuple[str, ...]
+    coefficients: tuple[float, ...]
+    intercept: float
+
+    def margin(self) -> Column:
+        expr = F.lit(float(self.intercept))
+        for f, w in zip(self.features, self.coefficients):
+            expr = expr + F.lit(float(w)) * F.col(f).cast("double")
+        return expr
+
+    def probability(self) -> Column:
+        """Probability of class 1; null when a feature is missing."""
+        return F.when(complete(self.features), F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin())))
+
+    def terms(self) -> list[tuple[str, float]]:
+        return list(zip(self.features, map(float, self.coefficients))) + [("intercept", float(self.intercept))]
+
+
 def fit_failure_classifier(train: DataFrame, features: Sequence[str], label: str = "label",
-                           C: float = 1.0, max_iter: int = 1000, tol: float = 1e-10) -> PipelineModel:
+                           C: float = 1.0, max_iter: int = 1000, tol: float = 1e-10,
+                           newton_steps: int = 1) -> FailureClassifier:
     """Class-balanced logistic regression with an unpenalised intercept and L2 penalty ``C``.
 
     Minimises ``1/2 |w|^2 + C * sum(s * logloss)`` with ``s = n / (2 * class count)``.
-    MLlib averages the weighted loss, so the penalty becomes
-    ``1 / (C * sum(s))``, applied to unstandardised coefficients.
-    Raises ``ValueError`` with a single class.
+    MLlib's L-BFGS finds the optimum's neighbourhood (it averages the
+    weighted loss, so its penalty is ``1 / (C * sum(s))`` on unstandardised
+    coefficients); it stops where its line search stalls, which for a nearly
+    constant column leaves visible error (about 1e-6).  Exact Newton steps
+    then finish the solve; convergence is quadratic from that point, so one
+    step reaches about 1e-12.  Each step is one aggregation pass of the
+    gradient and Hessian sums, and only that ``(p + 1)``-square system
+    reaches the driver.  Raises ``ValueError`` with a single class.
     """
     require_features(train, features)
+    features = list(features)
     counts = class_counts(train, label)
     if len(counts) < 2:
         raise ValueError(f"the failure classifier needs both classes; found {sorted(counts)}")
@@ -78,24 +107,69 @@ def fit_failure_classifier(train: DataFrame, features: Sequence[str], label: str
                             fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial",
                             predictionCol=PREDICTION, probabilityCol=PROBABILITY,
                             rawPredictionCol="_raw")
-    return Pipeline(stages=[_assembler(features), lr]).fit(data)
+    fitted = Pipeline(stages=[_assembler(features), lr]).fit(data).stages[-1]
+    beta = np.append(fitted.coefficients.toArray(), fitted.intercept)
+    rows = data.select(*[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)],
+                       "_label", "_weight")
+    for _ in range(newton_steps):
+        step = _newton_step(rows, len(features), beta, C)
+        beta = beta - step
+        # Convergence is quadratic from L-BFGS's point: one step usually suffices.
+        if np.max(np.abs(step)) <= 1e-9 * max(1.0, np.max(np.abs(beta))):
+            break
+    return FailureClassifier(tuple(features), tuple(float(v) for v in beta[:-1]), float(beta[-1]))
+
+
+def _newton_step(rows: DataFrame, p: int, beta: np.ndarray, C: float) -> np.ndarray:
+    """The Newton step ``H^-1 g`` of the penalised weighted log loss at ``beta``."""
+    margin = F.lit(float(beta[-1]))
+    for i in range(p):
+        margin = margin + F.lit(float(beta[i])) * F.col(f"_x{i}")
+    staged = rows.withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).select(
+        *[F.col(f"_x{i}") for i in range(p)],
+        (F.col("_weight") * (F.col("_p") - F.col("_label"))).alias("_r"),
+        (F.col("_weight") * F.col("_p") * (F.lit(1.0) - F.col("_p"))).alias("_q"))
+    xs = [F.col(f"_x{i}") for i in range(p)] + [F.lit(1.0)]
+    sums = [F.sum(F.col("_r") * xs[i]).alias(f"_g{i}") for i in range(p + 1)]
+    sums += [F.sum(F.col("_q") * xs[i] * xs[j]).alias(f"_h{i}_{j}")
+             for i in range(p + 1) for j in range(i, p + 1)]
+    row = staged.agg(*sums).first()
+    penalty = np.ones(p + 1)
+    penalty[-1] = 0.0
+    grad = penalty * beta + C * np.array([row[f"_g{i}"] for i in range(p + 1)])
+    hess = np.diag(penalty)
+    for i in range(p + 1):
+        for j in range(i, p + 1):
+            hess[i, j] += C * row[f"_h{i}_{j}"]
+            hess[j, i] = hess[i, j]
+    return np.linalg.solve(hess, grad)
 
 
-def classifier_terms(model: PipelineModel) -> list[tuple[str, float]]:
-    """(term, coefficient) pairs of a fitted classifier pipeline, intercept last."""
+def classifier_terms(model) -> list[tuple[str, float]]:
+    """(term, coefficient) pairs of a fitted classifier, intercept last."""
+    if isinstance(model, FailureClassifier):
+        return model.terms()
     features = model_features(model)
     lr = model.stages[-1]
     coefficients = lr.coefficients.toArray().tolist()
     return list(zip(features, coefficients)) + [("intercept", float(lr.intercept))]
 
 
-def predict_failure(df: DataFrame, model: PipelineModel, probability: str = "probability",
-                    flag: str = "flag", threshold: float = K.PROBABILITY_THRESHOLD) -> DataFrame:
-    """Every row plus the class-1 probability and its inclusive flag; both null when a feature is missing."""
+def failure_probability(df: DataFrame, model, probability: str = "probability") -> DataFrame:
+    """Every row plus the class-1 probability of a fitted classifier; null when a feature is missing."""
+    if isinstance(model, FailureClassifier):
+        require_features(df, model.features)
+        return df.withColumn(probability, model.probability())
     features = model_features(model)
     p = F.when(complete(features), vector_to_array(F.col(PROBABILITY))[1])
-    scored = model.transform(df).withColumn(probability, p)
-    return scored.select(*df.columns, probability, flag_from_probability(F.col(probability), threshold).alias(flag))
+    return model.transform(df).select(*df.columns, p.alias(probability))
+
+
+def predict_failure(df: DataFrame, model, probability: str = "probability",
+                    flag: str = "flag", threshold: float = K.PROBABILITY_THRESHOLD) -> DataFrame:
+    """Every row plus the class-1 probability and its inclusive flag; both null when a feature is missing."""
+    scored = failure_probability(df, model, probability)
+    return scored.withColumn(flag, flag_from_probability(F.col(probability), threshold))
 
 
 @dataclass(frozen=True)
@@ -182,7 +256,7 @@ def fit_forest_rul(train: DataFrame, features: Sequence[str], label: str,
 
 def model_features(model) -> list[str]:
     """The feature names a fitted model was trained on, in its input order."""
-    if isinstance(model, LinearRul):
+    if isinstance(model, (LinearRul, FailureClassifier)):
         return list(model.features)
     stages = model.stages if isinstance(model, PipelineModel) else [model]
     for stage in stages:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +23,7 @@ from fleetlife.operators import (
     require_features, split_units, unit_summary, with_ids,
 )
 from fleetlife.operators.metrics import evaluation_metrics, scoreboard
-from fleetlife.operators.models import PROBABILITY, model_features
-from fleetlife.operators.schema import complete
+from fleetlife.operators.models import failure_probability
 from fleetlife.session import shared_dir
 from fleetlife.sources.csv import UPLOAD_TYPES, read_csv_by_name, read_upload_csv, write_predictions
 from fleetlife.sources.models import save_model
@@ -200,9 +198,8 @@ def _life_model_rows(name: str, rows: DataFrame, unit: str, pred, horizon: int)
 
 
 def _classifier_rows(name: str, test: DataFrame, model, unit: str) -> DataFrame:
-    features = model_features(model)
-    p = F.when(complete(features), vector_to_array(F.col(PROBABILITY))[1])
-    scored = model.transform(test)
+    scored = failure_probability(test, model, "_probability")
+    p = F.col("_probability")
     return scored.select(F.lit(name).alias("model"), unit, F.col("truth"),
                          F.lit(None).cast("double").alias("prediction"), "label",
                          flag_from_probability(p).alias("flag"), p.alias("score"))
