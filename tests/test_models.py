@@ -57,13 +57,20 @@ def test_balanced_logistic_matches_newton_solve(spark):
     expected = newton_logistic(X, y, s)
     model = fit_failure_classifier(df, ["a", "b", "c"], "label")
     got = np.array([v for _, v in classifier_terms(model)])
-    assert np.allclose(got, expected, rtol=1e-4, atol=1e-6)
+    assert np.allclose(got, expected, rtol=1e-8, atol=1e-10)
     probs = predict_failure(df, model).select("probability", "flag").toPandas()
     expected_p = 1 / (1 + np.exp(-(np.column_stack([X, np.ones(300)]) @ expected)))
-    assert np.allclose(probs["probability"], expected_p, atol=1e-4)
+    assert np.allclose(probs["probability"], expected_p, atol=1e-9)
     assert ((probs["probability"] >= 0.5).astype(int) == probs["flag"]).all()
 
 
+def test_constant_column_gets_zero_coefficient(spark):
+    rows = [(float(i % 7), 0.0, 1 if i % 7 > 4 else 0) for i in range(70)]
+    df = spark.createDataFrame(rows, "a double, zero double, label int")
+    terms = dict(fit_failure_classifier(df, ["a", "zero"], "label").terms())
+    assert terms["zero"] == pytest.approx(0.0, abs=1e-12)
+
+
 def test_classifier_refuses_single_class(spark):
     df = spark.createDataFrame([(0.1, 0), (0.2, 0)], "a double, label int")
     with pytest.raises(ValueError):
