@@ -19,7 +19,8 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,29 @@ PREDICTION = "_prediction"
 PROBABILITY = "_probability"
 
 
+def vector_sum(df: DataFrame, terms: list[Column]) -> np.ndarray:
+    """The column sums of ``terms`` over all rows, as one vector-valued aggregate.
+
+    MLlib's Summarizer sums the whole vector in a single typed aggregate, so
+    a few hundred cross-product sums cost one pass without generating a
+    buffer slot per sum.
+    """
+    vector = array_to_vector(F.array(*[t.cast("double") for t in terms]))
+    row = df.select(vector.alias("_v")).select(Summarizer.sum(F.col("_v")).alias("_s")).first()
+    return row["_s"].toArray()
+
+
+def _upper(p: int) -> list[tuple[int, int]]:
+    return [(i, j) for i in range(p) for j in range(i, p)]
+
+
+def _symmetric(values: np.ndarray, p: int) -> np.ndarray:
+    out = np.zeros((p, p))
+    for (i, j), v in zip(_upper(p), values):
+        out[i, j] = out[j, i] = v
+    return out
+
+
 def balanced_weights(df: DataFrame, label: str = "label") -> DataFrame:
     """Per class present: ``rows`` and ``weight = n / (2 * rows)``; the rarer class weighs more."""
     counts = df.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
@@ -130,18 +154,12 @@ def _newton_step(rows: DataFrame, p: int, beta: np.ndarray, C: float) -> np.ndar
         (F.col("_weight") * (F.col("_p") - F.col("_label"))).alias("_r"),
         (F.col("_weight") * F.col("_p") * (F.lit(1.0) - F.col("_p"))).alias("_q"))
     xs = [F.col(f"_x{i}") for i in range(p)] + [F.lit(1.0)]
-    sums = [F.sum(F.col("_r") * xs[i]).alias(f"_g{i}") for i in range(p + 1)]
-    sums += [F.sum(F.col("_q") * xs[i] * xs[j]).alias(f"_h{i}_{j}")
-             for i in range(p + 1) for j in range(i, p + 1)]
-    row = staged.agg(*sums).first()
+    terms = [F.col("_r") * x for x in xs] + [F.col("_q") * xs[i] * xs[j] for i, j in _upper(p + 1)]
+    sums = vector_sum(staged, terms)
     penalty = np.ones(p + 1)
     penalty[-1] = 0.0
-    grad = penalty * beta + C * np.array([row[f"_g{i}"] for i in range(p + 1)])
-    hess = np.diag(penalty)
-    for i in range(p + 1):
-        for j in range(i, p + 1):
-            hess[i, j] += C * row[f"_h{i}_{j}"]
-            hess[j, i] = hess[i, j]
+    grad = penalty * beta + C * sums[:p + 1]
+    hess = np.diag(penalty) + C * _symmetric(sums[p + 1:], p + 1)
     return np.linalg.solve(hess, grad)
 
 
@@ -194,10 +212,10 @@ def fit_linear_rul(train: DataFrame, features: Sequence[str], label: str) -> Lin
     """Least squares with intercept and no penalty; the smallest-norm minimiser.
 
     Two aggregation passes: the means, then the centered cross-products
-    ``X'X`` and ``X'y``.  Each is one partially aggregated scan, and only the
-    ``(p + 1)``-square matrix reaches the driver, where a pseudo-inverse
-    solve gives the minimum-norm coefficients (a column constant over the
-    rows gets 0).
+    ``X'X`` and ``X'y`` summed as one vector.  Each is one partially
+    aggregated scan, and only the ``(p + 1)``-square matrix reaches the
+    driver, where a pseudo-inverse solve gives the minimum-norm coefficients
+    (a column constant over the rows gets 0).
     """
     require_features(train, features)
     features = list(features)
@@ -212,13 +230,8 @@ def fit_linear_rul(train: DataFrame, features: Sequence[str], label: str) -> Lin
     means = np.array([means_row[c] for c in names])
     centered = [F.col(c) - F.lit(float(m)) for c, m in zip(names, means)]
     p = len(features)
-    products = [F.sum(centered[i] * centered[j]).alias(f"_s{i}_{j}")
-                for i in range(p + 1) for j in range(i, p + 1)]
-    sums = data.agg(*products).first()
-    gram = np.zeros((p + 1, p + 1))
-    for i in range(p + 1):
-        for j in range(i, p + 1):
-            gram[i, j] = gram[j, i] = sums[f"_s{i}_{j}"]
+    products = [centered[i] * centered[j] for i, j in _upper(p + 1)]
+    gram = _symmetric(vector_sum(data, products), p + 1)
     xtx, xty = gram[:p, :p], gram[:p, p]
     w = np.linalg.pinv(xtx, hermitian=True) @ xty if p else np.zeros(0)
     intercept = means[p] - float(w @ means[:p]) if p else means[p]
