@@ -50,3 +50,20 @@ def test_current_health_follows_the_rule_across_batches(spark, tmp_out):
     assert set(current) == {1, 2}
     assert (current[1].cycle, current[1].reading_id, current[1].predicted_rul, current[1].band) == (10, 13, 16.9, "critical")
     assert (current[2].cycle, current[2].reading_id, current[2].band) == (7, 14, "healthy")
+
+
+def test_stop_mid_stream_then_resume(spark, tmp_out):
+    import time
+    landing, out, ckpt = (os.path.join(tmp_out, p) for p in ("landing", "out", "ckpt"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for i in range(4):
+        land(spark, landing, f"b{i}", [(10 * i + 1, i, 1, i, 0.0), (10 * i + 2, i, 2, i, 1.0)])
+    first = stream_score_uploads(stream_table(spark, landing, schema, max_files_per_trigger=1),
+                                 out, ckpt, available_now=False, interval="1 second")
+    deadline = time.time() + 120
+    while (first.lastProgress is None or first.lastProgress["batchId"] < 0) and time.time() < deadline:
+        time.sleep(0.2)
+    first.stop()
+    run_to_end(stream_score_uploads(stream_table(spark, landing, schema), out, ckpt))
+    ids = sorted(r.reading_id for r in spark.read.parquet(out).collect())
+    assert ids == sorted(10 * i + k for i in range(4) for k in (1, 2))
