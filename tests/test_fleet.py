@@ -78,3 +78,12 @@ def test_assess_fills_unset_features(spark):
     assert out[1].predicted_rul == 125.0 and out[1].band == "healthy" and out[1].op_setting_1 == 0.0
     assert out[1].sensor_21 == 0.0
     assert out[2].predicted_rul == pytest.approx(125 * 2.718281828459045 ** -1.0, abs=0.05)
+
+
+def test_history_and_series_accept_a_list_of_units(spark, cycles):
+    from fleetlife.operators import sensor_series
+    rows = [(r.unit, r.cycle) for r in unit_history(cycles, [2]).collect()]
+    assert rows == [(2, 1), (2, 3)]
+    series = sensor_series(cycles, sensors=["sensor_2"], units=[1])
+    assert series.columns == ["unit", "cycle", "sensor_2"]
+    assert [r.cycle for r in series.collect()] == [1, 2, 2, 4]
