@@ -41,8 +41,11 @@ EARLY_SCALE = 13.0
 LATE_SCALE = 10.0
 
 FOREST_TREES = 200
-FOREST_DEPTH = 8
+FOREST_DEPTH = 10
 FOREST_BINS = 32
+# Rows per partition while fitting, and the least number of partitions.
+FOREST_PARTITION_ROWS = 100_000
+FOREST_MIN_PARTITIONS = 8
 
 BAND_CRITICAL = "critical"
 BAND_WARNING = "warning"

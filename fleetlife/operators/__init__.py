@@ -20,7 +20,7 @@ from fleetlife.operators.schema import (
     drop_unused, exclusion_columns, features_by_exclusion, features_by_prefix, prefix_columns,
     require_features, select_features,
 )
-from fleetlife.operators.scoring import assess, predict_rul, raw_prediction
+from fleetlife.operators.scoring import predict_rul, raw_prediction
 from fleetlife.operators.sizing import fits_broadcast, join_checked
 from fleetlife.operators.split import apply_split, split_units
 

@@ -18,9 +18,11 @@ from typing import Sequence
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,24 +39,29 @@ PROBABILITY = "_probability"
 def vector_sum(df: DataFrame, terms: list[Column]) -> np.ndarray:
     """The column sums of ``terms`` over all rows, as one vector-valued aggregate.
 
-    MLlib's Summarizer sums the whole vector in a single typed aggregate, so
-    a few hundred cross-product sums cost one pass without generating a
-    buffer slot per sum.
+    MLlib's Summarizer sums the whole vector in a single typed aggregate,
+    without generating a buffer slot per sum.
     """
     vector = array_to_vector(F.array(*[t.cast("double") for t in terms]))
     row = df.select(vector.alias("_v")).select(Summarizer.sum(F.col("_v")).alias("_s")).first()
     return row["_s"].toArray()
 
 
-def _upper(p: int) -> list[tuple[int, int]]:
-    return [(i, j) for i in range(p) for j in range(i, p)]
+def gram_matrix(df: DataFrame, columns: list[Column]) -> np.ndarray:
+    """``X'X`` of the given columns, summed by MLlib's packed matrix kernel."""
+    vectors = df.select(array_to_vector(F.array(*[c.cast("double") for c in columns])).alias("_v"))
+    return RowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "_v")).computeGramianMatrix().toArray()
 
 
-def _symmetric(values: np.ndarray, p: int) -> np.ndarray:
-    out = np.zeros((p, p))
-    for (i, j), v in zip(_upper(p), values):
-        out[i, j] = out[j, i] = v
-    return out
+def expression_pipeline(features: Sequence[str], output: str, value: str) -> PipelineModel:
+    """A model that is one SQL expression over its features, as a savable MLlib pipeline."""
+    known = " AND ".join(f"`{f}` IS NOT NULL AND NOT isnan(`{f}`)" for f in features) or "true"
+    sql = SQLTransformer(statement=f"SELECT *, CASE WHEN {known} THEN {value} END AS {output} FROM __THIS__")
+    return PipelineModel([_assembler(features), sql])
+
+
+def _linear_sql(features: Sequence[str], coefficients: Sequence[float], intercept: float) -> str:
+    return " + ".join([f"{intercept!r}D", *(f"({w!r}D) * CAST(`{f}` AS DOUBLE)" for f, w in zip(features, coefficients))])
 
 
 def balanced_weights(df: DataFrame, label: str = "label") -> DataFrame:
@@ -99,21 +106,23 @@ class FailureClassifier:
     def terms(self) -> list[tuple[str, float]]:
         return list(zip(self.features, map(float, self.coefficients))) + [("intercept", float(self.intercept))]
 
+    def pipeline(self) -> PipelineModel:
+        """The same model in MLlib's format; its output is the probability of class 1."""
+        margin = _linear_sql(self.features, self.coefficients, self.intercept)
+        return expression_pipeline(self.features, PROBABILITY, f"1D / (1D + exp(-({margin})))")
+
 
 def fit_failure_classifier(train: DataFrame, features: Sequence[str], label: str = "label",
-                           C: float = 1.0, max_iter: int = 1000, tol: float = 1e-10,
-                           newton_steps: int = 1) -> FailureClassifier:
+                           C: float = 1.0, max_iter: int = 1000, tol: float = 1e-6,
+                           newton_steps: int = 20) -> FailureClassifier:
     """Class-balanced logistic regression with an unpenalised intercept and L2 penalty ``C``.
 
     Minimises ``1/2 |w|^2 + C * sum(s * logloss)`` with ``s = n / (2 * class count)``.
     MLlib's L-BFGS finds the optimum's neighbourhood (it averages the
     weighted loss, so its penalty is ``1 / (C * sum(s))`` on unstandardised
-    coefficients); it stops where its line search stalls, which for a nearly
-    constant column leaves visible error (about 1e-6).  Exact Newton steps
-    then finish the solve; convergence is quadratic from that point, so one
-    step reaches about 1e-12.  Each step is one aggregation pass of the
-    gradient and Hessian sums, and only that ``(p + 1)``-square system
-    reaches the driver.  Raises ``ValueError`` with a single class.
+    coefficients); exact Newton steps then finish the solve, each one pass for
+    the gradient and one for the Hessian, until a step no longer matters.  Only
+    that ``(p + 1)``-square system reaches the driver.  Raises ``ValueError`` with a single class.
     """
     require_features(train, features)
     features = list(features)
@@ -138,9 +147,11 @@ def fit_failure_classifier(train: DataFrame, features: Sequence[str], label: str
     for _ in range(newton_steps):
         step = _newton_step(rows, len(features), beta, C)
         beta = beta - step
-        # Convergence is quadratic from L-BFGS's point: one step usually suffices.
-        if np.max(np.abs(step)) <= 1e-9 * max(1.0, np.max(np.abs(beta))):
+        # Convergence is quadratic: after a step this small the next would change nothing.
+        if np.max(np.abs(step)) <= 1e-6 * max(1.0, np.max(np.abs(beta))):
             break
+    else:
+        raise RuntimeError(f"the logistic fit did not converge in {newton_steps} Newton steps")
     return FailureClassifier(tuple(features), tuple(float(v) for v in beta[:-1]), float(beta[-1]))
 
 
@@ -154,12 +165,12 @@ def _newton_step(rows: DataFrame, p: int, beta: np.ndarray, C: float) -> np.ndar
         (F.col("_weight") * (F.col("_p") - F.col("_label"))).alias("_r"),
         (F.col("_weight") * F.col("_p") * (F.lit(1.0) - F.col("_p"))).alias("_q"))
     xs = [F.col(f"_x{i}") for i in range(p)] + [F.lit(1.0)]
-    terms = [F.col("_r") * x for x in xs] + [F.col("_q") * xs[i] * xs[j] for i, j in _upper(p + 1)]
-    sums = vector_sum(staged, terms)
+    gradient = vector_sum(staged, [F.col("_r") * x for x in xs])
+    curvature = gram_matrix(staged, [F.sqrt("_q") * x for x in xs])
     penalty = np.ones(p + 1)
     penalty[-1] = 0.0
-    grad = penalty * beta + C * sums[:p + 1]
-    hess = np.diag(penalty) + C * _symmetric(sums[p + 1:], p + 1)
+    grad = penalty * beta + C * gradient
+    hess = np.diag(penalty) + C * curvature
     return np.linalg.solve(hess, grad)
 
 
@@ -179,8 +190,10 @@ def failure_probability(df: DataFrame, model, probability: str = "probability")
         require_features(df, model.features)
         return df.withColumn(probability, model.probability())
     features = model_features(model)
-    p = F.when(complete(features), vector_to_array(F.col(PROBABILITY))[1])
-    return model.transform(df).select(*df.columns, p.alias(probability))
+    scored = model.transform(df)
+    name = output_column(model, "probabilityCol", PROBABILITY)
+    p = F.col(name) if scored.schema[name].dataType.simpleString() == "double" else vector_to_array(F.col(name))[1]
+    return scored.select(*df.columns, F.when(complete(features), p).alias(probability))
 
 
 def predict_failure(df: DataFrame, model, probability: str = "probability",
@@ -207,6 +220,10 @@ class LinearRul:
     def terms(self) -> list[tuple[str, float]]:
         return list(zip(self.features, map(float, self.coefficients))) + [("intercept", float(self.intercept))]
 
+    def pipeline(self) -> PipelineModel:
+        """The same model in MLlib's format."""
+        return expression_pipeline(self.features, PREDICTION, _linear_sql(self.features, self.coefficients, self.intercept))
+
 
 def fit_linear_rul(train: DataFrame, features: Sequence[str], label: str) -> LinearRul:
     """Least squares with intercept and no penalty; the smallest-norm minimiser.
@@ -230,36 +247,32 @@ def fit_linear_rul(train: DataFrame, features: Sequence[str], label: str) -> Lin
     means = np.array([means_row[c] for c in names])
     centered = [F.col(c) - F.lit(float(m)) for c, m in zip(names, means)]
     p = len(features)
-    products = [centered[i] * centered[j] for i, j in _upper(p + 1)]
-    gram = _symmetric(vector_sum(data, products), p + 1)
-    xtx, xty = gram[:p, :p], gram[:p, p]
-    w = np.linalg.pinv(xtx, hermitian=True) @ xty if p else np.zeros(0)
+    gram = gram_matrix(data, centered)
+    # Rounding leaves a constant column with a trace of spread; it explains nothing.
+    moves = np.diag(gram)[:p] > 1e-20 * n * np.maximum(1.0, means[:p] ** 2)
+    w = np.zeros(p)
+    if moves.any():
+        w[moves] = np.linalg.pinv(gram[:p, :p][np.ix_(moves, moves)], hermitian=True) @ gram[:p, p][moves]
     intercept = means[p] - float(w @ means[:p]) if p else means[p]
     return LinearRul(tuple(features), tuple(float(v) for v in w), float(intercept))
 
 
 def fit_forest_rul(train: DataFrame, features: Sequence[str], label: str,
                    trees: int = K.FOREST_TREES, seed: int = K.SEED, max_depth: int = K.FOREST_DEPTH,
-                   max_bins: int = K.FOREST_BINS, max_memory_mb: int = 64,
-                   partitions: int | None = None) -> PipelineModel:
+                   max_bins: int = K.FOREST_BINS, max_memory_mb: int = 256,
+                   rows_per_partition: int = K.FOREST_PARTITION_ROWS) -> PipelineModel:
     """Bagged regression trees; every split considers all features; each tree sees a bootstrap sample.
 
-    MLlib ships each partition's split statistics for every open node, so
-    the statistics shuffled per tree level grow with the partition count,
-    not the rows.  A tiny input is spread over the cores; a large one is
-    coalesced (without a shuffle) to at most four partitions per core.
+    MLlib draws bootstrap samples by a row's place in its partition.  Rows are
+    therefore dealt out and sorted by their values, into a number of partitions
+    that follows from the row count alone, so the same rows and seed give the
+    same forest on any machine and from any input layout.
     """
     require_features(train, features)
-    spark = train.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     data = train.select(*features, F.col(label).cast("double").alias("_label"))
-    current = data.rdd.getNumPartitions()
-    if partitions:
-        data = data.repartition(partitions)
-    elif current < cores:
-        data = data.repartition(cores)
-    elif current > 4 * cores:
-        data = data.coalesce(4 * cores)
+    columns = [*features, "_label"]
+    partitions = max(K.FOREST_MIN_PARTITIONS, -(-data.count() // rows_per_partition))
+    data = data.repartition(partitions, *columns).sortWithinPartitions(*columns)
     forest = RandomForestRegressor(featuresCol=FEATURE_VECTOR, labelCol="_label", predictionCol=PREDICTION,
                                    numTrees=trees, featureSubsetStrategy="all", bootstrap=True,
                                    subsamplingRate=1.0, seed=seed, maxDepth=max_depth, maxBins=max_bins,
@@ -278,6 +291,12 @@ def model_features(model) -> list[str]:
     raise ValueError("the model records no feature names; fit it as a pipeline with an assembler")
 
 
+def output_column(model, param: str, default: str) -> str:
+    """The column that a fitted model's last stage writes, by its ``param``; ``default`` for an expression."""
+    last = model.stages[-1] if isinstance(model, PipelineModel) else model
+    return last.getOrDefault(param) if last.hasParam(param) else default
+
+
 def terms_frame(spark: SparkSession, terms: list[tuple[str, float]]) -> DataFrame:
     """A (term, coefficient) table of a fitted model."""
     return spark.createDataFrame(terms, "term string, coefficient double")

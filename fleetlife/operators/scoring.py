@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife import constants as K
-from fleetlife.functions import clip_prediction, health_band, heuristic_rul
-from fleetlife.operators.models import PREDICTION, LinearRul, model_features
-from fleetlife.operators.schema import complete, complete_readings, require_features
+from fleetlife.functions import clip_prediction, heuristic_rul
+from fleetlife.operators.models import PREDICTION, LinearRul, model_features, output_column
+from fleetlife.operators.schema import complete, require_features
 
 
 def raw_prediction(df: DataFrame, model, output: str = "_raw") -> DataFrame:
@@ -29,7 +29,7 @@ def raw_prediction(df: DataFrame, model, output: str = "_raw") -> DataFrame:
     if not isinstance(model, Transformer):
         raise TypeError(f"cannot score with {type(model).__name__}; pass a fitted Spark ML model")
     scored = model.transform(df)
-    return scored.select(*df.columns, F.when(complete(features), F.col(PREDICTION)).alias(output))
+    return scored.select(*df.columns, F.when(complete(features), F.col(output_column(model, "predictionCol", PREDICTION))).alias(output))
 
 
 def predict_rul(df: DataFrame, model=None, features: Sequence[str] = K.FEATURES,
@@ -40,23 +40,11 @@ def predict_rul(df: DataFrame, model=None, features: Sequence[str] = K.FEATURES,
     With a model, features are bound by the names the model recorded; with
     none, the heuristic fallback applies and ``source`` says so.
     """
-    require_features(df, features)
     if model is None:
+        require_features(df, features)
         return df.withColumns({output: heuristic_rul(features, cap, decimals),
                                source: F.lit(K.SOURCE_HEURISTIC)})
     scored = raw_prediction(df, model, "_raw")
     return scored.select(*df.columns, clip_prediction(F.col("_raw"), cap, decimals).alias(output),
                          F.lit(K.SOURCE_MODEL).alias(source))
 
-
-def assess(df: DataFrame, model=None, features: Sequence[str] = K.FEATURES,
-           keep: Sequence[str] = ("scenario_id",), band: str = "band") -> DataFrame:
-    """What-if assessment: unset features become 0.0, then predict and band.
-
-    Output: the ``keep`` columns, the completed features, ``predicted_rul``
-    and ``band`` (judged on the rounded prediction).
-    """
-    filled = complete_readings(df, features)
-    scored = predict_rul(filled, model, features)
-    return scored.select(*keep, *features, "predicted_rul",
-                         health_band(F.col("predicted_rul")).alias(band))

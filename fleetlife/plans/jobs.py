@@ -8,22 +8,24 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife import constants as K
 from fleetlife.functions import (
     cap_rul, clip_prediction, flag_from_probability, flag_from_rul, health_band, heuristic_rul,
-    label_failure,
+    label_failure, nan_to_null,
 )
 from fleetlife.operators import (
-    apply_split, classification_metrics, classifier_terms, complete_readings, complete_rows,
+    apply_split, classification_metrics, complete_readings, complete_rows,
     drop_unused, first_per_key, fit_failure_classifier, fit_forest_rul, fit_linear_rul, label_rul,
     predict_rul, prefix_columns, raw_prediction, readings_at, regression_metrics, remaining_life,
     require_features, split_units, unit_summary, with_ids,
 )
 from fleetlife.operators.metrics import evaluation_metrics, scoreboard
 from fleetlife.operators.models import failure_probability
+from fleetlife.operators.schema import complete
+from fleetlife.operators.sizing import join_checked
 from fleetlife.session import shared_dir
 from fleetlife.sources.csv import UPLOAD_TYPES, read_csv_by_name, read_upload_csv, write_predictions
 from fleetlife.sources.models import save_model
@@ -109,7 +111,8 @@ def assess_readings(readings: DataFrame, model=None, keep: Sequence[str] = ("sce
 def fleet_snapshot(telemetry: DataFrame, requests: DataFrame, model=None) -> DataFrame:
     """For each request: the unit's summary and the predicted life at the requested
     (or, when null, latest) cycle.  Unknown units and unsent cycles give no row."""
-    clean = with_ids(telemetry)
+    wanted = requests.select(K.UNIT).where(F.col(K.UNIT).isNotNull()).distinct()
+    clean = join_checked(with_ids(telemetry), wanted, K.UNIT, "left_semi")
     summary = unit_summary(clean)
     asked = (requests.select("request_id", K.UNIT, F.col(K.CYCLE).alias("_requested"))
              .join(summary, K.UNIT, "inner")
@@ -134,6 +137,42 @@ def fleet_band_counts(uploads: DataFrame, model=None) -> DataFrame:
             .groupBy("band").agg(F.count(F.lit(1)).alias("units")))
 
 
+def upload_quality_report(uploads: DataFrame, unscaled_above: float = 10.0) -> DataFrame:
+    """Per upload batch: readings, and how many of them are unusable in which way.
+
+    A reading is ``unscaled`` when more than half of its sensors exceed
+    ``unscaled_above``, and ``repeated`` when an earlier one has the same unit,
+    cycle and features.  Missing values agree with each other.
+    """
+    values = {f: nan_to_null(F.col(f)) + F.lit(0.0) for f in K.FEATURES}  # adding 0.0 makes -0.0 equal 0.0
+    rows = uploads.select("upload_id", "uploaded_at", "reading_id", K.UNIT, K.CYCLE, *(c.alias(f) for f, c in values.items()))
+    sensors = [F.col(f) for f in K.FEATURES if f.startswith("sensor_")]
+    known = sum((c.isNotNull().cast("int") for c in sensors), F.lit(0))
+    large = sum((F.coalesce(F.abs(c) > unscaled_above, F.lit(False)).cast("int") for c in sensors), F.lit(0))
+    same = Window.partitionBy(K.UNIT, K.CYCLE, *K.FEATURES).orderBy("uploaded_at", "reading_id")
+    marked = rows.select(
+        "upload_id", (F.col(K.UNIT).isNull() | F.col(K.CYCLE).isNull()).alias("without_ids"),
+        (~complete(K.FEATURES)).alias("incomplete"), (2 * large > known).alias("unscaled"),
+        (F.row_number().over(same) > 1).alias("repeated"))
+    return marked.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        *(F.count_if(c).alias(c) for c in ("without_ids", "incomplete", "unscaled", "repeated")))
+
+
+def maintenance_alerts(uploads: DataFrame, model=None) -> DataFrame:
+    """One row per reading whose band is worse than its unit's band before; units start healthy.
+
+    The first upload of a unit's cycle counts; readings without a prediction are skipped.
+    """
+    first = first_per_key(with_ids(uploads), [K.UNIT, K.CYCLE], [F.col("uploaded_at").asc(), F.col("reading_id").asc()])
+    judged = (predict_rul(first, model).where(F.col("predicted_rul").isNotNull())
+              .select("reading_id", K.UNIT, K.CYCLE, health_band(F.col("predicted_rul")).alias("band"), "predicted_rul"))
+    before = F.lag("band", 1, K.BAND_HEALTHY).over(Window.partitionBy(K.UNIT).orderBy(K.CYCLE))
+    rank = lambda band: F.when(band == K.BAND_CRITICAL, 2).when(band == K.BAND_WARNING, 1).otherwise(0)
+    return (judged.withColumn("previous_band", before).where(rank(F.col("band")) > rank(F.col("previous_band")))
+            .select("reading_id", K.UNIT, K.CYCLE, "previous_band", "band", "predicted_rul"))
+
+
 # --- training -----------------------------------------------------------------
 
 def forest_training_rows(telemetry: DataFrame, features: Sequence[str] = K.FEATURES) -> DataFrame:
@@ -172,11 +211,6 @@ def forest_fit_in_sample(telemetry: DataFrame, model=None) -> DataFrame:
                          clip_prediction(F.col("_raw"), decimals=None).alias("fitted"))
 
 
-def linear_fit_rows(telemetry: DataFrame) -> DataFrame:
-    """Usable telemetry rows with their capped label, for a least-squares fit."""
-    return forest_training_rows(telemetry)
-
-
 # --- model comparison ---------------------------------------------------------
 
 def evaluate_models(scored: DataFrame, unit: str, truth: str = "truth",
@@ -223,15 +257,18 @@ def model_scoreboard(telemetry: DataFrame, horizon: int = K.HORIZON, cap: int =
 
 
 def split_rows(rows: DataFrame, unit: str, seed: int = K.SEED,
-               test_fraction: float = K.TEST_FRACTION) -> DataFrame:
+               test_fraction: float = K.TEST_FRACTION, fleet: DataFrame | None = None) -> DataFrame:
     """Rows with their unit's ``split``, computed once for every model.
 
+    The held-out share is taken of all units of ``fleet`` (default: ``rows``),
+    whether or not they have usable rows.
+
     The result is checkpointed to the shared folder: each model fit reads
     it, and a lost executor is then recovered from the written rows rather
     than by recomputing the split from the source.
     """
     shared_dir(rows.sparkSession)
-    assignment = split_units(rows, unit, test_fraction, seed)
+    assignment = split_units(rows if fleet is None else fleet, unit, test_fraction, seed)
     return apply_split(rows, assignment, unit).checkpoint(eager=True)
 
 
@@ -244,7 +281,7 @@ def compare_baselines(labelled: DataFrame, horizon: int = K.HORIZON, cap: int =
     rows = complete_rows(labelled, features, required=(unit, K.SUPPLIED_RUL)).withColumns({
         "label": label_failure(F.col(K.SUPPLIED_RUL), horizon),
         "truth": cap_rul(F.col(K.SUPPLIED_RUL), cap).cast("double")})
-    data = split_rows(rows, unit, seed, test_fraction)
+    data = split_rows(rows, unit, seed, test_fraction, labelled)
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     classifier = fit_failure_classifier(train, features, "label")
     linear = fit_linear_rul(train, features, "truth")
@@ -263,7 +300,7 @@ def compare_all_models(telemetry: DataFrame, horizon: int = K.HORIZON, cap: int
     labelled = failure_view(drop_unused(telemetry), features, horizon)
     rows = complete_rows(labelled, features, required=(K.UNIT, K.CYCLE)).withColumn(
         "truth", F.col("rul").cast("double"))
-    data = split_rows(rows, unit, seed, test_fraction)
+    data = split_rows(rows, unit, seed, test_fraction, telemetry)
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     linear = fit_linear_rul(train, features, "truth")
     classifier = fit_failure_classifier(train, features, "label")
@@ -286,7 +323,7 @@ def forest_holdout_eval(telemetry: DataFrame, cap: int = K.RUL_CAP, seed: int =
                         max_depth: int = K.FOREST_DEPTH) -> DataFrame:
     """Hold out whole units, train the forest on the rest, report its held-out error."""
     rows = forest_training_rows(telemetry)
-    data = split_rows(rows, K.UNIT, seed, test_fraction)
+    data = split_rows(rows, K.UNIT, seed, test_fraction, telemetry)
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     forest = fit_forest_rul(train, K.FEATURES, "rul", trees=trees, seed=seed, max_depth=max_depth)
     pred = raw_prediction(test, forest, "_raw").withColumn(
@@ -304,7 +341,7 @@ def forest_unit_report(telemetry: DataFrame, cap: int = K.RUL_CAP, seed: int = K
     """Per held-out unit: rows, RMSE, MAE and maintenance score of the forest
     trained on the other units, to find the engines it serves worst."""
     rows = forest_training_rows(telemetry)
-    data = split_rows(rows, K.UNIT, seed, test_fraction)
+    data = split_rows(rows, K.UNIT, seed, test_fraction, telemetry)
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     forest = fit_forest_rul(train, K.FEATURES, "rul", trees=trees, seed=seed, max_depth=max_depth)
     pred = raw_prediction(test, forest, "_raw").withColumn(
@@ -339,8 +376,3 @@ def linear_on_labelled(labelled: DataFrame, cap: int = K.RUL_CAP):
     rows = complete_rows(labelled, features, required=(unit, K.SUPPLIED_RUL)).withColumn(
         "truth", cap_rul(F.col(K.SUPPLIED_RUL), cap).cast("double"))
     return fit_linear_rul(rows, features, "truth")
-
-
-def terms(model) -> list[tuple[str, float]]:
-    """(term, coefficient) pairs of a linear or logistic model."""
-    return model.terms() if hasattr(model, "terms") else classifier_terms(model)

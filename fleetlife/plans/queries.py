@@ -81,7 +81,7 @@ def cap_rul(spark: SparkSession, root: str) -> DataFrame:
     """The supplied remaining life of the pre-labelled export, capped at 125."""
     df = _labelled(spark, root)
     return df.select(K.LABELLED_UNIT, K.LABELLED_CYCLE, K.SUPPLIED_RUL,
-                     fn.cap_rul(F.col(K.SUPPLIED_RUL)).alias("rul"))
+                     fn.cap_rul(F.col(K.SUPPLIED_RUL)).alias("capped_rul"))
 
 
 def label_failure(spark: SparkSession, root: str) -> DataFrame:
@@ -219,6 +219,16 @@ def assess_readings(spark: SparkSession, root: str) -> DataFrame:
     return jobs.assess_readings(_whatif(spark, root))
 
 
+def upload_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload batch: how many readings lack ids or features, were never scaled or were sent before."""
+    return jobs.upload_quality_report(_uploads(spark, root))
+
+
+def maintenance_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading at which an in-service unit's maintenance band worsened."""
+    return jobs.maintenance_alerts(_uploads(spark, root))
+
+
 def fleet_band_counts(spark: SparkSession, root: str) -> DataFrame:
     """Units per maintenance band, judged on each unit's current upload."""
     return jobs.fleet_band_counts(_uploads(spark, root))
@@ -343,7 +353,7 @@ def predict_linear_rul(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_rul(spark: SparkSession, root: str) -> DataFrame:
     """Upload predictions from a least-squares model through the serving path."""
-    model = models.fit_linear_rul(jobs.linear_fit_rows(_cycles(spark, root)), K.FEATURES, "rul")
+    model = models.fit_linear_rul(jobs.forest_training_rows(_cycles(spark, root)), K.FEATURES, "rul")
     scored = scoring.predict_rul(_uploads(spark, root), model)
     return scored.select("reading_id", "predicted_rul", "prediction_source")
 

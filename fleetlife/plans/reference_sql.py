@@ -127,7 +127,7 @@ SELECT unit, max(cycle) AS last_cycle FROM engine_cycles WHERE unit IS NOT NULL
 """
 
 CAP_RUL_SQL = """
-SELECT unit_number, time_in_cycles, RUL, CASE WHEN RUL > 125 THEN 125 ELSE RUL END AS rul
+SELECT unit_number, time_in_cycles, RUL, CASE WHEN RUL > 125 THEN 125 ELSE RUL END AS capped_rul
 FROM labelled_cycles
 """
 

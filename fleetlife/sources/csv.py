@@ -56,6 +56,9 @@ def _typed(name: str, type_name: str, nan_as_null: bool = True):
     c = F.col(f"`{name}`")
     if type_name == "double" and nan_as_null:
         return nan_to_null(c.cast("double")).alias(name)
+    if type_name == "bigint":
+        # A column with gaps is often exported with decimals: 12.0 is 12, 12.5 fails the cast.
+        c = F.regexp_replace(c, r"^(\s*[+-]?\d+)\.0*(\s*)$", "$1")
     return c.cast(type_name).alias(name)
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 from fleetlife.sources import paths
 
 
-def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
-    """Persist a fitted pipeline; with ``overwrite`` an existing model at ``path`` is replaced."""
-    writer = model.write()
+def save_model(model, path: str, overwrite: bool = False) -> str:
+    """Persist a fitted pipeline, or a linear or logistic model as one; with ``overwrite`` an existing model at ``path`` is replaced."""
+    writer = (model.pipeline() if hasattr(model, "pipeline") else model).write()
     if overwrite:
         writer = writer.overwrite()
     writer.save(path)
