@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from array import array
 
 import numpy as np
 from pyspark import SparkFiles
@@ -27,45 +28,59 @@ class WordEncoder(dict):
 
     For tokenizers that drop white space and never join text across it, the
     ids of a text are those of its words in order, so the cache turns encoding
-    into one lookup per word.  Words of over ``LONGEST`` bytes are not kept, and
-    the cache starts anew after ``MOST`` words, which bounds its memory.
+    into one lookup per word.  Words of over ``LONGEST`` bytes are not kept.
+    After ``MOST`` words a new generation starts, which takes over from the
+    last one what is still in use; that bounds the memory.
     """
 
-    LONGEST, MOST = 48, 600_000
+    LONGEST, MOST = 48, 400_000
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.older: dict[bytes, bytes] = {}
+        # How the model's alphabet spells Latin letters.
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.latin = {c: spell(chr(c))[0][0] for c in range(0xAA, 0x250) if chr(c).isalpha()}
 
     def __missing__(self, word: bytes) -> bytes:
-        letters = word.rstrip(b".,;:!?%$#&*")
-        if letters != word and letters.decode()[-1:].isalpha():
-            out = self[letters] + self[word[len(letters):]]
-        else:
-            out = np.array(self._ids(word.decode()), "<u4").tobytes()
+        out = self.older.get(word)
+        if out is None:
+            letters = word.rstrip(b".,;:!?%$#&*")
+            if letters != word and letters.decode()[-1:].isalpha():
+                out = self[letters] + self[word[len(letters):]]
+            else:
+                out = array("I", self._ids(word)).tobytes()
         if len(word) <= self.LONGEST:
             if len(self) >= self.MOST:
+                self.older = dict(self)
                 self.clear()
             self[word] = out
         return out
 
-    def _ids(self, word: str) -> list[int]:
+    def _ids(self, word: bytes) -> list[int]:
         # The tokenizer takes a run of letters as one piece, so Latin words can go
         # straight to its model, several times faster than through its pipeline.
-        low = "".join(map(str.lower, unicodedata.normalize("NFC", word)))
-        if low.isalpha() and max(low) < "\u0250":
-            return [t.id for t in self.model.tokenize(self.spell(low)[0][0])]
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+        if word.isalpha():
+            return [t.id for t in self.model.tokenize(word.lower().decode())]
+        text = word.decode()
+        if text.isalpha():
+            low = "".join(map(str.lower, unicodedata.normalize("NFC", text)))
+            if low.isalpha() and max(low) < "\u0250":
+                return [t.id for t in self.model.tokenize(low.translate(self.latin))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, text: str | None, end: int | None = None) -> np.ndarray:
         """All ids of ``text`` (null: none), then ``end`` if given."""
-        raw = b"".join(map(self.__getitem__, (text or "").encode().split()))
+        raw = (text or "").encode()
+        if b"<|" not in raw:  # else it may hold a special token, whose case matters
+            raw = raw.lower()
+        ids = b"".join(map(self.__getitem__, raw.split()))
         if end is not None:
-            raw += end.to_bytes(4, "little")
-        return np.frombuffer(raw, "<u4")
+            ids += end.to_bytes(4, "little")
+        return np.frombuffer(ids, "<u4")
 
 
 def encoder(name: str) -> WordEncoder:
