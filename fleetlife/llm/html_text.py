@@ -94,8 +94,10 @@ def learn_weights(pages: DataFrame, *, max_labelled: int = 5_000, seed: int = 3)
     main element, chosen by a seeded hash.  Without such pages the weights are
     empty, and every word counts for and every tag against the main text.
     """
-    labelled = (pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("page_id", "html")
-                .orderBy(F.xxhash64("page_id", F.lit(seed)), "page_id").limit(max_labelled))
+    chosen = (pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("page_id")
+              .orderBy(F.xxhash64("page_id", F.lit(seed)), "page_id").limit(max_labelled))
+    # Only ids are sorted and sent, at most max_labelled of them; the pages stay where they are.
+    labelled = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id", "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, outside = Counter(), Counter()
