@@ -53,8 +53,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], *, tolerance: float =
     """
     mixed = cells.withColumn("weight", F.lit(1.0))
     for axis, target in targets.items():
-        total = target.agg(F.sum("target").alias("_total"))  # one row
-        share = target.join(F.broadcast(total)).select(F.col(axis).alias("_value"), (F.col("target") / F.col("_total")).alias(f"_{axis}"))
+        total = target.agg(F.sum("target")).first()[0] or 1.0
+        share = target.select(F.col(axis).alias("_value"), (F.col("target") / total).alias(f"_{axis}"))
         mixed = mixed.join(share, F.col(axis).eqNullSafe(F.col("_value")), "left").drop("_value").fillna(0.0, [f"_{axis}"])
     mixed = written(mixed, "cells")
     for _ in range(rounds):
