@@ -24,6 +24,7 @@ from fleetlife.operators import (
 )
 from fleetlife.operators.metrics import evaluation_metrics, scoreboard
 from fleetlife.operators.models import failure_probability
+from fleetlife.operators.scaling import UNSCALED_ABOVE, is_unscaled, learn_scaling, scaled_columns
 from fleetlife.operators.schema import complete
 from fleetlife.operators.sizing import join_checked
 from fleetlife.session import shared_dir
@@ -137,7 +138,7 @@ def fleet_band_counts(uploads: DataFrame, model=None) -> DataFrame:
             .groupBy("band").agg(F.count(F.lit(1)).alias("units")))
 
 
-def upload_quality_report(uploads: DataFrame, unscaled_above: float = 10.0) -> DataFrame:
+def upload_quality_report(uploads: DataFrame, unscaled_above: float = UNSCALED_ABOVE) -> DataFrame:
     """Per upload batch: readings, and how many of them are unusable in which way.
 
     A reading is ``unscaled`` when more than half of its sensors exceed
@@ -146,19 +147,29 @@ def upload_quality_report(uploads: DataFrame, unscaled_above: float = 10.0) -> D
     """
     values = {f: nan_to_null(F.col(f)) + F.lit(0.0) for f in K.FEATURES}  # adding 0.0 makes -0.0 equal 0.0
     rows = uploads.select("upload_id", "uploaded_at", "reading_id", K.UNIT, K.CYCLE, *(c.alias(f) for f, c in values.items()))
-    sensors = [F.col(f) for f in K.FEATURES if f.startswith("sensor_")]
-    known = sum((c.isNotNull().cast("int") for c in sensors), F.lit(0))
-    large = sum((F.coalesce(F.abs(c) > unscaled_above, F.lit(False)).cast("int") for c in sensors), F.lit(0))
     same = Window.partitionBy(K.UNIT, K.CYCLE, *K.FEATURES).orderBy("uploaded_at", "reading_id")
     marked = rows.select(
         "upload_id", (F.col(K.UNIT).isNull() | F.col(K.CYCLE).isNull()).alias("without_ids"),
-        (~complete(K.FEATURES)).alias("incomplete"), (2 * large > known).alias("unscaled"),
+        (~complete(K.FEATURES)).alias("incomplete"), is_unscaled(above=unscaled_above).alias("unscaled"),
         (F.row_number().over(same) > 1).alias("repeated"))
     return marked.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("readings"),
         *(F.count_if(c).alias(c) for c in ("without_ids", "incomplete", "unscaled", "repeated")))
 
 
+def rescue_unscaled_uploads(uploads: DataFrame, raw: DataFrame, model=None) -> DataFrame:
+    """Score every upload, after scaling those readings that were sent unscaled.
+
+    They are scaled by all of the ``raw`` telemetry.  Each reading is judged by
+    itself, as an unscaled one may sit in a scaled upload.
+    """
+    scaled = scaled_columns(learn_scaling(raw, K.FEATURES))
+    marked = uploads.select("reading_id", "upload_id", *K.FEATURES, is_unscaled().alias("unscaled"))
+    rescued = marked.withColumns({f: F.when(F.col("unscaled"), scaled[f]).otherwise(F.col(f)) for f in K.FEATURES})
+    return predict_rul(rescued, model).select(
+        "reading_id", "upload_id", "unscaled", "predicted_rul", health_band(F.col("predicted_rul")).alias("band"))
+
+
 def maintenance_alerts(uploads: DataFrame, model=None) -> DataFrame:
     """One row per reading whose band is worse than its unit's band before; units start healthy.
 
@@ -181,6 +192,39 @@ def forest_training_rows(telemetry: DataFrame, features: Sequence[str] = K.FEATU
     return complete_rows(labelled, features, required=(K.UNIT, K.CYCLE))
 
 
+def unify_training_data(telemetry: DataFrame, labelled: DataFrame, horizon: int = K.HORIZON,
+                        cap: int = K.RUL_CAP) -> DataFrame:
+    """Usable rows of both exports under one set of names, with capped life and failure label.
+
+    Life is derived for run-to-failure telemetry, from each unit's last cycle
+    over all rows, and taken as supplied for the pre-labelled export, some of
+    whose units still fly.  ``source`` tells equal unit numbers apart.
+    """
+    settings = {"operational_setting_1": "op_setting_1", "operational_setting_2": "op_setting_2"}
+    derived = remaining_life(telemetry).withColumn("_life", F.col("rul_uncapped"))
+    supplied = labelled.withColumnsRenamed({K.LABELLED_UNIT: K.UNIT, K.LABELLED_CYCLE: K.CYCLE, K.SUPPLIED_RUL: "_life", **settings})
+
+    def usable(rows: DataFrame, source: str) -> DataFrame:
+        life = F.col("_life")
+        return complete_rows(rows, required=(K.UNIT, K.CYCLE, "_life")).select(
+            F.lit(source).alias("source"), K.UNIT, K.CYCLE, *K.FEATURES,
+            cap_rul(life, cap).cast("bigint").alias("rul"), label_failure(life, horizon).cast("int").alias("label"))
+    return usable(derived, "engine_cycles").unionByName(usable(supplied, "labelled_cycles"))
+
+
+def scale_raw_telemetry(raw: DataFrame, path: str, seed: int = K.SEED, test_fraction: float = K.TEST_FRACTION) -> DataFrame:
+    """Every row with its unit's ``split`` and all settings and sensors scaled by the training units alone.
+
+    The scaling is written to ``path``, so that later readings can be scaled
+    alike.  Rows without a unit are scaled too, but belong to neither side.
+    """
+    split = split_units(raw, K.UNIT, test_fraction, seed)
+    rows = join_checked(raw, split, K.UNIT, "left")
+    learn_scaling(rows.where(F.col("split") == "train")).write.parquet(path)
+    scaled = scaled_columns(raw.sparkSession.read.parquet(path))
+    return rows.select("record_id", K.UNIT, K.CYCLE, "split", *(c.alias(name) for name, c in scaled.items()))
+
+
 def train_rul_model(telemetry: DataFrame, path: str, trees: int = K.FOREST_TREES,
                     seed: int = K.SEED, max_depth: int = K.FOREST_DEPTH):
     """Prune, label, fit the forest on every usable row and save it (replacing any earlier copy).

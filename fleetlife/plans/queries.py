@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding the tables
 (``engine_cycles``, ``labelled_cycles``, ``scoring_uploads``,
-``whatif_readings``, ``snapshot_requests``) and returns a DataFrame.  Report
+``whatif_readings``, ``snapshot_requests``, ``raw_cycles``) and returns a DataFrame.  Report
 queries round floating figures to six decimal places; the library
 functions they call keep full precision.
 """
@@ -224,6 +224,11 @@ def upload_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return jobs.upload_quality_report(_uploads(spark, root))
 
 
+def rescue_unscaled_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Every upload's fallback prediction and band, with never-scaled readings scaled first."""
+    return jobs.rescue_unscaled_uploads(_uploads(spark, root), _table(spark, root, "raw_cycles"))
+
+
 def maintenance_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Every reading at which an in-service unit's maintenance band worsened."""
     return jobs.maintenance_alerts(_uploads(spark, root))
@@ -383,6 +388,16 @@ def fit_forest_rul(spark: SparkSession, root: str) -> DataFrame:
     return jobs.forest_fit_in_sample(_cycles(spark, root))
 
 
+def unify_training_data(spark: SparkSession, root: str) -> DataFrame:
+    """Both fleets' usable readings in one labelled training table."""
+    return jobs.unify_training_data(_cycles(spark, root), _labelled(spark, root))
+
+
+def scale_raw_telemetry(spark: SparkSession, root: str) -> DataFrame:
+    """Unscaled telemetry, z-scaled by its training units, with every unit's side of the split."""
+    return jobs.scale_raw_telemetry(_table(spark, root, "raw_cycles"), run_dir(spark, "scaling"))
+
+
 def train_rul_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the forest on the telemetry and save it; one summary row."""
     _, summary = jobs.train_rul_model(_cycles(spark, root), run_dir(spark, "rul-model"))

@@ -331,6 +331,27 @@ WITH c AS (
 SELECT label, rows, CAST(sum(rows) OVER () AS DOUBLE) / (2.0 * rows) AS weight FROM c
 """
 
+# Usable rows of both exports; life is derived for one and supplied for the other.
+UNIFY_TRAINING_DATA_SQL = (
+    f"WITH {_LAST}, a AS (SELECT e.*, l.last - e.cycle AS life FROM engine_cycles e JOIN last l USING (unit)) "
+    f"SELECT 'engine_cycles' AS source, unit, cycle, {', '.join(_F)}, least(life, 125) AS rul, CAST(life <= 30 AS INTEGER) AS label "
+    f"FROM a WHERE life IS NOT NULL AND {_COMPLETE} UNION ALL "
+    f"SELECT 'labelled_cycles', unit_number, time_in_cycles, {', '.join(_LABELLED_F)}, least(RUL, 125), CAST(RUL <= 30 AS INTEGER) "
+    f"FROM labelled_cycles WHERE unit_number IS NOT NULL AND time_in_cycles IS NOT NULL AND RUL IS NOT NULL AND "
+    + " AND ".join(f"{c} IS NOT NULL AND NOT {_nan(c)}" for c in _LABELLED_F))
+
+_LARGE = " + ".join(f"CAST(coalesce(abs({_value(c)}) > 10, false) AS INTEGER)" for c in _F[2:])
+_KNOWN = " + ".join(f"CAST({_value(c)} IS NOT NULL AS INTEGER)" for c in _F[2:])
+
+# Readings with mostly large sensors are scaled by the unscaled telemetry before they are scored.
+RESCUE_UNSCALED_UPLOADS_SQL = (
+    "WITH s AS (SELECT " + ", ".join(f"avg({_value(c)}) AS m_{c}, stddev_pop({_value(c)}) AS d_{c}" for c in _F) + " FROM raw_cycles), "
+    f"u AS (SELECT *, 2 * ({_LARGE}) > ({_KNOWN}) AS unscaled FROM scoring_uploads), "
+    "r AS (SELECT reading_id, upload_id, unscaled, "
+    + ", ".join(f"CASE WHEN unscaled THEN ({_value(c)} - m_{c}) / d_{c} ELSE {c} END AS {c}" for c in _F) + " FROM u, s), "
+    f"p AS (SELECT reading_id, upload_id, unscaled, {_heuristic()} AS predicted_rul FROM r) "
+    f"SELECT *, {_band('predicted_rul')} AS band FROM p")
+
 # What each named query returns, by query name.
 REFERENCE_SQL = {
     "reading_urgency": READING_URGENCY_SQL,
@@ -376,6 +397,8 @@ REFERENCE_SQL = {
     "evaluate_heuristic_labelled": EVALUATE_HEURISTIC_LABELLED_SQL,
     "unit_error_report": UNIT_ERROR_REPORT_SQL,
     "balanced_weights": BALANCED_WEIGHTS_SQL,
+    "unify_training_data": UNIFY_TRAINING_DATA_SQL,
+    "rescue_unscaled_uploads": RESCUE_UNSCALED_UPLOADS_SQL,
     "stream_score_uploads": SCORE_TABLE_SQL,
     "stream_score_telemetry": STREAM_SCORE_TELEMETRY_SQL,
     "stream_assess_readings": ASSESS_READINGS_SQL,

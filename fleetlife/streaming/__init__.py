@@ -1,11 +1,11 @@
 """Structured Streaming jobs with exactly-once sinks."""
 
 from fleetlife.streaming.jobs import (
-    append_to_table, read_latest_health, run_to_end, stream_assess_readings,
+    append_to_table, compact_latest_health, read_latest_health, run_to_end, stream_assess_readings,
     stream_latest_health, stream_score_telemetry, stream_score_uploads,
 )
 
 __all__ = [
-    "append_to_table", "read_latest_health", "run_to_end", "stream_assess_readings",
+    "append_to_table", "compact_latest_health", "read_latest_health", "run_to_end", "stream_assess_readings",
     "stream_latest_health", "stream_score_telemetry", "stream_score_uploads",
 ]

@@ -103,6 +103,18 @@ def read_latest_health(spark: SparkSession, output: str) -> DataFrame:
     return first_per_key(changes, [K.UNIT], [F.col(BATCH_ID).desc()]).select(*CURRENT_COLUMNS)
 
 
+def compact_latest_health(spark: SparkSession, output: str, target: str) -> DataFrame:
+    """Write one row per unit, its current one, from the change table ``output`` to the new table ``target``.
+
+    Stop the stream first, and restart it with the same checkpoint and
+    ``target`` as its output.  Rows keep their batch, so later changes win and
+    a batch that is replayed after a crash only repeats what is there.
+    """
+    changes = spark.read.parquet(output)
+    first_per_key(changes, [K.UNIT], [F.col(BATCH_ID).desc()]).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to process everything it found, and re-raise its failure."""
     query.awaitTermination()

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import duckdb
 
-TABLES = ("engine_cycles", "labelled_cycles", "scoring_uploads", "whatif_readings", "snapshot_requests")
+TABLES = ("engine_cycles", "labelled_cycles", "scoring_uploads", "whatif_readings", "snapshot_requests", "raw_cycles")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

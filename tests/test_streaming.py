@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 from fleetlife import constants as K
 from fleetlife.sources import stream_table
 from fleetlife.streaming import (
-    read_latest_health, run_to_end, stream_latest_health, stream_score_uploads,
+    compact_latest_health, read_latest_health, run_to_end, stream_latest_health, stream_score_uploads,
 )
 
 SCHEMA = ("reading_id bigint, upload_id bigint, uploaded_at timestamp_ntz, unit bigint, cycle bigint, "
@@ -67,3 +67,18 @@ def test_stop_mid_stream_then_resume(spark, tmp_out):
     run_to_end(stream_score_uploads(stream_table(spark, landing, schema), out, ckpt))
     ids = sorted(r.reading_id for r in spark.read.parquet(out).collect())
     assert ids == sorted(10 * i + k for i in range(4) for k in (1, 2))
+
+
+def test_compaction_keeps_current_health_and_the_stream_goes_on(spark, tmp_out):
+    landing, ckpt, first, second, third = (os.path.join(tmp_out, p) for p in ("landing", "ckpt", "one", "two", "three"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for i, cycle in enumerate((3, 5)):
+        land(spark, landing, f"b{i}", [(i, 1, cycle, i, 0.5), (10 + i, 2 + i, 1, i, 0.0)])
+        run_to_end(stream_latest_health(stream_table(spark, landing, schema), first, ckpt))
+    before = {tuple(r) for r in read_latest_health(spark, first).collect()}
+    assert compact_latest_health(spark, first, second).count() == len(before) == 3
+    assert {tuple(r) for r in read_latest_health(spark, second).collect()} == before
+    land(spark, landing, "b2", [(20, 1, 9, 5, 1.0)])
+    run_to_end(stream_latest_health(stream_table(spark, landing, schema), second, ckpt))
+    assert compact_latest_health(spark, second, third).count() == 3
+    assert {r.unit: r.cycle for r in read_latest_health(spark, third).collect()} == {1: 9, 2: 1, 3: 1}
