@@ -104,7 +104,8 @@ def learn_weights(pages: DataFrame, *, max_labelled: int = 5_000, seed: int = 3)
         for batch in batches:
             for html in batch.column(1):
                 for kind, text, article, other in blocks(html.as_py()):
-                    (inside if article and not other else outside)[kind] += text.count(" ") + 1
+                    if not other:  # menus and the like are left out anyway and must not speak against lists elsewhere
+                        (inside if article else outside)[kind] += text.count(" ") + 1
         kinds = sorted({*inside, *outside})
         yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), *(pa.array([c[k] for k in kinds], pa.int64()) for c in (inside, outside))],
                                          ["kind", "inside", "outside"])
@@ -128,18 +129,25 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
-    """The main text, one line per block; empty for a page without any."""
+    """The main text, one line per block; empty for a page without any.
+
+    The weights only choose the stretch: all of it is kept but what stands in
+    elements outside the article.  Nothing inside an element that the markup
+    names as the article counts against it.
+    """
     found = list(blocks(html))
     scores = []
-    for kind, text, _, outside in found:
-        if not text:
+    for kind, text, article, outside in found:
+        if article:
+            scores.append(max(weights.get(kind, 1.0), 0.1) * (text.count(" ") + 1) if text and not outside else 0.0)
+        elif not text:
             scores.append(min(weights.get(kind, -1.0), -0.1))
         elif outside:
             scores.append(-1.0 * (text.count(" ") + 1))
         else:
             scores.append(max(weights.get(kind, 1.0), -1.0) * (text.count(" ") + 1))
     a, b = best_stretch(scores)
-    return "\n".join(text for (_, text, _, outside), score in zip(found[a:b], scores[a:b]) if text and not outside and score > 0)
+    return "\n".join(text for _, text, _, outside in found[a:b] if text and not outside)
 
 
 def extract(pages: DataFrame, weights: dict[str, float]) -> DataFrame:

@@ -21,6 +21,19 @@ def test_main_text(spark):
     assert html_text.learn_weights(pages.limit(0)) == {}
 
 
+def test_main_text_keeps_the_articles_lists(spark):
+    menu = "<ul>" + "<li><a href='/a'>Home page</a></li>" * 20 + "</ul>"
+    steps = "<ul><li>Salt</li><li>Two eggs</li></ul>"
+    page = (f"<body><nav>{menu}</nav><div>{menu}</div><article><p>Take these few things from the shelf.</p>{steps}<p>Stir them well and wait.</p>"
+            f"<div class='ad'>{'Buy now ' * 40}</div>{steps}</article><footer>us</footer></body>")
+    weights = html_text.learn_weights(spark.createDataFrame([(i, page) for i in range(3)], "page_id long, html string"))
+    assert weights["li"] < 0
+    assert html_text.main_text(page, weights).split("\n") == [
+        "Take these few things from the shelf.", "Salt", "Two eggs", "Stir them well and wait.", "Salt", "Two eggs"]
+    unmarked = page.replace("article", "section").replace(f"{steps}</section>", "</section>").replace("Buy now " * 40, "Buy")
+    assert html_text.main_text(unmarked, weights).split("\n") == ["Take these few things from the shelf.", "Salt", "Two eggs", "Stir them well and wait."]
+
+
 def test_best_stretch_is_the_best_of_all():
     scores = [1.0, -3.0, 2.0, -1.0, 2.5, -0.5, -9.0, 3.0]
     best = max((sum(scores[a:b]), (a, b)) for a in range(8) for b in range(a + 1, 9))
