@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ _MARKUP = re.compile(
     r"|<(script|style|template|noscript|svg|textarea|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>"
     r"|<[!?][^>]*>", re.S | re.I)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+_NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 #: Tags inside a line of text; all others end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -33,28 +34,54 @@ OUTSIDE = frozenset("nav aside footer form head title menu dialog button select
 #: Words in a class, id or role that say the same.
 OUTSIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb comment comments cookie footer menu nav navigation "
                           "newsletter notice popup promo related share sidebar social sponsor subscribe".split())
+#: Words that may stand beside those in a compound ("site-footer", "share-buttons") without changing what it says.
+BESIDE = frozenset("area bar block bottom box button buttons container form global icons inner item items left link links list main "
+                   "mobile outer page post posts primary right secondary section signup site slot top widget wrap wrapper".split())
 ARTICLE = frozenset(("article", "main"))
+#: Elements whose names tell of the page as a whole.
+_WHOLE = ARTICLE | {"html", "body"}
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _LEAF = frozenset("p li h1 h2 h3 h4 h5 h6 dt dd td th tr option".split())
 
 
-def blocks(html: str | None) -> Iterator[tuple[str, str, bool, bool]]:
+class _Element(NamedTuple):
+    name: str
+    kind: str
+    parent: int
+    named_outside: bool
+    article: int  # the innermost article or main element around it, or itself
+
+
+def names_outside(names: str) -> bool:
+    """Whether a class, id or role in ``names`` is a word of OUTSIDE_NAMES, alone or in a known compound."""
+    for name in names.split():
+        parts = set(re.findall(r"[^\W\d_]+", name))
+        if not parts.isdisjoint(OUTSIDE_NAMES) and parts <= OUTSIDE_NAMES | BESIDE:
+            return True
+    return False
+
+
+def blocks(html: str | None) -> list[tuple[str, str, bool, bool]]:
     """The page's blocks in order: kind, text, inside an article, inside something outside it.
 
     The kind is the innermost element with its first class word.  White space
     inside a block becomes one space.  Tags that separate blocks come as blocks
-    without text.
+    without text.  What holds the page's longest article is never outside it.
     """
     html = html or ""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    elements = [_Element("", "", 0, False, 0)]
+    stack = [0]
+    found: list[tuple[int, str, str]] = []  # element, kind, text
+    words: Counter[int] = Counter()  # by article
     held: list[str] = []
     at = 0
 
-    def flush() -> Iterator[tuple[str, str, bool, bool]]:
+    def flush() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            yield (stack[-1][1], text, *stack[-1][2:])
+            found.append((stack[-1], elements[stack[-1]].kind, text))
+            words[elements[stack[-1]].article] += text.count(" ") + 1
 
     for m in _MARKUP.finditer(html):
         if m.start() > at:
@@ -67,24 +94,37 @@ def blocks(html: str | None) -> Iterator[tuple[str, str, bool, bool]]:
             if name == "br":
                 held.append(" ")
             continue
-        yield from flush()
+        flush()
         if m[2]:
-            if any(name == s[0] for s in stack):
-                while stack.pop()[0] != name:
+            if any(name == elements[e].name for e in stack):
+                while elements[stack.pop()].name != name:
                     pass
         elif name not in _VOID:
             # An open paragraph or item ends where the next block starts.
-            while stack[-1][0] in _LEAF and name in _LEAF and not (name in ("td", "th") and stack[-1][0] == "tr"):
+            while (top := elements[stack[-1]].name) in _LEAF and name in _LEAF and not (name in ("td", "th") and top == "tr"):
                 stack.pop()
-            names = re.findall(r"[a-z]+", " ".join("".join(x) for x in _NAMED.findall(m[4])).lower()) if m[4] else []
-            _, _, article, outside = stack[-1]
-            # A header above the article is the site's; one inside it holds the headline.
-            stack.append((name, ".".join((name, *names[:1])), article or name in ARTICLE,
-                          outside or name in OUTSIDE or name == "header" and not article or not OUTSIDE_NAMES.isdisjoint(names)))
-        yield (f"/{name}" if m[2] else f"<{name}", "", *stack[-1][2:])
+            names = " ".join("".join(x) for x in _NAMED.findall(m[4])).lower() if m[4] else ""
+            first = re.search(r"[a-z]+", names)
+            elements.append(_Element(name, f"{name}.{first[0]}" if first else name, stack[-1], name not in _WHOLE and names_outside(names),
+                                     len(elements) if name in ARTICLE else elements[stack[-1]].article))
+            stack.append(len(elements) - 1)
+        found.append((stack[-1], f"/{name}" if m[2] else f"<{name}", ""))
     if at < len(html):
         held.append(html[at:])
-    yield from flush()
+    flush()
+
+    around = set()
+    e = max((a for a in words if a), key=words.__getitem__, default=0)
+    while e:
+        around.add(e)
+        e = elements[e].parent
+    places = [(False, False)]
+    for i, e in enumerate(elements[1:], 1):
+        article, outside = places[e.parent]
+        # A header above the article is the site's; one inside it holds the headline.
+        apart = e.named_outside or e.name in OUTSIDE or e.name == "header" and not article
+        places.append((article or e.name in ARTICLE, outside or apart and i not in around))
+    return [(kind, text, *places[e]) for e, kind, text in found]
 
 
 def learn_weights(pages: DataFrame, *, max_labelled: int = 5_000, seed: int = 3) -> dict[str, float]:
@@ -135,7 +175,7 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     elements outside the article.  Nothing inside an element that the markup
     names as the article counts against it.
     """
-    found = list(blocks(html))
+    found = blocks(html)
     scores = []
     for kind, text, article, outside in found:
         if article:

@@ -34,6 +34,16 @@ def test_main_text_keeps_the_articles_lists(spark):
     assert html_text.main_text(unmarked, weights).split("\n") == ["Take these few things from the shelf.", "Salt", "Two eggs", "Stir them well and wait."]
 
 
+def test_names_of_the_whole_page_do_not_empty_it():
+    text = "<p>The price of shares rose again today.</p>"
+    pages = [f'<body class="has-sidebar sidebar"><article class="post comments-open share">{text}</article></body>',
+             f'<div id="share-prices" data-role="menu">{text}</div>', f'<div class="social"><article>{text}</article></div>',
+             f'<form id="page"><main>{text}</main></form><div class="comments-area"><article>Nice one</article></div>']
+    assert [html_text.main_text(page, {}) for page in pages] == ["The price of shares rose again today."] * 4
+    for name in ("sidebar", "site-footer", "share-buttons", "x comments_area", "ad-1"):
+        assert html_text.main_text(f'<article>{text}<div class="{name}">Other words</div></article>', {}) == "The price of shares rose again today."
+
+
 def test_best_stretch_is_the_best_of_all():
     scores = [1.0, -3.0, 2.0, -1.0, 2.5, -0.5, -9.0, 3.0]
     best = max((sum(scores[a:b]), (a, b)) for a in range(8) for b in range(a + 1, 9))
