@@ -1,18 +1,20 @@
 """How probable texts are under a hierarchical Pitman-Yor model of the corpus.
 
-Words are drawn from one restaurant over the whole vocabulary, whose base is a
-spelling model: restaurants for every context of up to three letters, each
+Every word is drawn from the restaurant of the word before it.  These share one
+parent over the whole vocabulary, which each of their tables sends a customer
+to, and whose base is a spelling model: restaurants for every context of up to three letters, each
 sharing its parent, the context without its first letter.  So frequent words
 are known by their counts, and rare and unseen ones by how they are spelled.
 
 Seatings are sampled by Gibbs sweeps.  In a sweep every word's customers are
 seated anew given all other tables; the words of new tables are spelled out to
-the letter restaurants, which are seated in turn.  Scores use the predictive
+the letter restaurants, which are seated in turn, and then the customers of
+every pair of words are.  Scores use the predictive
 probabilities averaged over the kept sweeps.  Words outside the training
 vocabulary count as one unknown word, which gets the probability that the
 spelling model leaves to all of them together.
 
-The vocabulary stays a distributed table.  The letter restaurants have at most
+The vocabulary and the pairs stay distributed tables, joined by 64-bit hashes.  The letter restaurants have at most
 ``SYMBOLS ** 4`` cells, whatever the corpus, and are shared with every task.
 """
 
@@ -27,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.common import task_count, written
+from fleetlife.llm.common import mix, task_count, text_slices, word_hashes, written
 
 SYMBOLS = 32
 DEPTH = 3
@@ -125,15 +127,18 @@ class Sample:
     """One kept sweep: the spelling model and how many tables the vocabulary takes."""
     letters: np.ndarray
     tables: int
+    customers: int
 
 
 @dataclass
 class Model:
-    """The vocabulary as a table, and the figures that all words share."""
-    words: DataFrame  # word, n, probability
+    """The vocabulary and the word pairs as tables, and the figures that all words share."""
+    words: DataFrame  # word, key, n, probability, and rest: what the word leaves of the next one's probability
+    pairs: DataFrame  # key, above: the pair's customers less its tables' discounts
     tokens: int
     distinct: int
     unknown: float  # the probability of any word outside the vocabulary
+    strength: float
 
 
 def spelled(words: list[bytes], letters: np.ndarray) -> np.ndarray:
@@ -142,9 +147,9 @@ def spelled(words: list[bytes], letters: np.ndarray) -> np.ndarray:
     return np.exp(np.add.reduceat(letters[cell].astype(float), starts))
 
 
-def new_table(sample: Sample, tokens: int, discount: float, strength: float) -> float:
+def new_table(sample: Sample, discount: float, strength: float) -> float:
     """The probability that a customer opens a table, whose word is then drawn by its spelling."""
-    return (strength + discount * sample.tables) / (strength + tokens)
+    return (strength + discount * sample.tables) / (strength + sample.customers)
 
 
 def count_words(docs: DataFrame, most: int = 300_000) -> DataFrame:
@@ -169,27 +174,96 @@ def count_words(docs: DataFrame, most: int = 300_000) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, each text closed by a 0 for its end, and their number per text."""
+    if not texts:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    keys, counts = word_hashes(texts)
+    return np.insert(keys, np.cumsum(counts), np.uint64(0)), counts + 1
+
+
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for each pair of word hashes."""
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word + np.uint64(1))
+
+
+def words_before(keys: np.ndarray) -> np.ndarray:
+    """The word before each; a text's first word follows an end."""
+    return np.concatenate((np.zeros(1, np.uint64), keys[:-1]))[:len(keys)]
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """How often each word follows each other one, added up within slices of 16 MB of text first."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_slices(batches, 1 << 24):
+            word, _ = word_keys(texts)
+            before = words_before(word)
+            _, at, n = np.unique(pair_keys(before, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(before[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(n)], ["before", "word", "n"])
+    return docs.select("text").mapInArrow(count, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
+
+
+def add_up(pairs: DataFrame, customers: str, followers: str) -> DataFrame:
+    """The tables of all pairs by word: those that serve it, and those in the restaurant of what follows it."""
+    sides = F.array(F.struct(F.col("word").alias("key"), F.col("tables").alias("c"), F.lit(0).cast("long").alias("f")),
+                    F.struct(F.col("before").alias("key"), F.lit(0).cast("long").alias("c"), F.col("tables").alias("f")))
+    return pairs.select(F.inline(sides)).groupBy("key").agg(F.sum("c").alias(customers), F.sum("f").alias(followers))
+
+
+def discount_for(df: DataFrame, column: str) -> float:
+    """The discount that fits how many things occur once and twice."""
+    once, twice = df.agg(F.count_if(F.col(column) == 1), F.count_if(F.col(column) == 2)).first()
+    return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+
+
 def train(docs: DataFrame, *, sweeps: int = 4, keep: int = 2, strength: float = 1.0, seed: int = 5) -> Model:
     """Fit the model to all texts of ``docs``; predictions average the last ``keep`` of ``sweeps`` sweeps."""
-    words = written(count_words(docs).withColumn("tables", F.lit(None).cast("array<long>")), "words")
-    tokens, distinct, once, twice = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.column(0).to_pylist()
+            keys = np.zeros(len(own), np.uint64)
+            some = [i for i, w in enumerate(own) if w]
+            if some:
+                keys[some] = word_hashes([own[i] for i in some])[0]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys.view(np.int64))], ["word", "n", "key"])
+
+    pairs = written(count_pairs(docs), "word-pairs")
+    pair_discount = discount_for(pairs, "n")
+    one = F.lit(1).cast("long")
+    # A pair that occurs once has one table in every sweep; only the others are seated anew.
+    single = add_up(pairs.where("n = 1").withColumn("tables", one), "single_customers", "single_followers")
+    chunks = task_count(docs)
+    repeated = written(pairs.where("n > 1").select("before", "word", "n", one.alias("tables"), F.lit(0).cast("long").alias("kept"),
+                                                   F.pmod(F.xxhash64("before", "word"), F.lit(chunks)).cast("int").alias("chunk")), "repeated-pairs")
+    asked = written(repeated.select("chunk", F.explode(F.array("before", "word")).alias("key")).distinct(), "asked-words")
+
+    def gather(words: DataFrame) -> DataFrame:
+        """The words with the customers and followers that the pairs' present tables give them."""
+        now = add_up(repeated, "c", "f")
+        return written(words.drop("customers", "followers").join(now, "key", "left").fillna(0, ["c", "f"])
+                       .withColumn("customers", F.col("single_customers") + F.col("c"))
+                       .withColumn("followers", F.col("single_followers") + F.col("f")).drop("c", "f"), "words")
+
+    words = gather(count_words(docs).mapInArrow(keyed, "word binary, n long, key long").join(single, "key", "left")
+                   .fillna(0, ["single_customers", "single_followers"])
+                   .withColumns({"tables": one, "seated": F.lit(0.0), "kept": F.lit(0).cast("long")}))
+    tokens, distinct, customers = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum("customers"), F.lit(0))).first()
+    discount = discount_for(words, "customers")
     letters, total, samples = np.full(SYMBOLS ** (DEPTH + 1), -np.log(SYMBOLS), np.float32), distinct, []
 
     for turn in range(sweeps):
+        keeps = int(turn >= sweeps - keep)
+
         def reseat(batches: Iterator[pa.RecordBatch], letters=letters, total=total, turn=turn) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if not len(batch):
                     continue
-                own, n = batch.column(0).to_pylist(), batch.column(1).to_numpy()
+                own, n = batch.column("word").to_pylist(), batch.column("customers").to_numpy()
                 # Seeded by its words, so that a repeated task draws the same.
                 rng = np.random.default_rng([seed, turn, len(own), int(n.sum())])
                 tables = seat(n, (strength + discount * total) * spelled(own, letters), discount, rng)
-                before = [(t or [])[-keep + 1:] if keep > 1 else [] for t in batch.column(2).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array([[*b, t] for b, t in zip(before, tables.tolist())], pa.list_(pa.int64()))],
-                    ["word", "n", "tables"])
+                yield pa.RecordBatch.from_arrays([pa.array(tables) if name == "tables" else batch.column(name) for name in batch.schema.names],
+                                                 batch.schema.names)
 
         def letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(SYMBOLS ** (DEPTH + 1), np.int64)
@@ -197,72 +271,114 @@ def train(docs: DataFrame, *, sweeps: int = 4, keep: int = 2, strength: float =
                 if len(batch):
                     own = batch.column(0).to_pylist()
                     cell, _ = _spell(own)
-                    tables = np.array([t[-1] for t in batch.column(2).to_pylist()])
-                    counts += np.bincount(cell, np.repeat(tables, [len(w) + 1 for w in own]), len(counts)).astype(np.int64)
+                    counts += np.bincount(cell, np.repeat(batch.column(1).to_numpy(), [len(w) + 1 for w in own]), len(counts)).astype(np.int64)
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "n"])
 
-        words = written(words.mapInArrow(reseat, "word binary, n long, tables array<long>"), "words")
-        cells = words.mapInArrow(letter_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # at most SYMBOLS ** 4 rows
-        customers = np.zeros(SYMBOLS ** (DEPTH + 1), np.int64)
-        customers[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
-        total = words.agg(F.coalesce(F.sum(F.element_at("tables", -1)), F.lit(0))).first()[0]
-        restaurants = Letters(customers, seed + turn)
+        words = written(words.mapInArrow(reseat, words.schema), "words")
+        cells = words.select("word", "tables").mapInArrow(letter_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # at most SYMBOLS ** 4 rows
+        spelt = np.zeros(SYMBOLS ** (DEPTH + 1), np.int64)
+        spelt[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
+        total = words.agg(F.coalesce(F.sum("tables"), F.lit(0))).first()[0]
+        restaurants = Letters(spelt, seed + turn)
         for _ in range(3):
             restaurants.sweep()
         letters = restaurants.log_probabilities()
-        samples = [*samples, Sample(letters, total)][-keep:]
+        sample = Sample(letters, total, customers)
+        samples = [*samples, sample][-keep:]
+        seated = (F.col("customers") - discount * F.col("tables")) / (strength + customers)
+
+        def weigh(batches: Iterator[pa.RecordBatch], sample=sample) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if len(batch):
+                    p = batch.column(2).to_numpy() + new_table(sample, discount, strength) * spelled(batch.column(1).to_pylist(), sample.letters)
+                    yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(p), batch.column(3)], ["key", "p", "followers"])
+
+        def reseat_pairs(own: pa.Table, known: pa.Table, *, turn=turn, keeps=keeps) -> pa.Table:
+            own, known = own.sort_by([("before", "ascending"), ("word", "ascending")]), known.sort_by("key")
+            keys, n = known.column("key").to_numpy(), own.column("n").to_numpy()
+            before, word = (np.searchsorted(keys, own.column(c).to_numpy()) for c in ("before", "word"))
+            weight = (strength + pair_discount * known.column("followers").to_numpy()[before]) * known.column("p").to_numpy()[word]
+            tables = seat(n, weight, pair_discount, np.random.default_rng([seed, turn, len(n), int(n.sum())]))
+            new = {"tables": tables, "kept": own.column("kept").to_numpy() + keeps * tables}
+            return pa.table({c: new.get(c, own.column(c)) for c in own.column_names})
+
+        figures = words.select("key", "word", seated.alias("seated"), "followers").mapInArrow(weigh, "key long, p double, followers long")
+        repeated = written(repeated.groupBy("chunk").cogroup(asked.join(figures, "key").groupBy("chunk")).applyInArrow(reseat_pairs, repeated.schema), "repeated-pairs")
+        words = gather(words.withColumn("seated", F.col("seated") + keeps * seated))
+        if keeps:
+            words = words.withColumn("kept", F.col("kept") + F.col("followers"))
+        customers = words.agg(F.coalesce(F.sum("customers"), F.lit(0))).first()[0]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                own, n = batch.column(0).to_pylist(), batch.column(1).to_numpy()
-                tables = np.array(batch.column(2).to_pylist(), float).mean(1)
-                by_spelling = np.mean([new_table(x, tokens, discount, strength) * spelled(own, x.letters) for x in samples], 0)
-                p = (n - discount * tables) / (strength + tokens) + by_spelling
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(p), pa.array(by_spelling)],
-                                                 ["word", "n", "probability", "by_spelling"])
-
-    words = written(words.mapInArrow(predict, "word binary, n long, probability double, by_spelling double"), "words")
+                by_spelling = np.mean([new_table(x, discount, strength) * spelled(batch.column(0).to_pylist(), x.letters) for x in samples], 0)
+                p = batch.column(3).to_numpy() / len(samples) + by_spelling
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(p), batch.column(4), pa.array(by_spelling)],
+                                                 ["word", "key", "n", "probability", "rest", "by_spelling"])
+
+    rest = (strength + pair_discount * F.col("kept") / len(samples)) / (strength + F.col("n"))
+    words = written(words.select("word", "key", "n", "seated", rest.alias("rest")).mapInArrow(
+        predict, "word binary, key long, n long, probability double, rest double, by_spelling double"), "words")
     known = words.agg(F.coalesce(F.sum("by_spelling"), F.lit(0.0))).first()[0]
-    unknown = np.mean([new_table(x, tokens, discount, strength) for x in samples]) - known
-    return Model(words.drop("by_spelling"), tokens, distinct, float(unknown))
+    unknown = np.mean([new_table(x, discount, strength) for x in samples]) - known
+
+    def pair_figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, word = (batch.column(c).to_numpy().view(np.uint64) for c in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(before, word).view(np.int64)), batch.column(2)], ["key", "above"])
+
+    above = (pairs.where("n = 1").select("before", "word", F.lit(1 - pair_discount).alias("above"))
+             .union(repeated.select("before", "word", F.col("n") - pair_discount * F.col("kept") / len(samples))))
+    return Model(words.drop("by_spelling"), above.mapInArrow(pair_figures, "key long, above double"), tokens, distinct, float(unknown), strength)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """Per document: doc_id, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities).
 
     The documents are dealt into chunks.  Each chunk asks for its distinct
-    words once, so a word that is everywhere is looked up once per chunk.
+    words and pairs once, so one that is everywhere is looked up once per chunk.
     A null or empty text consists of its end alone; repeated rows are scored alike.
     """
     chunks = task_count(docs)
     placed = (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int").alias("chunk"))
               .repartition(chunks, "chunk"))
-    tokens, distinct, unknown = model.tokens, model.distinct, model.unknown
+    tokens, distinct, unknown, strength = model.tokens, model.distinct, model.unknown, model.strength
+
+    def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, counts = word_keys([(t.as_py() or "").encode() for t in table.column("text")])
+        return keys, pair_keys(words_before(keys), keys), counts
 
     def ask(table: pa.Table) -> pa.Table:
-        own: set[bytes] = {b""}
-        for text in table.column("text"):
-            own.update((text.as_py() or "").encode().lower().split())
-        return pa.table([pa.array(np.full(len(own), table.column("chunk")[0].as_py(), np.int32)), pa.array(own, pa.binary())], ["chunk", "word"])
+        words, pairs, _ = keys_of(table)
+        own = np.unique(np.concatenate((np.unique(words), np.unique(pairs)))).view(np.int64)
+        return pa.table({"chunk": np.full(len(own), table.column("chunk")[0].as_py(), np.int32), "key": own})
 
     def rate(texts: pa.Table, known: pa.Table) -> pa.Table:
-        place = dict(zip(known.column("word").to_pylist(), range(len(known))))
-        n = np.append(known.column("n").to_numpy(), 0)
-        p = np.append(known.column("probability").to_numpy(), unknown)  # the last place stands for unknown words
-        base, logs = np.log10((n + 0.1) / (tokens + 0.1 * (distinct + 1))), np.log10(p)
-        rows = []
-        for text in texts.column("text"):
-            words = (text.as_py() or "").encode().lower().split()
-            words.append(b"")
-            at = np.fromiter((place.get(w, -1) for w in words), np.int64, len(words))
-            rows.append((len(words), int((at >= 0).sum()), tokens, base[at].sum(), logs[at].sum()))
-        return pa.table([texts.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(),) * 3 + (pa.float64(),) * 2))],
-                        ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    asked = placed.groupBy("chunk").applyInArrow(ask, "chunk int, word binary")
-    known = asked.join(model.words, "word").select("chunk", "word", "n", "probability")
+        words, pairs, counts = keys_of(texts)
+        known = known.sort_by("key")
+        keys = known.column("key").to_numpy()
+        # The last place stands for what is unknown.
+        n, value, rest = (np.append(known.column(c).to_numpy(), x) for c, x in (("n", 0), ("value", 0.0), ("rest", 1.0)))
+
+        def find(wanted: np.ndarray) -> np.ndarray:
+            wanted = wanted.view(np.int64)
+            at = np.searchsorted(keys, wanted)
+            return np.where(np.append(keys, 0)[at] == wanted, at, len(keys)) if len(keys) else at
+        at, pair = find(words), find(pairs)
+        before = np.concatenate((find(np.zeros(1, np.uint64)), at[:-1]))
+        p = value[pair] / (strength + n[before]) + rest[before] * np.where(at < len(keys), value[at], unknown)
+        base = np.log10((n[at] + 0.1) / (tokens + 0.1 * (distinct + 1)))
+        starts = np.cumsum(counts) - counts
+        return pa.table({"doc_id": texts.column("doc_id"), "n_tokens": counts.astype(np.int64), "n_known": np.add.reduceat((at < len(keys)).astype(np.int64), starts),
+                         "train_tokens": np.full(len(counts), tokens, np.int64), "base_score": np.add.reduceat(base, starts),
+                         "score": np.add.reduceat(np.log10(p), starts)})
+
+    asked = placed.groupBy("chunk").applyInArrow(ask, "chunk int, key long")
+    figures = (model.words.select("key", "n", F.col("probability").alias("value"), "rest")
+               .union(model.pairs.select("key", F.lit(0).cast("long"), "above", F.lit(0.0))))
+    known = asked.join(figures, "key").select("chunk", "key", "n", "value", "rest")
     return placed.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
         rate, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

@@ -171,6 +171,24 @@ def test_language_model_is_a_distribution_and_beats_frequencies(spark, docs, tex
     assert held and sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_language_model_hears_the_order_of_words(spark):
+    rng = np.random.default_rng(3)
+    chain = [f"w{i}" for i in range(30)]
+    texts = [" ".join((chain * 3)[k:k + 40]) for k in rng.integers(0, 30, 60)]
+    shuffled = " ".join(rng.permutation(texts[0].split()))
+    train = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = language_model.train(train)
+    asked = spark.createDataFrame([(0, texts[0]), (1, shuffled)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in language_model.score(asked, model).collect()}
+    assert math.isclose(got[0]["base_score"], got[1]["base_score"]) and got[0]["score"] > got[1]["score"] + 20
+    # After any word, all words and the unknown one add up to 1.
+    p = {r["word"].decode(): r for r in model.words.collect()}
+    pairs = {r["key"]: r["above"] for r in model.pairs.collect()}
+    key = lambda a, b: int(language_model.pair_keys(*(np.array([p[x]["key"]]).view(np.uint64) for x in (a, b))).view(np.int64)[0])
+    total = sum(pairs.get(key("w5", w), 0) / (model.strength + p["w5"]["n"]) + p["w5"]["rest"] * p[w]["probability"] for w in p)
+    assert math.isclose(total + p["w5"]["rest"] * model.unknown, 1, rel_tol=1e-6)
+
+
 def test_empty_tables_give_no_rows(spark, docs, tokenizer, tmp_path):
     none = docs.limit(0)
     token_files.write_tokens(none, f"{tmp_path}/none", tokenizer)
