@@ -6,12 +6,15 @@ longest piece left, list the fillings of the rest of its sequence that no other
 filling dominates, and branch over them, pruning where the space wasted so far
 rules out beating the best known packing.  A best-fit-decreasing packing is the
 first such incumbent, and wherever it meets the lower bound nothing is searched.
+Otherwise the fullest filling is settled sequence by sequence, and branching
+goes over small batches of sequences, so that large groups gain as small ones do.
 """
 
 from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,15 +48,16 @@ def best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
     return bins
 
 
-def fillings(counts: dict[int, int], room: int, limit: int) -> list[tuple[int, ...]]:
+def fillings(counts: dict[int, int], room: int, limit: int, *, one_full: bool = False) -> list[tuple[int, ...]]:
     """Up to ``limit`` undominated ways to fill ``room`` from the lengths in stock, fullest first.
 
     A filling is dominated if one more piece in stock would fit beside it.
+    With ``one_full``, the first filling that leaves no room ends the search.
     """
     sizes = sorted((n for n, c in counts.items() if c and n <= room), reverse=True)
     found: list[tuple[int, tuple[int, ...]]] = []
     tries = [(0, room, 0, (), room + 1)]  # size, room left, taken of that size, filling, smallest size skipped
-    visits = 50 * limit
+    visits = 50 * limit + room  # enough for one filling even of single tokens
     while tries and len(found) < limit and visits:
         visits -= 1
         k, left, taken, chosen, skipped = tries.pop()
@@ -66,26 +70,90 @@ def fillings(counts: dict[int, int], room: int, limit: int) -> list[tuple[int, .
             tries.append((k, left - n, taken + 1, (*chosen, n), skipped))
         elif skipped > left:
             found.append((left, chosen))
+            if one_full and not left:
+                break
     return [c for _, c in sorted(found, key=lambda x: x[0])]
 
 
 def bin_completion(lengths: np.ndarray, size: int, *, steps: int = 2_000, width: int = 24) -> list[list[int]]:
     """Packing of ``lengths`` (each at most ``size``) by branch and bound.
 
-    ``steps`` bounds the branches tried and ``width`` the fillings per branch;
-    the best packing found so far is returned, which is optimal whenever it
-    meets the bound of total length over ``size``.
+    ``steps`` are the branches shared out among the batches, besides those that
+    each needs to fill its sequences, and ``width`` the fillings per branch.
+    The best packing found is returned, which is optimal whenever it meets the
+    bound of total length over ``size``.
     """
     best = best_fit(lengths, size)
     least = -(-int(lengths.sum()) // size)
     if len(best) <= least:
         return best
-    # Only sequences that best fit left with room can be improved upon.
-    full = [b for b in best if int(lengths[b].sum()) == size]
-    rest = [b for b in best if int(lengths[b].sum()) < size]
-    loose = [i for b in rest for i in b]
-    found = _search(lengths[loose], size, len(rest), steps, width)
-    return best if found is None else full + [[loose[i] for i in b] for b in found]
+    settled = _settle(lengths, size, width)
+    if len(settled) <= len(best):
+        best = settled
+    gained = True
+    while gained and len(best) > least:
+        gained, packed = False, []
+        batches = _batches(best, lengths, size)
+        for batch in batches:
+            own = [i for b in batch for i in b]
+            found = _search(lengths[own], size, len(batch), 2 * len(batch) + steps // len(batches), width)
+            gained |= found is not None
+            packed += batch if found is None else [[own[i] for i in b] for b in found]
+        best = packed
+    return best
+
+
+def _settle(lengths: np.ndarray, size: int, width: int) -> list[list[int]]:
+    """Packing that gives the longest piece left its fullest filling, again and again."""
+    places: dict[int, list[int]] = {}
+    for i in np.argsort(-lengths, kind="stable").tolist():
+        places.setdefault(int(lengths[i]), []).append(i)
+    counts = {n: len(p) for n, p in places.items()}
+    bins = []
+    while counts:
+        top = next(iter(counts))  # lengths are held in descending order
+        counts[top] -= 1
+        way = (top, *fillings(counts, size - top, width, one_full=True)[0])
+        counts[top] += 1
+        need = Counter(way)
+        # The filling stays the fullest for as long as its pieces last.
+        for _ in range(min(counts[n] // k for n, k in need.items())):
+            bins.append([places[n].pop() for n in way])
+        for n in need:
+            counts[n] = len(places[n])
+            if not counts[n]:
+                del counts[n]
+    return bins
+
+
+def _batches(bins: list[list[int]], lengths: np.ndarray, size: int, full: int = 16) -> list[list[list[int]]]:
+    """The sequences in batches that each have room for one sequence's worth, with up to ``full`` full ones each.
+
+    Full sequences beyond that make up batches of their own, which have nothing to gain.
+    """
+    room = [size - int(lengths[b].sum()) for b in bins]
+    order = sorted(range(len(bins)), key=lambda b: -room[b])
+    batches: list[list[list[int]]] = [[]]
+    free = 0
+    for at, b in enumerate(order):
+        if not room[b]:
+            break
+        if free >= size:
+            batches.append([])
+            free = 0
+        batches[-1].append(bins[b])
+        free += room[b]
+    else:
+        at = len(order)
+    if free < size and len(batches) > 1:
+        last = batches.pop()
+        batches[-1] += last
+    rest = [bins[b] for b in order[at:]]
+    share = min(full, -(-len(rest) // len(batches)))
+    for k, batch in enumerate(batches):
+        batch += rest[k * share:(k + 1) * share]
+    left = rest[len(batches) * share:]
+    return [*batches, left] if left else batches
 
 
 def _search(lengths: np.ndarray, size: int, known: int, steps: int, width: int) -> list[list[int]] | None:

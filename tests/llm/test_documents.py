@@ -133,6 +133,14 @@ def test_bin_completion_beats_best_fit():
     assert packing.bin_completion(np.ones(3000, np.int64), 2048)  # very many tiny pieces
 
 
+def test_bin_completion_improves_large_groups():
+    lengths = np.repeat([1024, 854, 682, 512], [8000, 8000, 8000, 24_000])
+    assert len(packing.best_fit(lengths, 2048)) > 16_000
+    bins = packing.bin_completion(lengths, 2048)
+    assert len(bins) == 16_000 and max(lengths[b].sum() for b in bins) <= 2048
+    assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(a, b, c, float(10 + 7 * i)) for i, (a, b, c) in enumerate((a, b, c) for a in ("x", "y", None) for b in ("en", "de") for c in ("p", "q"))]
     cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens double")
