@@ -2,8 +2,8 @@
 
 Rules name a host and a path prefix and settle what they fit.  For everything
 else, trust flows from hosts that the rules allow along the links they give
-(personalised PageRank), and distrust flows from blocked hosts back to the
-hosts that link to them.  A host whose distrust is high enough and above its
+(personalised PageRank).  A host is distrusted by the share of its own links
+that go to blocked or distrusted hosts, however many others link there too.  A host whose distrust is high enough and above its
 trust is blocked.  Only host pairs are joined, with pages counted beforehand.
 """
 
@@ -49,14 +49,18 @@ def host_links(pages: DataFrame) -> DataFrame:
             .where("source != '' and source != target").groupBy("source", "target").agg(F.count("*").alias("n")))
 
 
+def link_shares(links: DataFrame) -> DataFrame:
+    """What share of its source's links each pair of hosts has."""
+    return written(links.join(links.groupBy("source").agg(F.sum("n").alias("all")), "source")
+                   .select("source", "target", (F.col("n") / F.col("all")).alias("share")), "host-links")
+
+
 def spread(seeds: DataFrame, links: DataFrame, rounds: int = 10) -> DataFrame:
-    """Personalised PageRank of every reached host from ``seeds`` (host, seed) over ``links``.
+    """Personalised PageRank of every reached host from ``seeds`` (host, seed) over ``links`` (see link_shares).
 
     A seed keeps 1 - DAMPING of its worth and passes the rest on in proportion
     to its links; scores are given in units of a lone seed's score.
     """
-    links = written(links.join(links.groupBy("source").agg(F.sum("n").alias("all")), "source")
-                    .select("source", "target", (F.col("n") / F.col("all")).alias("share")), "host-links")
     seeds = written(seeds.where("seed > 0"), "seeds")
     score = seeds.select("host", F.col("seed").alias("score"))
     if links.isEmpty():
@@ -70,6 +74,25 @@ def spread(seeds: DataFrame, links: DataFrame, rounds: int = 10) -> DataFrame:
     return score
 
 
+def distrust_linkers(seeds: DataFrame, links: DataFrame, rounds: int = 10) -> DataFrame:
+    """Distrust from 0 to 1 of the ``seeds`` (host, seed) and of every host that links to them, directly or not.
+
+    Beyond its own seed, a host is distrusted as its links' targets are on average, times DAMPING.
+    """
+    seeds = written(seeds.where("seed > 0"), "seeds")
+    score = seeds.select("host", F.col("seed").alias("score"))
+    if links.isEmpty():
+        return score
+    for turn in range(rounds):
+        taken = (score.join(links, F.col("host") == F.col("target"))
+                 .select(F.col("source").alias("host"), F.lit(0.0).alias("seed"), (F.col("score") * F.col("share") * DAMPING).alias("taken")))
+        score = (taken.union(seeds.select("host", "seed", F.lit(0.0))).groupBy("host").agg(F.max("seed").alias("seed"), F.sum("taken").alias("taken"))
+                 .select("host", (F.col("seed") + (1 - F.col("seed")) * F.col("taken")).alias("score")))
+        if turn % 3 == 2:
+            score = written(score, "scores")
+    return score
+
+
 def judge_urls(pages: DataFrame, allow: Iterable[str], block: Iterable[str], *, threshold: float = 0.5, rounds: int = 10) -> DataFrame:
     """Per page: page_id, host, path, the rule that fits, the verdict, and the host's trust and distrust.
 
@@ -82,10 +105,9 @@ def judge_urls(pages: DataFrame, allow: Iterable[str], block: Iterable[str], *,
     blocked, allowed = (F.coalesce(F.col("rule").isin(r), F.lit(False)) if r else F.lit(False) for r in (block, allow))
     hosts = written(judged.where("host != ''").groupBy("host").agg(
         F.avg(allowed.cast("double")).alias("good"), F.avg(blocked.cast("double")).alias("bad")), "hosts")
-    links = written(host_links(pages), "links")
+    links = link_shares(written(host_links(pages), "links"))
     trust = spread(hosts.select("host", F.col("good").alias("seed")), links, rounds)
-    distrust = spread(hosts.select("host", F.col("bad").alias("seed")),
-                      links.select(F.col("target").alias("source"), F.col("source").alias("target"), "n"), rounds)
+    distrust = distrust_linkers(hosts.select("host", F.col("bad").alias("seed")), links, rounds)
     scores = written(hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
                      .join(distrust.withColumnRenamed("score", "distrust"), "host", "left").fillna(0.0), "host-scores")
     bad = (F.col("distrust") >= threshold) & (F.col("distrust") > F.col("trust"))

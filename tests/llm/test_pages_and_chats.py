@@ -63,6 +63,14 @@ def test_url_rules_and_spreading_distrust(spark):
     assert got[3]["trust"] > 0 and got[2]["distrust"] > 0
 
 
+def test_a_farm_of_many_linkers_is_blocked(spark):
+    bad, good = '<a href="https://bad.net/x">x</a>', '<a href="https://good.org/x">x</a>'
+    rows = [(0, "http://bad.net/", ""), (1, "http://good.org/", ""), (2, "http://news.com/", bad + good * 9)] + [(i, f"http://farm{i}.com/", bad) for i in range(3, 60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, [], ["bad.net/"]).collect()}
+    assert got == {i: "allow" if i in (1, 2) else "block" for i in range(60)}
+
+
 def test_fingerprints_follow_likeness(spark):
     a = " ".join(f"w{i * i % 977}" for i in range(600))
     b = " ".join(f"v{i * 31 % 811}" for i in range(600))
