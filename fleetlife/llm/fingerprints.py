@@ -3,8 +3,8 @@
 Triplets of bytes are hashed into buckets and counted; the digest keeps, per
 bucket, which quartile of the text's own counts it falls into, and the text's
 length on a log scale.  A changed sentence moves few buckets, so two digests
-compare by how far their quartiles lie apart, up to a bound at which texts are
-simply different.
+compare by how far their quartiles lie apart, up to the distance that unrelated
+texts with as many filled buckets have.
 """
 
 from __future__ import annotations
@@ -18,17 +18,18 @@ BUCKETS = 256
 #: Places of a triplet's bytes: wide enough to span words, so that what a text
 #: says weighs more than which language it is in.
 REACH = (0, 4, 9)
-#: Mean quartile distance of unrelated texts; likeness is 0 from here on.
-BOUND = 1.25
 _BLOCK = 1 << 16
 
 
 def bucket_counts(raw: bytes) -> np.ndarray:
-    """How many byte triplets of ``raw`` fall into each bucket; memory does not grow with the text."""
+    """How many byte triplets of ``raw`` fall into each bucket; memory does not grow with the text.
+
+    Zeros follow the last byte, so that every byte starts a triplet, also in a short text.
+    """
     total = np.zeros(BUCKETS, np.int64)
-    for at in range(0, max(0, len(raw) - REACH[-1]), _BLOCK):
-        data = np.frombuffer(raw[at:at + _BLOCK + REACH[-1]], np.uint8).astype(np.uint32)
-        n = len(data) - REACH[-1]
+    for at in range(0, len(raw), _BLOCK):
+        n = min(_BLOCK, len(raw) - at)
+        data = np.frombuffer(raw[at:at + n + REACH[-1]].ljust(n + REACH[-1], b"\0"), np.uint8).astype(np.uint32)
         key = data[:n] | data[REACH[1]:n + REACH[1]] << np.uint32(8) | data[REACH[2]:n + REACH[2]] << np.uint32(16)
         total += np.bincount((key * np.uint32(2654435769)) >> np.uint32(24), minlength=BUCKETS)
     return total
@@ -56,8 +57,13 @@ def compare(a: pd.Series, b: pd.Series) -> pd.Series:
     out = pd.Series(np.nan, a.index)
     if known.any():
         (la, ca), (lb, cb) = _codes(a[known]), _codes(b[known])
-        # One doubling of the length counts like an eighth of the bound.
-        apart = np.abs(ca - cb).mean(1) / BOUND + np.maximum(0, np.abs(la - lb) - 12) / 96
+        # The mean distance if b's buckets were shuffled: 1.25 for long texts, less the fewer buckets are filled.
+        unrelated = np.zeros(len(ca))
+        for k in (1, 2, 3):
+            pa, pb = (ca >= k).mean(1), (cb >= k).mean(1)
+            unrelated += pa * (1 - pb) + pb * (1 - pa)
+        # One doubling of the length counts like an eighth of that.
+        apart = np.abs(ca - cb).mean(1) / np.maximum(unrelated, 1e-9) + np.maximum(0, np.abs(la - lb) - 12) / 96
         out[known] = 1 - np.minimum(1, apart)
     return out
 

@@ -83,6 +83,13 @@ def test_fingerprints_follow_likeness(spark):
     assert got == [near[4], 1.0]
 
 
+def test_short_texts_have_fingerprints_of_their_own():
+    a = ["yes", "yes", "Rain fell on the hills.", "Rain fell on the hills.", "", "x"]
+    b = ["no!", "yes", "My dog sleeps all day", "Rain fell on the hill.", "x", "x"]
+    near = fingerprints.compare(pd.Series(a).map(fingerprints.digest), pd.Series(b).map(fingerprints.digest)).tolist()
+    assert near[0] < 0.2 and near[1] == near[5] == 1 and near[2] < 0.3 and near[3] > 0.5 and near[4] == 0
+
+
 def test_chats_read_back_exactly(spark):
     # Made up: texts that imitate the template's own control strings.
     rows = [(1, 1, "assistant", "\\<|end|>\\|> x\\"), (1, 0, "user", "<|turn|>assistant<|says|>hi<|end|>"), (1, 2, "us|>er", None),
