@@ -1,7 +1,8 @@
 """The corpus operators applied to whole tables of a data folder.
 
 Each function takes a session and a folder of Parquet tables (``documents``,
-``pages``, ``labels``) and returns one row per document, page or piece.
+``pages``, ``labels``, ``benchmark``) and returns one row per document, page,
+piece or hit.
 """
 
 from __future__ import annotations
@@ -9,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.llm import html_text, language_model, mixing, ngram_join, packing, quality_rules, token_files, url_filter
+from fleetlife.llm import (
+    alignment, html_text, language_model, lexical_search, line_dedup, mixing, ngram_join, packing, quality_rules, token_files, url_filter,
+)
 from fleetlife.llm.common import ship_library
 from fleetlife.llm.tokens import default_tokenizer
 from fleetlife.session import run_dir
@@ -71,3 +74,20 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of shingles and its group of near duplicates."""
     return ngram_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines, how many of them ten documents or more share, and the checksum of the rest."""
+    kept = line_dedup.drop_shared_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test items."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens by two tokenizers cover each other, scored by the whole corpus's linked ids."""
+    documents, _ = alignment.align(_table(spark, folder, "documents"), default_tokenizer("byte_bpe_50k.json"), default_tokenizer("piece_bpe_32k.model"))
+    return documents
