@@ -14,6 +14,7 @@ a table that translates one vocabulary into the other.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -27,9 +28,12 @@ from pyspark.sql import functions as F
 
 from fleetlife.llm.common import written
 from fleetlife.llm.tokens import ship
+from fleetlife.operators.sizing import join_checked
 
 #: Texts are linked together up to so many words at a time; longer ones are linked in parts.
 PART = 1 << 15
+#: Where a text's number begins in the key of a token's end; a part is shorter than that.
+TEXT_BIT = 40
 #: A task hands on its counts once they cover about so many pairs of ids.
 MOST_PAIRS = 1 << 20
 
@@ -50,6 +54,7 @@ class WordPairs(dict):
     LONGEST, MOST = 48, 300_000
 
     def __init__(self, bytes_path: str, pieces_path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
         self.a, self.b = Tokenizer.from_file(bytes_path), SentencePieceProcessor(model_file=pieces_path)
@@ -65,27 +70,31 @@ class WordPairs(dict):
                         for i in range(self.b.get_piece_size()) for p in [self.b.id_to_piece(i)]]
         self.space = self.b.piece_to_id("▁")
 
-    def __missing__(self, word: str) -> tuple[bytes, bytes] | None:
-        if word in self.older:
-            out = self.older[word]
-        else:
-            a = self.a.encode(word, add_special_tokens=False).ids
-            b = self.b.encode(word[1:], num_threads=1) if len(word) > 1 else [self.space]
-            raw = word.encode()
+    def _learn(self, words: set[str]) -> None:
+        """Encode the words not seen lately, all at once, which costs half as much as one by one."""
+        new = [word for word in words if word not in self.older]
+        self.update((word, self.older[word]) for word in words if word in self.older)
+        ids_b = iter(self.b.encode([word[1:] for word in new if word != " "], num_threads=1))
+        for word, a in zip(new, self.a.encode_batch_fast(new, add_special_tokens=False)):
+            a, b, raw = a.ids, [self.space] if word == " " else next(ids_b), word.encode()
             same = b"".join(map(self.bytes_a.__getitem__, a)) == raw == b"".join(map(self.bytes_b.__getitem__, b))
-            out = (array("I", a).tobytes(), array("I", b).tobytes()) if same else None
-        if len(word) <= self.LONGEST:
-            if len(self) >= self.MOST:
-                self.older = dict(self)
-                self.clear()
-            self[word] = out
-        return out
+            self[word] = (array("I", a).tobytes(), array("I", b).tobytes()) if same else None
 
     def parts(self, text: str | None) -> list[tuple[bytes, bytes]]:
         """Ids of a text by both tokenizers, in parts that end at the same place; none if either can't spell it."""
         if not text:
             return []
-        found = [self[word] for word in _CUT.split(" " + text)]
+        if len(self) >= self.MOST:
+            self.older = dict(self)
+            self.clear()
+        words = _CUT.split(" " + text)
+        new = set(words) - self.keys()
+        if new:
+            self._learn(new)
+        found = [self[word] for word in words]
+        for word in new:
+            if len(word) > self.LONGEST:
+                del self[word]
         if None in found:
             return []
         return [tuple(map(b"".join, zip(*found[at:at + PART]))) for at in range(0, len(found), PART)]
@@ -97,21 +106,22 @@ def _lists(parts: list[bytes]) -> pa.ListArray:
 
 
 def _ends(tokens: pa.ListArray, sizes: pa.Array, name: str) -> pa.Table:
-    """text, end and id of every token; ends count bytes from the start of the token's text."""
+    """The id of every token and where it ends: its text's number above ``TEXT_BIT``, the bytes of the text so far below."""
     ids, text = pc.list_flatten(tokens), pc.list_parent_indices(tokens)
     upto = np.concatenate(([0], pc.cumulative_sum(sizes.take(ids)).to_numpy()))
-    before = pa.array(upto[tokens.offsets.to_numpy()[:-1]])
-    return pa.table({"text": text, "end": pc.subtract(pa.array(upto[1:]), before.take(text)), name: ids})
+    starts = tokens.offsets.to_numpy()
+    own = (np.arange(len(tokens)) << TEXT_BIT) - upto[starts[:-1]]
+    return pa.table({"end": pc.add(pa.array(upto[1:]), pa.array(own).take(text)), name: ids})
 
 
 def link(a: pa.ListArray, b: pa.ListArray, sizes_a: pa.Array, sizes_b: pa.Array) -> pa.Table:
-    """All links of texts whose ids are ``a`` and ``b``, in order: text, a, b, and which ids are new on each side.
+    """All links of texts whose ids are ``a`` and ``b``, in order: text, a, b, and whether each of the two tokens ends there.
 
-    A row where both are last ends a group of linked tokens.
+    A row where both end also ends a group of linked tokens.
     """
-    both = _ends(a, sizes_a, "a").join(_ends(b, sizes_b, "b"), ["text", "end"], join_type="full outer", use_threads=False)
-    both = both.sort_by([("text", "ascending"), ("end", "ascending")]).combine_chunks()
-    return pa.table({"text": both["text"], "a": pc.fill_null_backward(both["a"]), "b": pc.fill_null_backward(both["b"]),
+    both = _ends(a, sizes_a, "a").join(_ends(b, sizes_b, "b"), "end", join_type="full outer", use_threads=False)
+    both = both.sort_by("end").combine_chunks()
+    return pa.table({"text": pc.shift_right(both["end"], TEXT_BIT), "a": pc.fill_null_backward(both["a"]), "b": pc.fill_null_backward(both["b"]),
                      "last_a": both["a"].is_valid(), "last_b": both["b"].is_valid()})
 
 
@@ -270,9 +280,9 @@ def align(docs: DataFrame, bytes_tokenizer: str, pieces_tokenizer: str) -> tuple
     table = written(counts.join(most, "a").select("pair", "documents", (F.col("documents") == F.col("most")).alias("best")), "linked-ids")
     rows = linked.where("n_a is not null").withColumn("row", F.monotonically_increasing_id())
     kept = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
-    # Both sides are written tables, so a pair that most documents hold is split like any skewed key.
-    scored = (rows.select("row", each).select("row", F.col("p.pairs").alias("pair"), F.col("p.times").alias("times"))
-              .join(table, "pair").groupBy("row").agg(F.sum(F.col("times") * F.col("documents")).alias("count_sum"),
+    # Where the table is too large to broadcast, a pair that most documents hold is split like any skewed key of two written tables.
+    links = rows.select("row", each).select("row", F.col("p.pairs").alias("pair"), F.col("p.times").alias("times"))
+    scored = (join_checked(links, table, "pair", "inner").groupBy("row").agg(F.sum(F.col("times") * F.col("documents")).alias("count_sum"),
                                                       F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best")))
     zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     return (rows.select("row", *kept).join(scored, "row", "left").select(*kept[:-1], zero("n_best"), zero("count_sum"), kept[-1]),
