@@ -88,7 +88,7 @@ class WordPairs(dict):
             self.older = dict(self)
             self.clear()
         words = _CUT.split(" " + text)
-        new = set(words) - self.keys()
+        new = {word for word in set(words) if word not in self}
         if new:
             self._learn(new)
         found = [self[word] for word in words]
