@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlife import constants as K
 from fleetlife import functions as fn
 from fleetlife.operators import fleet, labels, metrics, models, schema, scoring, split
-from fleetlife.plans import jobs
+from fleetlife.plans import forests, jobs, reports
 from fleetlife.session import run_dir, tune
 from fleetlife.sources import csv as csvio
 from fleetlife.sources import models as modelio
@@ -435,6 +435,58 @@ def assess_readings_with_model(spark: SparkSession, root: str) -> DataFrame:
     return jobs.assess_readings(_whatif(spark, root), jobs.fit_forest(_cycles(spark, root)))
 
 
+def sensor_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much the forest's held-out error grows without each setting and sensor."""
+    return forests.sensor_importance(_cycles(spark, root))
+
+
+def prediction_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out forest predictions with a range that holds the true life nine times in ten."""
+    return forests.prediction_ranges(_cycles(spark, root), run_dir(spark, "ranged-model"))
+
+
+def serve_saved_baselines(spark: SparkSession, root: str) -> DataFrame:
+    """Every pre-labelled reading scored by the linear and logistic models, before and after saving them."""
+    return forests.serve_saved_baselines(_labelled(spark, root), run_dir(spark, "baselines"))
+
+
+# --- reports on the fleet's history ---------------------------------------------
+
+def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and feature: how far uploads have moved from the telemetry, to decide when to retrain."""
+    return reports.feature_drift_report(_cycles(spark, root), _uploads(spark, root))
+
+
+def compare_maintenance_policies(spark: SparkSession, root: str) -> DataFrame:
+    """Failures and life used when replacing units on predicted life and on fixed schedules."""
+    return reports.compare_maintenance_policies(_cycles(spark, root), _labelled(spark, root))
+
+
+def fleet_snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every snapshot request answered from the telemetry that had arrived by then."""
+    return reports.fleet_snapshot_as_of(_cycles(spark, root), _requests(spark, root))
+
+
+def fleet_survival(spark: SparkSession, root: str) -> DataFrame:
+    """The share of the fleet that lives past each cycle."""
+    return reports.fleet_survival(_cycles(spark, root), _uploads(spark, root))
+
+
+def wear_onset(spark: SparkSession, root: str) -> DataFrame:
+    """The cycle at which each unit's sensors begin to drift."""
+    return reports.wear_onset(_cycles(spark, root))
+
+
+def telemetry_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The stretches of cycles that each unit never delivered."""
+    return reports.telemetry_gaps(_cycles(spark, root))
+
+
+def served_prediction_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Month by month, how right the served predictions were for units that have failed since."""
+    return reports.served_prediction_outcomes(_cycles(spark, root), _uploads(spark, root))
+
+
 # --- streaming ----------------------------------------------------------------
 
 def _stream(spark, root, name):
@@ -467,3 +519,11 @@ def stream_latest_health(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = run_dir(spark, "latest-health"), run_dir(spark, "latest-health-checkpoint")
     streaming.run_to_end(streaming.stream_latest_health(_stream(spark, root, "scoring_uploads"), out, ckpt))
     return streaming.read_latest_health(spark, out)
+
+
+def stream_label_rul(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the telemetry into a labelled training table, and close it once the stream has ended."""
+    out, ckpt = run_dir(spark, "labelled-telemetry"), run_dir(spark, "labelled-telemetry-checkpoint")
+    streaming.run_to_end(streaming.stream_label_rul(_stream(spark, root, "engine_cycles"), out, ckpt))
+    streaming.release_labels(spark, out, quiet_days=None)
+    return streaming.read_labels(spark, out)

@@ -352,6 +352,71 @@ RESCUE_UNSCALED_UPLOADS_SQL = (
     f"p AS (SELECT reading_id, upload_id, unscaled, {_heuristic()} AS predicted_rul FROM r) "
     f"SELECT *, {_band('predicted_rul')} AS band FROM p")
 
+TELEMETRY_GAPS_SQL = """
+WITH c AS (SELECT DISTINCT unit, cycle FROM engine_cycles WHERE unit IS NOT NULL AND cycle >= 1),
+p AS (SELECT unit, cycle, coalesce(lag(cycle) OVER (PARTITION BY unit ORDER BY cycle), 0) AS before FROM c)
+SELECT unit, before + 1 AS first_missing, cycle - 1 AS last_missing, cycle - before - 1 AS missing
+FROM p WHERE cycle - before > 1
+"""
+
+FLEET_SURVIVAL_SQL = """
+WITH f AS (SELECT unit, max(cycle) AS t FROM engine_cycles WHERE unit IS NOT NULL AND cycle IS NOT NULL GROUP BY unit),
+alive AS (SELECT unit, max(cycle) AS t FROM scoring_uploads
+          WHERE unit IS NOT NULL AND cycle IS NOT NULL AND unit NOT IN (SELECT unit FROM f) GROUP BY unit),
+ends AS (SELECT t FROM f UNION ALL SELECT t FROM alive),
+k AS (SELECT d.t AS cycle, (SELECT count(*) FROM ends WHERE ends.t >= d.t) AS at_risk,
+             (SELECT count(*) FROM f WHERE f.t = d.t) AS failures FROM (SELECT DISTINCT t FROM f) d)
+SELECT cycle, at_risk, failures, product(1 - failures / at_risk) OVER (ORDER BY cycle) AS survival FROM k
+"""
+
+FLEET_SNAPSHOT_AS_OF_SQL = f"""
+WITH e AS (SELECT * FROM engine_cycles WHERE unit IS NOT NULL AND cycle IS NOT NULL),
+s AS (SELECT r.request_id, r.unit AS of_unit, r.requested_at, r.cycle AS asked, count(*) AS records,
+             min(e.cycle) AS first_cycle, max(e.cycle) AS last_cycle
+      FROM snapshot_requests r JOIN e ON e.unit = r.unit AND e.received_at <= r.requested_at GROUP BY ALL),
+f AS (SELECT *, row_number() OVER (PARTITION BY unit, cycle ORDER BY received_at) AS place FROM e),
+p AS (SELECT request_id, unit, cycle, records, first_cycle, last_cycle, {_heuristic()} AS predicted_rul
+      FROM s JOIN f ON unit = of_unit AND cycle = coalesce(asked, last_cycle) AND place = 1 AND received_at <= requested_at)
+SELECT *, {_band("predicted_rul")} AS band FROM p
+"""
+
+SERVED_PREDICTION_OUTCOMES_SQL = f"""
+WITH l AS (SELECT unit AS of_unit, max(cycle) AS last FROM engine_cycles WHERE unit IS NOT NULL AND cycle IS NOT NULL GROUP BY unit),
+r AS (SELECT CAST(date_trunc('month', uploaded_at) AS DATE) AS month, last - cycle AS cycles_left, {_heuristic()} AS served
+      FROM scoring_uploads LEFT JOIN l ON unit = of_unit),
+k AS (SELECT month, served, CASE WHEN cycles_left >= 0 AND served IS NOT NULL THEN cycles_left END AS cycles_left FROM r),
+e AS (SELECT *, CASE WHEN cycles_left IS NOT NULL THEN served - least(cycles_left, 125) END AS e FROM k)
+SELECT month, count(*) AS readings, count(e) AS followed, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae,
+       sum(CASE WHEN e < 0 THEN exp(-e / 13) - 1 ELSE exp(e / 10) - 1 END) AS phm_score,
+       count(*) FILTER (cycles_left <= 30 AND served > 30) AS missed,
+       count(*) FILTER (cycles_left > 30 AND served <= 30) AS false_alarms
+FROM e GROUP BY month
+"""
+
+
+def _long(table: str, keep: str = "") -> str:
+    return " UNION ALL ".join(f"SELECT {keep} '{c}' AS feature, {_value(c)} AS value FROM {table}" for c in _F)
+
+
+# Both tables' values in one order per month and feature; the shares are compared at every value.
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH t AS ({_long("engine_cycles")}),
+m AS ({_long("scoring_uploads", "CAST(date_trunc('month', uploaded_at) AS DATE) AS month,")}),
+u AS (SELECT month, feature, value, 1 AS t, 0 AS m FROM t, (SELECT DISTINCT month FROM m) WHERE value IS NOT NULL
+      UNION ALL SELECT month, feature, value, 0, 1 FROM m WHERE value IS NOT NULL),
+r AS (SELECT month, feature, sum(t) OVER w / nullif(sum(t) OVER a, 0) AS ft, sum(m) OVER w / nullif(sum(m) OVER a, 0) AS fm
+      FROM u WINDOW w AS (PARTITION BY month, feature ORDER BY value), a AS (PARTITION BY month, feature)),
+d AS (SELECT month, feature, max(abs(ft - fm)) AS distance FROM r GROUP BY month, feature),
+n AS (SELECT month, feature, count(value) AS readings, count(*) - count(value) AS missing FROM m GROUP BY month, feature)
+SELECT month, feature, readings, missing, distance FROM n LEFT JOIN d USING (month, feature)
+"""
+
+STREAM_LABEL_RUL_SQL = f"""
+WITH l AS (SELECT unit AS of_unit, max(cycle) AS last FROM engine_cycles WHERE unit IS NOT NULL AND cycle IS NOT NULL GROUP BY unit)
+SELECT DISTINCT ON (unit, cycle, received_at) unit, cycle, received_at, {", ".join(_F)}, least(last - cycle, 125) AS rul
+FROM engine_cycles JOIN l ON unit = of_unit WHERE cycle IS NOT NULL
+"""
+
 # What each named query returns, by query name.
 REFERENCE_SQL = {
     "reading_urgency": READING_URGENCY_SQL,
@@ -403,6 +468,12 @@ REFERENCE_SQL = {
     "stream_score_telemetry": STREAM_SCORE_TELEMETRY_SQL,
     "stream_assess_readings": ASSESS_READINGS_SQL,
     "stream_latest_health": STREAM_LATEST_HEALTH_SQL,
+    "stream_label_rul": STREAM_LABEL_RUL_SQL,
+    "telemetry_gaps": TELEMETRY_GAPS_SQL,
+    "fleet_survival": FLEET_SURVIVAL_SQL,
+    "fleet_snapshot_as_of": FLEET_SNAPSHOT_AS_OF_SQL,
+    "served_prediction_outcomes": SERVED_PREDICTION_OUTCOMES_SQL,
+    "feature_drift_report": FEATURE_DRIFT_REPORT_SQL,
 }
 
 
