@@ -49,7 +49,8 @@ class WordEncoder(dict):
         out = self.older.get(word)
         if out is None:
             letters = word.rstrip(b".,;:!?%$#&*")
-            if letters != word and letters.decode()[-1:].isalpha():
+            # A letter may end in a mark once it is lower-cased, which then belongs to what follows.
+            if letters != word and unicodedata.normalize("NFC", letters.decode())[-1:].lower()[-1:].isalpha():
                 out = self[letters] + self[word[len(letters):]]
             else:
                 out = array("I", self._ids(word)).tobytes()
@@ -75,7 +76,8 @@ class WordEncoder(dict):
     def encode(self, text: str | None, end: int | None = None) -> np.ndarray:
         """All ids of ``text`` (null: none), then ``end`` if given."""
         raw = (text or "").encode()
-        if b"<|" not in raw:  # else it may hold a special token, whose case matters
+        # Case matters to special tokens, and to letters with marks (0xCC and 0xCD), which are composed before they are lower-cased.
+        if not (b"<|" in raw or b"\xcc" in raw or b"\xcd" in raw):
             raw = raw.lower()
         ids = b"".join(map(self.__getitem__, raw.split()))
         if end is not None:
