@@ -450,6 +450,11 @@ def serve_saved_baselines(spark: SparkSession, root: str) -> DataFrame:
     return forests.serve_saved_baselines(_labelled(spark, root), run_dir(spark, "baselines"))
 
 
+def retraining_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Month by month: the error of a model trained on earlier failures, and of one six months staler."""
+    return reports.retraining_backtest(_cycles(spark, root))
+
+
 # --- reports on the fleet's history ---------------------------------------------
 
 def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports on a fleet's history: drift, survival, gaps, onset of wear, policies and served predictions.
+"""Reports on a fleet's history: drift, survival, gaps, onset of wear, policies, retraining and served predictions.
 
 Each takes DataFrames and returns one.  Rows without a unit or cycle are
 ignored, and NaN is missing.  None of them orders all rows of one unit in a
@@ -10,12 +10,15 @@ from __future__ import annotations
 import math
 from typing import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife import constants as K
-from fleetlife.functions import health_band, heuristic_rul, nan_to_null, phm_term
+from fleetlife.functions import clip_prediction, health_band, heuristic_rul, nan_to_null, phm_term
 from fleetlife.operators import (
     complete_rows, dedupe_telemetry, fit_linear_rul, last_cycle_by_unit, predict_rul, raw_prediction, readings_at, with_ids,
 )
@@ -182,3 +185,59 @@ def served_prediction_outcomes(telemetry: DataFrame, uploads: DataFrame, horizon
     return known.groupBy("month").agg(
         F.count("*").alias("readings"), F.count("left").alias("followed"), F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"),
         F.sum(phm_term(e)).alias("phm_score"), F.count_if(late & ~flagged).alias("missed"), F.count_if(~late & flagged).alias("false_alarms"))
+
+
+def _solved(sums: np.ndarray, features: int) -> np.ndarray | None:
+    """Smallest-norm least squares, intercept last, from the sum of ``z z'`` over rows ``z = (features, life, 1)``."""
+    n = sums[-1, -1]
+    if not n:
+        return None
+    means = sums[-1, :-1] / n
+    gram = sums[:-1, :-1] - n * np.outer(means, means)
+    moves = np.diag(gram)[:features] > 1e-12 * np.diag(sums)[:features]  # a constant column keeps a trace of rounding
+    w = np.zeros(features)
+    if moves.any():
+        w[moves] = np.linalg.pinv(gram[:features, :features][np.ix_(moves, moves)], hermitian=True) @ gram[:features, features][moves]
+    return np.append(w, means[features] - w @ means[:features])
+
+
+def retraining_backtest(telemetry: DataFrame, features: Sequence[str] = K.FEATURES, stale_months: int = 6, cap: int = K.RUL_CAP) -> DataFrame:
+    """Per month: the error, on units that ended in it, of a least-squares model trained on those that ended before.
+
+    ``stale_rmse`` is that of a model that is ``stale_months`` older.  The sums that
+    define a model are taken once for each month and then added up, so one pass over the rows
+    trains all models.
+    """
+    clean = with_ids(telemetry)
+    ends = clean.groupBy(K.UNIT).agg(F.max(K.CYCLE).alias("_last"), F.trunc(F.max("received_at"), "month").alias("month"))
+    life = F.least(F.col("_last") - F.col(K.CYCLE), F.lit(cap)).cast("double").alias("rul")
+    rows = stored(join_checked(complete_rows(clean, features), ends, K.UNIT, "inner").select(K.UNIT, "month", life, *features), "rows-by-month")
+    z = [*features, "rul"]
+    pairs = [(i, j) for i in range(len(z) + 1) for j in range(i + 1)]
+    value = lambda i: F.col(z[i]).cast("double") if i < len(z) else F.lit(1.0)
+    sums = rows.select("month", K.UNIT, array_to_vector(F.array(*(value(i) * value(j) for i, j in pairs))).alias("v"))
+    # One row for each month.
+    months = sums.groupBy("month").agg(Summarizer.sum(F.col("v")).alias("v"), F.count_distinct(K.UNIT).alias("units")).orderBy("month").collect()
+    held, models = [], []
+    for row in months:
+        matrix = np.zeros((len(z) + 1, len(z) + 1))
+        for (i, j), x in zip(pairs, row["v"].toArray()):
+            matrix[i, j] = matrix[j, i] = x
+        held.append((row["month"], row["units"], matrix))
+    number = lambda m: 12 * m.year + m.month
+    for month, _, _ in held:
+        before = lambda back: [h for h in held if number(h[0]) < number(month) - back]
+        fits = [_solved(sum((h[2] for h in before(back)), np.zeros((len(z) + 1, len(z) + 1))), len(features)) for back in (0, stale_months)]
+        if fits[0] is not None:
+            models.append((month, sum(h[1] for h in before(0)), *(None if f is None else f.tolist() for f in fits)))
+    fitted = telemetry.sparkSession.createDataFrame(models, "month date, train_units long, fresh array<double>, stale array<double>")
+
+    def squared(model: str):
+        raw = F.get(model, F.lit(len(features)))
+        for i, f in enumerate(features):
+            raw = raw + F.get(model, F.lit(i)) * F.col(f)
+        return F.pow(clip_prediction(raw, cap, decimals=None) - F.col("rul"), 2)
+    return rows.join(F.broadcast(fitted), "month").groupBy("month", "train_units").agg(
+        F.count_distinct(K.UNIT).alias("test_units"), F.count("*").alias("test_rows"),
+        F.sqrt(F.avg(squared("fresh"))).alias("rmse"), F.sqrt(F.avg(squared("stale"))).alias("stale_rmse")).select(
+        "month", "train_units", "test_units", "test_rows", "rmse", "stale_rmse")

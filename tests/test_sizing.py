@@ -30,3 +30,20 @@ def test_join_falls_back_to_a_shuffle_join_beyond_the_bound(spark):
 def test_counting_stops_past_the_bound(spark):
     df = spark.range(0, 10_000).withColumn("k", F.col("id") % 7)
     assert fits_broadcast(df, 10_000) and not fits_broadcast(df, 9_999)
+
+
+def test_a_hot_unit_is_split_beyond_the_bound(spark):
+    rows = spark.range(0, 60_000, 1, 12).select(
+        F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id")).alias("unit"), F.col("id").alias("cycle"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        joined = join_checked(rows, last_cycle_by_unit(rows), "unit", "left", max_rows=5)
+        assert sum(1 for _ in joined.toLocalIterator()) == 60_000
+        joined.collect()
+        assert "skew=true" in plan(joined)
+    finally:
+        for key in small:
+            spark.conf.unset(key)

@@ -82,3 +82,28 @@ def test_compaction_keeps_current_health_and_the_stream_goes_on(spark, tmp_out):
     run_to_end(stream_latest_health(stream_table(spark, landing, schema), second, ckpt))
     assert compact_latest_health(spark, second, third).count() == 3
     assert {r.unit: r.cycle for r in read_latest_health(spark, third).collect()} == {1: 9, 2: 1, 3: 1}
+
+
+def test_labels_follow_silence_and_corrections(spark, tmp_out):
+    from fleetlife.operators import label_rul
+    from fleetlife.streaming import read_labels, release_labels, stream_label_rul
+    from helpers import telemetry
+    landing, out, ckpt = (os.path.join(tmp_out, p) for p in ("cycles", "labels", "ckpt"))
+    day = 86_400
+    batches = [
+        [(1, c, c * day, 0.1) for c in range(1, 6)] + [(2, 1, day, 0.2), (2, 1, day, 0.2), (None, 3, day, 0.0)],
+        [(3, c, (c + 99) * day, 0.3) for c in range(1, 4)],                         # unit 1 and 2 have fallen silent
+        [(1, 9, 103 * day, 0.4), (2, 0, 2 * day, 0.5), (4, 1, 300 * day, 0.6)],     # unit 1 reports again, unit 2 late
+    ]
+    schema = telemetry(spark, []).schema
+    seen = []
+    for rows in batches:
+        telemetry(spark, rows).write.mode("append").parquet(landing)
+        run_to_end(stream_label_rul(stream_table(spark, landing, schema), out, ckpt))
+        seen.append({r.unit: 0 for r in read_labels(spark, out).collect()} if os.path.exists(f"{out}/released") else {})
+    assert [sorted(s) for s in seen] == [[], [1, 2], [1, 2, 3]]
+    release_labels(spark, out, quiet_days=None)
+    release_labels(spark, out, quiet_days=None)  # nothing new to label
+    everything = telemetry(spark, [r for rows in batches for r in rows]).where("unit is not null").distinct()
+    expected = sorted(tuple(r) for r in label_rul(everything).select("unit", "cycle", "received_at", "sensor_2", "rul").collect())
+    assert sorted(tuple(r) for r in read_labels(spark, out).select("unit", "cycle", "received_at", "sensor_2", "rul").collect()) == expected
