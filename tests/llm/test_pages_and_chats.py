@@ -44,6 +44,30 @@ def test_names_of_the_whole_page_do_not_empty_it():
         assert html_text.main_text(f'<article>{text}<div class="{name}">Other words</div></article>', {}) == "The price of shares rose again today."
 
 
+def test_comments_and_adverts_go_whatever_they_are_called():
+    names = ["reader-comments", "comment-thread", "article-comments", "advertising", "sponsored", "adsbygoogle", "sticky-ad", "cookie-consent", "related-articles"]
+    for name in names:
+        for tag in ("div", "span"):
+            page = f'<article><p>First words stand here.</p><{tag} class="{name}">Other <b>words</b></{tag}><p>Last <i class="x">words</i>.</p></article>'
+            assert html_text.main_text(page, {}) == "First words stand here.\nLast words.", (name, tag)
+    inside = '<article><p>A line <span class="ad">buy <span>this</span> now</span> goes on.</p><p>One <span class="ad">never closed</p><p>Two.</p></article>'
+    assert html_text.main_text(inside, {}) == "A line goes on.\nOne\nTwo."
+
+
+def test_weights_choose_the_stretch():
+    page = "<body><div class='intro'>Some words that stand before</div><article><p>The text of the article itself</p></article></body>"
+    assert html_text.main_text(page, {"div.intro": -1.0}) == "The text of the article itself"
+    assert html_text.main_text(page, {"div.intro": 2.0, "p in article": -1.0}) == "Some words that stand before"
+
+
+def test_pages_of_odd_tables(spark):
+    rows = [(1, "u", PAGE, "x", 3), (1, "u", PAGE, "x", 3), (2, None, "<p>" + "many words " * 200_000, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, n_chars int")
+    got = sorted((r.page_id, r.url, r.n_chars) for r in html_text.extract(pages, {}).collect())
+    assert got == [(1, "u", len(MAIN)), (1, "u", len(MAIN)), (2, None, 11 * 200_000 - 1)]
+    assert html_text.extract(pages.limit(0), {}).count() == 0
+
+
 def test_best_stretch_is_the_best_of_all():
     scores = [1.0, -3.0, 2.0, -1.0, 2.5, -0.5, -9.0, 3.0]
     best = max((sum(scores[a:b]), (a, b)) for a in range(8) for b in range(a + 1, 9))
