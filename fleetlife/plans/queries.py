@@ -252,7 +252,7 @@ def write_predictions(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "predictions")
     csvio.write_predictions(scored, path)
     types = dict(csvio.UPLOAD_TYPES, predicted_rul="double", prediction_source="string")
-    back = csvio.read_csv_by_name(spark, path, types, multiline=True, nan_as_null=False)
+    back = csvio.read_csv_by_name(spark, path, types, multiline=True, nan_as_null=False, keep_empty=True)
     return back.select(*scored.columns)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv as pycsv
 from collections import OrderedDict
+from concurrent.futures import ThreadPoolExecutor
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,9 @@ UPLOAD_TYPES: Mapping[str, str] = OrderedDict(
     + [(c, "double") for c in K.FEATURES]
     + [("remarks", "string")])
 
+#: Headers read at a time; most of the time goes into opening files.
+HEADERS_AT_ONCE = 32
+
 _READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -62,10 +66,21 @@ def _typed(name: str, type_name: str, nan_as_null: bool = True):
     return c.cast(type_name).alias(name)
 
 
+def _inferred(spark: SparkSession, groups, options: Mapping[str, str], columns: list[str]) -> dict[str, str]:
+    """One type for each column over all groups of files: numbers of several types are doubles, other mixtures text."""
+    found: dict[str, set[str]] = {c: set() for c in columns}
+    for group in groups:
+        for f in spark.read.options(**options).option("inferSchema", "true").csv(group).schema.fields:
+            if f.name in found:
+                found[f.name].add(f.dataType.simpleString())
+    numbers = {"int", "bigint", "double"}
+    return {c: t.pop() if len(t) == 1 else "double" if t <= numbers else "string" for c, t in found.items()}
+
+
 def read_csv_by_name(spark: SparkSession, path: str, types: Mapping[str, str],
                      multiline: bool = False, missing_ok: bool = False,
                      infer_unknown: bool = True, nan_as_null: bool = True,
-                     order: str = "header") -> DataFrame | None:
+                     order: str = "header", keep_empty: bool = False) -> DataFrame | None:
     """Read the CSV file or folder at ``path``, binding every column by its header name.
 
     Known columns get the types in ``types``; other columns keep an inferred
@@ -76,7 +91,8 @@ def read_csv_by_name(spark: SparkSession, path: str, types: Mapping[str, str],
     column becomes null unless ``nan_as_null`` is off.  A missing path raises
     ``FileNotFoundError``, or gives None when ``missing_ok`` is set.
     ``multiline`` allows quoted line breaks, at the cost of reading each
-    file in one task.
+    file in one task.  A quoted empty field is null, as uploads mean it, unless
+    ``keep_empty`` is set: written tables quote only texts that are empty.
     """
     if not paths.exists(spark, path):
         if missing_ok:
@@ -86,25 +102,26 @@ def read_csv_by_name(spark: SparkSession, path: str, types: Mapping[str, str],
     if not files:
         raise FileNotFoundError(f"no data files at {path}")
     groups: "OrderedDict[tuple[str, ...], list[str]]" = OrderedDict()
-    for f in files:
-        groups.setdefault(_header(paths.first_line(spark, f)), []).append(f)
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(lambda f: _header(paths.first_line(spark, f)), files))
+    for header, f in zip(headers, files):
+        groups.setdefault(header, []).append(f)
     first = next(iter(groups))
     if order == "types":
         columns = [c for c in types if c in first] + [c for c in first if c not in types]
     else:
         columns = list(first)
     options = dict(_READ_OPTIONS, multiLine=str(bool(multiline)).lower())
+    if keep_empty:
+        options["nullValue"] = "\0null\0"  # stands for a field without quotes and text; no written text holds it
+    unknown = [c for c in columns if c not in types]
+    inferred = _inferred(spark, groups.values(), options, unknown) if unknown and infer_unknown else {}
     parts = []
     for header, group in groups.items():
         if sorted(header) != sorted(columns):
             raise ValueError(f"CSV files at {path} disagree on their columns: {list(header)} vs {columns}")
         schema = StructType([StructField(c, StringType()) for c in header])
         raw = spark.read.options(**options).schema(schema).csv(group)
-        unknown = [c for c in header if c not in types]
-        inferred = {}
-        if unknown and infer_unknown:
-            sample = spark.read.options(**options).option("inferSchema", "true").csv(group)
-            inferred = {f.name: f.dataType.simpleString() for f in sample.schema.fields if f.name in unknown}
         cols = [_typed(c, types.get(c) or inferred.get(c, "string"), nan_as_null) for c in columns]
         parts.append(raw.select(*cols))
     result = parts[0]

@@ -67,3 +67,20 @@ def test_missing_path(spark, tmp_out):
     with pytest.raises(FileNotFoundError):
         read_telemetry(spark, os.path.join(tmp_out, "absent"))
     assert read_telemetry(spark, os.path.join(tmp_out, "absent"), missing_ok=True) is None
+
+
+def test_unknown_columns_get_one_type_over_all_files(spark, tmp_out):
+    for name, text in (("a", "unit,extra,size\n1,5,7\n"), ("b", "extra,size,unit\nnote,2.5,2\n")):
+        with open(os.path.join(tmp_out, f"{name}.csv"), "w") as f:
+            f.write(text)
+    got = read_csv_by_name(spark, tmp_out, {"unit": "bigint"})
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "5", 7.0), (2, "note", 2.5)]
+
+
+def test_written_empty_text_is_not_null(spark, tmp_out):
+    rows = [(1, ""), (2, None), (3, ' "," \n'), (4, " ")]
+    write_csv(spark.createDataFrame(rows, "id long, remarks string"), f"{tmp_out}/out")
+    types = {"id": "bigint", "remarks": "string"}
+    back = read_csv_by_name(spark, f"{tmp_out}/out", types, multiline=True, keep_empty=True)
+    assert sorted(tuple(r) for r in back.collect()) == rows
+    assert read_csv_by_name(spark, f"{tmp_out}/out", types, multiline=True).where("remarks is null").count() == 2
