@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlife.sources import read_telemetry, read_upload_csv, write_csv
+from fleetlife.sources import read_csv_by_name, read_telemetry, read_upload_csv, write_csv
 from fleetlife.sources.csv import TELEMETRY_TYPES
 
 # Made-up free text for the test, with the characters that break naive CSV handling.
