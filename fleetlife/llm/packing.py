@@ -75,11 +75,11 @@ def fillings(counts: dict[int, int], room: int, limit: int, *, one_full: bool =
     return [c for _, c in sorted(found, key=lambda x: x[0])]
 
 
-def bin_completion(lengths: np.ndarray, size: int, *, steps: int = 2_000, width: int = 24) -> list[list[int]]:
+def bin_completion(lengths: np.ndarray, size: int, *, steps: int = 100, width: int = 24) -> list[list[int]]:
     """Packing of ``lengths`` (each at most ``size``) by branch and bound.
 
-    ``steps`` are the branches shared out among the batches, besides those that
-    each needs to fill its sequences, and ``width`` the fillings per branch.
+    ``steps`` are the branches of every batch, however many there are, besides those
+    that it needs to fill its sequences, and ``width`` the fillings per branch.
     The best packing found is returned, which is optimal whenever it meets the
     bound of total length over ``size``.
     """
@@ -96,7 +96,7 @@ def bin_completion(lengths: np.ndarray, size: int, *, steps: int = 2_000, width:
         batches = _batches(best, lengths, size)
         for batch in batches:
             own = [i for b in batch for i in b]
-            found = _search(lengths[own], size, len(batch), 2 * len(batch) + steps // len(batches), width)
+            found = _search(lengths[own], size, len(batch), 2 * len(batch) + steps, width)
             gained |= found is not None
             packed += batch if found is None else [[own[i] for i in b] for b in found]
         best = packed

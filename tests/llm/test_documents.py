@@ -141,6 +141,15 @@ def test_bin_completion_improves_large_groups():
     assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
 
 
+def test_bin_completion_is_as_good_in_large_groups():
+    def excess(n: int) -> float:
+        """Share of sequences beyond the ``n`` that triples of equal sum fill exactly."""
+        rng = np.random.default_rng(1)
+        a, b = rng.integers(300, 1000, (2, n))
+        return len(packing.bin_completion(np.concatenate((a, b, 2048 - a - b)), 2048)) / n - 1
+    assert excess(16_000) <= excess(500) + 0.002
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(a, b, c, float(10 + 7 * i)) for i, (a, b, c) in enumerate((a, b, c) for a in ("x", "y", None) for b in ("en", "de") for c in ("p", "q"))]
     cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens double")
