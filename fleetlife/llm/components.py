@@ -51,8 +51,8 @@ def components(links: DataFrame) -> DataFrame:
     The component is its smallest node.  Links first shrink to stars inside
     each task; then every node's links move to the smallest of its neighbours,
     round by round, until each component is one star.  The smallest neighbour is
-    aggregated before it is joined back, so a node with very many links is
-    split like any skewed join key.
+    aggregated and written before it is joined back: adaptive execution splits a
+    node with very many links only where neither side of the join is an aggregate.
     """
     schema = "a long, b long"  # a > b
     stars = written(links.select(F.col("a").cast("long"), F.col("b").cast("long"))
@@ -60,7 +60,7 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         # Every node's links, seen from both ends, go to its smallest neighbour.
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+        least = written(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")), "least")
         moved = both.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         own = least.where("a > m").select("a", F.col("m").alias("b"))
         after = written(moved.union(own).distinct().mapInArrow(_contract, schema), "links")

@@ -257,7 +257,8 @@ def _compare(percent: int):
 def similar_links(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) between nodes that connect every pair of similar texts."""
     index = written(_index(texts, percent), "index")
-    least = index.groupBy("entry").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
+    # Written, as adaptive execution splits a common entry only where neither side is an aggregate.
+    least = written(index.groupBy("entry").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n"), "entries")
     near = index.join(least, "entry").where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
     groups = components(near)
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / PART).cast("int").alias("k"))

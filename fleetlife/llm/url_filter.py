@@ -51,7 +51,8 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 def link_shares(links: DataFrame) -> DataFrame:
     """What share of its source's links each pair of hosts has."""
-    return written(links.join(links.groupBy("source").agg(F.sum("n").alias("all")), "source")
+    totals = written(links.groupBy("source").agg(F.sum("n").alias("all")), "link-totals")
+    return written(links.join(totals, "source")
                    .select("source", "target", (F.col("n") / F.col("all")).alias("share")), "host-links")
 
 
@@ -65,12 +66,11 @@ def spread(seeds: DataFrame, links: DataFrame, rounds: int = 10) -> DataFrame:
     score = seeds.select("host", F.col("seed").alias("score"))
     if links.isEmpty():
         return score
-    for turn in range(rounds):
+    for _ in range(rounds):
         given = (score.join(links, F.col("host") == F.col("source"))
                  .select(F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")))
         score = given.union(seeds.select("host", F.col("seed").alias("score"))).groupBy("host").agg(F.sum("score").alias("score"))
-        if turn % 3 == 2:
-            score = written(score, "scores")
+        score = written(score, "scores")  # so that the next join can split a host with very many links
     return score
 
 
@@ -83,13 +83,12 @@ def distrust_linkers(seeds: DataFrame, links: DataFrame, rounds: int = 10) -> Da
     score = seeds.select("host", F.col("seed").alias("score"))
     if links.isEmpty():
         return score
-    for turn in range(rounds):
+    for _ in range(rounds):
         taken = (score.join(links, F.col("host") == F.col("target"))
                  .select(F.col("source").alias("host"), F.lit(0.0).alias("seed"), (F.col("score") * F.col("share") * DAMPING).alias("taken")))
         score = (taken.union(seeds.select("host", "seed", F.lit(0.0))).groupBy("host").agg(F.max("seed").alias("seed"), F.sum("taken").alias("taken"))
                  .select("host", (F.col("seed") + (1 - F.col("seed")) * F.col("taken")).alias("score")))
-        if turn % 3 == 2:
-            score = written(score, "scores")
+        score = written(score, "scores")  # so that the next join can split a host with very many links
     return score
 
 
