@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlife import constants as K
 from fleetlife import functions as fn
 from fleetlife.operators import fleet, labels, metrics, models, schema, scoring, split
-from fleetlife.plans import forests, jobs, reports
+from fleetlife.plans import forests, histories, jobs, reports
 from fleetlife.session import run_dir, tune
 from fleetlife.sources import csv as csvio
 from fleetlife.sources import models as modelio
@@ -487,6 +487,11 @@ def telemetry_gaps(spark: SparkSession, root: str) -> DataFrame:
     return reports.telemetry_gaps(_cycles(spark, root))
 
 
+def similar_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Each pre-labelled unit's remaining life by the ten failed units that once looked most as it does now."""
+    return histories.similar_histories(_cycles(spark, root), _labelled(spark, root))
+
+
 def served_prediction_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Month by month, how right the served predictions were for units that have failed since."""
     return reports.served_prediction_outcomes(_cycles(spark, root), _uploads(spark, root))

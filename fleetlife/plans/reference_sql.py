@@ -417,6 +417,28 @@ SELECT DISTINCT ON (unit, cycle, received_at) unit, cycle, received_at, {", ".jo
 FROM engine_cycles JOIN l ON unit = of_unit WHERE cycle IS NOT NULL
 """
 
+_WEAR = [f for f in _F if f.startswith("sensor_")]
+
+
+def _recent_means(table: str, unit: str, cycle: str) -> str:
+    """Each cycle's sensor means over itself and the nine cycles before it."""
+    means = ", ".join(f"avg(CASE WHEN NOT {_nan(s)} THEN {s} END) OVER w AS {s}" for s in _WEAR)
+    return f"""SELECT * FROM (SELECT DISTINCT {unit} AS unit, {cycle} AS cycle, {means} FROM {table} WHERE {unit} IS NOT NULL AND {cycle} IS NOT NULL
+      WINDOW w AS (PARTITION BY {unit} ORDER BY {cycle} RANGE BETWEEN 9 PRECEDING AND CURRENT ROW)) WHERE {" AND ".join(f"{s} IS NOT NULL" for s in _WEAR)}"""
+
+
+SIMILAR_HISTORIES_SQL = f"""
+WITH k AS ({_recent_means("engine_cycles", "unit", "cycle")}),
+q AS (SELECT DISTINCT ON (unit) * FROM ({_recent_means("labelled_cycles", "unit_number", "time_in_cycles")}) ORDER BY unit, cycle DESC),
+d AS (SELECT q.unit AS unit_number, k.unit AS similar_unit, k.cycle AS similar_cycle, sqrt({" + ".join(f"(q.{s} - k.{s}) ** 2" for s in _WEAR)}) AS distance FROM q, k),
+n AS (SELECT DISTINCT ON (unit_number, similar_unit) * FROM d ORDER BY unit_number, similar_unit, distance, similar_cycle),
+r AS (SELECT *, row_number() OVER (PARTITION BY unit_number ORDER BY distance, similar_unit) AS rank FROM n),
+l AS (SELECT unit AS similar_unit, max(cycle) AS last FROM engine_cycles GROUP BY unit)
+SELECT unit_number, rank, similar_unit, similar_cycle, distance, least(last - similar_cycle, 125) AS similar_rul,
+       avg(least(last - similar_cycle, 125)) OVER (PARTITION BY unit_number) AS predicted_rul
+FROM r JOIN l USING (similar_unit) WHERE rank <= 10
+"""
+
 # What each named query returns, by query name.
 REFERENCE_SQL = {
     "reading_urgency": READING_URGENCY_SQL,
@@ -474,6 +496,7 @@ REFERENCE_SQL = {
     "fleet_snapshot_as_of": FLEET_SNAPSHOT_AS_OF_SQL,
     "served_prediction_outcomes": SERVED_PREDICTION_OUTCOMES_SQL,
     "feature_drift_report": FEATURE_DRIFT_REPORT_SQL,
+    "similar_histories": SIMILAR_HISTORIES_SQL,
 }
 
 
