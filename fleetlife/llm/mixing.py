@@ -1,5 +1,6 @@
 """Mixing a corpus to target shares of source, language and topic.
 
+Tokens are counted by a tokenizer, and topics are learned from the words.
 Iterative proportional fitting rakes the tokens of every (source, language,
 topic) cell until the three marginals meet their targets at once.  A document
 is then kept with a probability proportional to its cell's weight, scaled to
@@ -13,28 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.llm.common import written
+from fleetlife.llm.topics import measure, with_topics
 from fleetlife.operators.sizing import join_checked
 
 AXES = ("source", "lang", "topic")
 
 
-def register(text: Column) -> Column:
-    """A coarse topic where the corpus names none: how the text is written.
-
-    ``table`` (many separators), ``notes`` (short lines) or ``prose``.
-    """
-    t = F.coalesce(text, F.lit(""))
-    length = F.greatest(F.length(t), F.lit(1))
-    bars = F.length(t) - F.length(F.replace(t, F.lit("|"), F.lit("")))
-    lines = F.length(t) - F.length(F.replace(t, F.lit("\n"), F.lit(""))) + 1
-    return (F.when(bars * 100 > length, "table").when(length < 80 * lines, "notes").otherwise("prose"))
-
-
-def token_weight(text: Column) -> Column:
-    """About how many tokens a text has: one in four characters, at least one."""
-    return F.greatest(F.ceil(F.length(F.coalesce(text, F.lit(""))) / 4), F.lit(1)).cast("double")
-
-
 def flattened(cells: DataFrame, axis: str, power: float) -> DataFrame:
     """Targets for one axis: each value's present share of the tokens, raised to ``power``.
 
@@ -86,14 +71,15 @@ def _scale(mixed: DataFrame, keep: float) -> float:
     return low
 
 
-def mix_cells(docs: DataFrame, topic: Column, *, keep: float = 0.7, powers: dict[str, float] | None = None) -> DataFrame:
+def mix_cells(docs: DataFrame, *, keep: float = 0.7, powers: dict[str, float] | None = None) -> DataFrame:
     """Per (source, lang, topic): documents, tokens, weight and the probability of keeping a document.
 
+    ``docs`` has ``source``, ``lang``, ``_topic`` and ``_tokens``.
     ``keep`` is the share of all tokens to keep; ``powers`` flattens each axis
     (see ``flattened``).  Cells too small for their weight are kept whole.
     """
     powers = powers or {"source": 0.7, "lang": 0.7, "topic": 0.9}
-    cells = written(docs.select("source", "lang", topic.alias("topic"), token_weight(F.col("text")).alias("tokens"))
+    cells = written(docs.select("source", "lang", F.col("_topic").alias("topic"), F.col("_tokens").cast("double").alias("tokens"))
                     .groupBy(*AXES).agg(F.count("*").alias("documents"), F.sum("tokens").alias("tokens")), "cells")
     mixed = written(rake(cells, {axis: flattened(cells, axis, powers[axis]) for axis in AXES}), "cells")
     return mixed.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * _scale(mixed, keep)))
@@ -104,18 +90,20 @@ def drawn(doc_id: Column, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) / float(1 << 53)
 
 
-def draw_mix(docs: DataFrame, *, topic: Column | None = None, seed: int = 11, **options) -> DataFrame:
-    """All documents and columns, plus ``_mix``: topic, weight, probability and whether the document is drawn.
+def draw_mix(docs: DataFrame, tokenizer: str, *, topics: int = 16, seed: int = 11, **options) -> DataFrame:
+    """All documents and columns, plus ``_mix``: tokens, topic, weight, probability and whether the document is drawn.
 
-    A null source or language is a value of its own; null and empty texts
-    weigh one token; rows that repeat an id are drawn together.  An empty table
-    gives no rows.
+    ``tokenizer`` is the vocabulary file that tokens are counted with.  A null
+    source or language is a value of its own; null and empty texts
+    weigh one token; rows that repeat an id are drawn together if their other columns are equal.
+    An empty table gives no rows.
     """
-    topic = register(F.col("text")) if topic is None else topic
-    cells = mix_cells(docs, topic, **options).select(
+    placed = with_topics(written(measure(docs, tokenizer), "measured"), topics)
+    cells = mix_cells(placed, **options).select(
         F.col("source").alias("_source"), F.col("lang").alias("_lang"),
         F.struct("topic", "weight", "probability").alias("_cell"))
-    joined = join_checked(docs.withColumn("_topic", topic), cells, F.col("source").eqNullSafe(F.col("_source"))
+    joined = join_checked(placed, cells, F.col("source").eqNullSafe(F.col("_source"))
                           & F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("_topic") == F.col("_cell.topic")), "inner")
-    kept = drawn(F.col("doc_id"), seed) < F.col("_cell.probability")
-    return joined.withColumn("_mix", F.col("_cell").withField("kept", F.coalesce(kept, F.lit(False)))).drop("_source", "_lang", "_topic", "_cell")
+    kept = F.coalesce(drawn(F.col("doc_id"), seed) < F.col("_cell.probability"), F.lit(False))
+    mix = F.struct(F.col("_tokens").alias("tokens"), "_cell.topic", "_cell.weight", "_cell.probability", kept.alias("kept"))
+    return joined.select(*docs.columns, mix.alias("_mix"))

@@ -50,9 +50,9 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's topic, weight and probability in the mix, and whether it is drawn."""
+    """Every document's tokens, topic, weight and probability in the mix, and whether it is drawn."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
-    return mixing.draw_mix(docs).select("doc_id", "source", "lang", "_mix.*")
+    return mixing.draw_mix(docs, default_tokenizer()).select("doc_id", "source", "lang", "_mix.*")
 
 
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:

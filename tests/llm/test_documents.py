@@ -1,6 +1,7 @@
 """The document operators against brute force, round trips and empty tables."""
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlife.llm import language_model, mixing, ngram_join, packing, quality_rules, token_files
+from fleetlife.llm import language_model, mixing, ngram_join, packing, quality_rules, token_files, topics
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -162,12 +163,24 @@ def test_mix_meets_its_targets(spark):
         assert np.allclose(sorted(now), sorted(want / want.sum()), atol=1e-4)
 
 
-def test_drawn_documents_keep_their_columns(docs):
-    drawn = mixing.draw_mix(docs, keep=0.5)
+def test_topics_follow_from_the_words(spark, tokenizer):
+    rng = random.Random(6)
+    # Made-up texts: each language has words that all texts share, and two subjects with words of their own.
+    rows = [(i, " ".join(rng.choices([f"{lang}{k}" for k in range(9)], k=60) + rng.choices([f"{lang}{subject}{k}" for k in range(5)], k=60)), lang, subject)
+            for i, (lang, subject) in enumerate((a, b) for a in ("en", "de") for b in ("tide", "loom") for _ in range(25))]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, subject string")
+    found = topics.with_topics(topics.measure(df, tokenizer), 4).select("lang", "subject", "_topic").distinct().toPandas()
+    assert all(own["subject"].nunique() == 1 for _, own in found.groupby(["lang", "_topic"]))
+
+
+def test_drawn_documents_keep_their_columns(docs, texts, tokenizer):
+    drawn = mixing.draw_mix(docs, tokenizer, keep=0.5)
+    sizes = {r[0]: r[1] for r in drawn.select("doc_id", "_mix.tokens").collect()}
+    assert sizes == {i: max(1, len(ids) - 1) for i, ids in enumerate(ids_of(tokenizer, texts, 0))}
     assert drawn.drop("_mix").columns == docs.columns and drawn.count() == docs.count()
-    share = drawn.select(mixing.token_weight(F.col("text")).alias("n"), "_mix.probability").agg(F.sum(F.col("n") * F.col("probability")) / F.sum("n")).first()[0]
+    share = drawn.select(F.col("_mix.tokens").alias("n"), "_mix.probability").agg(F.sum(F.col("n") * F.col("probability")) / F.sum("n")).first()[0]
     assert abs(share - 0.5) < 0.01
-    again = mixing.draw_mix(docs.repartition(7), keep=0.5)
+    again = mixing.draw_mix(docs.repartition(7), tokenizer, keep=0.5)
     assert {r[0] for r in drawn.where("_mix.kept").select("doc_id").collect()} == {r[0] for r in again.where("_mix.kept").select("doc_id").collect()}
 
 
@@ -210,5 +223,5 @@ def test_empty_tables_give_no_rows(spark, docs, tokenizer, tmp_path):
     none = docs.limit(0)
     token_files.write_tokens(none, f"{tmp_path}/none", tokenizer)
     results = [quality_rules.judge(none, []), ngram_join.near_duplicates(none), packing.pack(packing.token_pieces(none, tokenizer)),
-               mixing.draw_mix(none), token_files.read_tokens(spark, f"{tmp_path}/none"), language_model.score(none, language_model.train(none))]
+               mixing.draw_mix(none, tokenizer), token_files.read_tokens(spark, f"{tmp_path}/none"), language_model.score(none, language_model.train(none))]
     assert [r.count() for r in results] == [0] * 6
