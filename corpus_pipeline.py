@@ -30,7 +30,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def draw_target_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents drawn so that source, language and topic approach their target shares."""
-    return mixing.draw_mix(docs).where(F.col("_mix.kept")).select(docs.columns)
+    ship_library(spark)
+    return mixing.draw_mix(docs, default_tokenizer()).where(F.col("_mix.kept")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
