@@ -73,13 +73,19 @@ class WordEncoder(dict):
                 return [t.id for t in self.model.tokenize(low.translate(self.latin))]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode(self, text: str | None, end: int | None = None) -> np.ndarray:
-        """All ids of ``text`` (null: none), then ``end`` if given."""
-        raw = (text or "").encode()
+    def _words(self, raw: bytes) -> list[bytes]:
         # Case matters to special tokens, and to letters with marks (0xCC and 0xCD), which are composed before they are lower-cased.
         if not (b"<|" in raw or b"\xcc" in raw or b"\xcd" in raw):
             raw = raw.lower()
-        ids = b"".join(map(self.__getitem__, raw.split()))
+        return raw.split()
+
+    def count(self, raw: bytes) -> int:
+        """How many ids the UTF-8 text ``raw`` has."""
+        return sum(map(len, map(self.__getitem__, self._words(raw)))) // 4
+
+    def encode(self, text: str | None, end: int | None = None) -> np.ndarray:
+        """All ids of ``text`` (null: none), then ``end`` if given."""
+        ids = b"".join(map(self.__getitem__, self._words((text or "").encode())))
         if end is not None:
             ids += end.to_bytes(4, "little")
         return np.frombuffer(ids, "<u4")

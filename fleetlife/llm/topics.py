@@ -41,9 +41,9 @@ def measure(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.pandas_udf("tokens long, words binary")
     def measured(text: pd.Series) -> pd.DataFrame:
-        encode, tokens, words = encoder(name).encode, [], []
-        for batch, raw in text_slices([pa.RecordBatch.from_arrays([pa.array(text, pa.string(), from_pandas=True)], ["text"])]):
-            tokens += [max(1, len(encode(t.as_py()))) for t in batch.column(0)]
+        count, tokens, words = encoder(name).count, [], []
+        for _, raw in text_slices([pa.RecordBatch.from_arrays([pa.array(text, pa.string(), from_pandas=True)], ["text"])]):
+            tokens += [max(1, count(t)) for t in raw]
             words += [row.tobytes() for row in word_sums(raw)]
         return pd.DataFrame({"tokens": pd.Series(tokens, dtype="int64"), "words": pd.Series(words, dtype=object)})
 
@@ -81,11 +81,22 @@ def mean_words(df: DataFrame, key: str) -> DataFrame:
     return means.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("dimension", "mean"))).getField("mean").alias("mean"))
 
 
+def first_centres(points: np.ndarray, most: int, seed: int = 5) -> np.ndarray:
+    """Up to ``most`` of the points, each drawn by its squared distance from those drawn before it."""
+    rng, chosen = np.random.default_rng(seed), [0]
+    away = ((points - points[0]) ** 2).sum(1)
+    while len(chosen) < most and away.any():
+        upto = np.cumsum(away)
+        chosen.append(int(np.searchsorted(upto, rng.integers(upto[-1]), "right")))
+        away = np.minimum(away, ((points - points[chosen[-1]]) ** 2).sum(1))
+    return points[chosen]
+
+
 def with_topics(measured: DataFrame, topics: int = 16, rounds: int = 5) -> DataFrame:
     """``measured`` (see ``measure``) with ``_topic`` instead of ``_words``: 0 up to ``topics`` - 1.
 
-    The first centres are documents far apart from each other, among 1,024 chosen
-    by hash; then ``rounds`` passes over all documents move them.
+    The first centres are drawn from 1,024 documents chosen by hash; then ``rounds``
+    passes over all documents move them.
     """
     usual = mean_words(measured, "lang").select(F.col("key").alias("_lang"), F.col("mean").alias("_usual"))
 
@@ -100,13 +111,7 @@ def with_topics(measured: DataFrame, topics: int = 16, rounds: int = 5) -> DataF
     some = points.distinct().orderBy(F.xxhash64("_words"), "_words").limit(1024).toPandas()["_words"]  # 128 bytes each
     if some.empty:
         return measured.withColumn("_topic", F.lit(0)).drop("_words")
-    some = _matrix(some)
-    chosen = [0]
-    away = ((some - some[0]) ** 2).sum(1)
-    while len(chosen) < topics and away.any():
-        chosen.append(int(away.argmax()))
-        away = np.minimum(away, ((some - some[chosen[-1]]) ** 2).sum(1))
-    centres = some[chosen]
+    centres = first_centres(_matrix(some), topics)
     for _ in range(rounds):
         moved = centres.copy()
         for row in mean_words(points.withColumn("topic", nearest(centres)), "topic").collect():  # one row per topic
