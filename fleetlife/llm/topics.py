@@ -39,13 +39,13 @@ def measure(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs`` with ``_tokens``, each text's number of tokens (at least 1), and ``_words``, its word sums."""
     name = ship(docs.sparkSession, tokenizer)
 
-    @F.pandas_udf("tokens long, words binary")
-    def measured(text: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("tokens long, words binary")
+    def measured(text: pa.Array) -> pa.Array:
         count, tokens, words = encoder(name).count, [], []
-        for _, raw in text_slices([pa.RecordBatch.from_arrays([pa.array(text, pa.string(), from_pandas=True)], ["text"])]):
+        for _, raw in text_slices([pa.RecordBatch.from_arrays([text], ["text"])]):
             tokens += [max(1, count(t)) for t in raw]
             words += [row.tobytes() for row in word_sums(raw)]
-        return pd.DataFrame({"tokens": pd.Series(tokens, dtype="int64"), "words": pd.Series(words, dtype=object)})
+        return pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), pa.array(words, pa.binary())], ["tokens", "words"])
 
     found = docs.withColumn("_measured", measured("text"))
     return found.select(*docs.columns, F.col("_measured.tokens").alias("_tokens"), F.col("_measured.words").alias("_words"))
