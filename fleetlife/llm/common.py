@@ -30,6 +30,51 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Tables that a job of several steps writes under the shared folder.
+
+    Writing a table again removes the version before, and every write removes
+    its own shuffle files, so the disk holds one step at a time.  A DataFrame
+    that reads a removed version can't be used any more.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.paths: dict[str, str] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written as Parquet in place of the former ``name``, and read back."""
+        path, setting = run_dir(self.spark, name), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+        before = self.spark.conf.get(setting, "false")
+        self.spark.conf.set(setting, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(setting, before)
+        self.remove(name)
+        self.paths[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, name: str) -> None:
+        """Delete what was written as ``name``, if anything."""
+        if name in self.paths:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, those of the same place value side by side."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + (pa.compress(planes, codec="zstd", asbytes=True) if planes else b"")
+
+
+def stretch(raw: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``squeeze`` packed, of type ``kind``."""
+    n, width = int.from_bytes(raw[:8], "little"), np.dtype(kind).itemsize
+    planes = pa.decompress(raw[8:], n * width, codec="zstd", asbytes=True) if n else b""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, n).T).view(kind).reshape(-1)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, so that tasks can import it where it isn't installed."""
     package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))

@@ -14,8 +14,11 @@ probabilities averaged over the kept sweeps.  Words outside the training
 vocabulary count as one unknown word, which gets the probability that the
 spelling model leaves to all of them together.
 
-The vocabulary and the pairs stay distributed tables, joined by 64-bit hashes.  The letter restaurants have at most
-``SYMBOLS ** 4`` cells, whatever the corpus, and are shared with every task.
+The vocabulary and the pairs stay distributed tables.  Pairs are dealt into
+parts by their hash, so that a very frequent word's restaurant is spread over
+all parts, and travel as packed sorted numbers, one row for a part of each slice
+of text.  The letter restaurants have at most ``SYMBOLS ** 4`` cells, whatever
+the corpus, and are shared with every task.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.common import mix, task_count, text_slices, word_hashes, written
+from fleetlife.llm.common import Steps, mix, squeeze, stretch, task_count, text_slices, word_hashes
 
 SYMBOLS = 32
 DEPTH = 3
@@ -133,8 +136,10 @@ class Sample:
 @dataclass
 class Model:
     """The vocabulary and the word pairs as tables, and the figures that all words share."""
-    words: DataFrame  # word, key, n, probability, and rest: what the word leaves of the next one's probability
-    pairs: DataFrame  # key, above: the pair's customers less its tables' discounts
+    words: DataFrame  # word, key, part, n, probability, and rest: what the word leaves of the next one's probability
+    pairs: DataFrame  # part, keys, above: the pairs' customers less their tables' discounts, packed
+    parts: int
+    bits: int  # of a pair's hash
     tokens: int
     distinct: int
     unknown: float  # the probability of any word outside the vocabulary
@@ -182,9 +187,27 @@ def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(keys, np.cumsum(counts), np.uint64(0)), counts + 1
 
 
-def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One hash for each pair of word hashes."""
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word + np.uint64(1))
+def pair_keys(before: np.ndarray, word: np.ndarray, bits: int) -> np.ndarray:
+    """One hash of ``bits`` bits for each pair of word hashes."""
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word + np.uint64(1)) >> np.uint64(64 - bits)
+
+
+def by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Every part that holds some of the keys, in ascending order, and the places of its keys."""
+    part = (keys % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part.astype(np.uint16) if parts <= 1 << 16 else part, kind="stable")
+    cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+    for start, end in zip(cuts, np.append(cuts[1:], len(order))):
+        yield int(part[order[start]]), order[start:end]
+
+
+def pack_keys(keys: np.ndarray, parts: int) -> bytes:
+    """Sorted keys of one part; the part's number completes them."""
+    return squeeze(np.diff(keys // np.uint64(parts), prepend=np.uint64(0)))
+
+
+def unpack_keys(raw: bytes, parts: int, part: int) -> np.ndarray:
+    return np.cumsum(stretch(raw, np.uint64), dtype=np.uint64) * np.uint64(parts) + np.uint64(part)
 
 
 def words_before(keys: np.ndarray) -> np.ndarray:
@@ -192,32 +215,88 @@ def words_before(keys: np.ndarray) -> np.ndarray:
     return np.concatenate((np.zeros(1, np.uint64), keys[:-1]))[:len(keys)]
 
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """How often each word follows each other one, added up within slices of 16 MB of text first."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches, 1 << 24):
-            word, _ = word_keys(texts)
-            before = words_before(word)
-            _, at, n = np.unique(pair_keys(before, word), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(before[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(n)], ["before", "word", "n"])
-    return docs.select("text").mapInArrow(count, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
+_INDEX = np.uint32
+_PAIRS = "part int, once_keys binary, once_names binary, once_customers binary, once_followers binary, once long, twice long"
+_REPEATED = "part int, names binary, before binary, word binary, n binary, kept binary, customers binary, followers binary, tables long"
+
 
+def count_pairs(docs: DataFrame, parts: int, bits: int) -> DataFrame:
+    """How often each word follows each other one: a row for each part of the pairs.
 
-def add_up(pairs: DataFrame, customers: str, followers: str) -> DataFrame:
-    """The tables of all pairs by word: those that serve it, and those in the restaurant of what follows it."""
-    sides = F.array(F.struct(F.col("word").alias("key"), F.col("tables").alias("c"), F.lit(0).cast("long").alias("f")),
-                    F.struct(F.col("before").alias("key"), F.lit(0).cast("long").alias("c"), F.col("tables").alias("f")))
-    return pairs.select(F.inline(sides)).groupBy("key").agg(F.sum("c").alias(customers), F.sum("f").alias(followers))
+    Pairs are added up within slices of 16 MB of text first.  Those that occur
+    once are told apart: of them the hashes are kept, and how many each word is
+    in.  The others keep their words, as places in the part's list of names.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_slices(batches, 1 << 24):
+            names, word = np.unique(word_keys(texts)[0], return_inverse=True)
+            before = np.concatenate((np.zeros(1, np.int64), word[:-1]))  # ends have the smallest hash, 0
+            pair, n = np.unique(before * len(names) + word, return_counts=True)
+            before, word = np.divmod(pair, len(names))
+            rows, place = [], np.zeros(len(names), _INDEX)
+            for part, own in by_part(pair_keys(names[before], names[word], bits), parts):
+                used = np.unique(np.concatenate((before[own], word[own])))
+                place[used] = np.arange(len(used))
+                rows.append((part, squeeze(np.diff(names[used], prepend=np.uint64(0))), squeeze(np.diff(place[before[own]], prepend=_INDEX(0))),
+                             squeeze(place[word[own]]), squeeze(n[own])))
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary() if k else pa.int32()) for k, x in enumerate(zip(*rows))],
+                                             ["part", "names", "before", "word", "n"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        rows = [(np.cumsum(stretch(names, np.uint64), dtype=np.uint64), np.cumsum(stretch(before, _INDEX)), stretch(word, _INDEX), stretch(n, np.int64))
+                for names, before, word, n in zip(*(table.column(c).to_pylist() for c in ("names", "before", "word", "n")))]
+        names = np.unique(np.concatenate([r[0] for r in rows]))
+        places = [np.searchsorted(names, r[0]) for r in rows]
+        pair = np.concatenate([at[r[1]] * len(names) + at[r[2]] for at, r in zip(places, rows)])
+        order = np.argsort(pair)
+        pair = pair[order]
+        heads = np.flatnonzero(np.diff(pair, prepend=-1))
+        n = np.add.reduceat(np.concatenate([r[3] for r in rows])[order], heads)
+        before, word = np.divmod(pair[heads], len(names))
+        one, more = np.flatnonzero(n == 1), np.flatnonzero(n > 1)
+        counts = [np.bincount(x[one], minlength=len(names)).astype(_INDEX) for x in (word, before)]
+        some = np.flatnonzero(counts[0] + counts[1])
+        used = np.unique(np.concatenate((before[more], word[more])))
+        before, word, n = np.searchsorted(used, before[more]), np.searchsorted(used, word[more]), n[more]
+        own = np.sort(pair_keys(names[np.divmod(pair[heads][one], len(names))[0]], names[pair[heads][one] % len(names)], bits))
+        part = table.column("part")[0].as_py()
+        known = {"part": part, "once_keys": pack_keys(own, parts), "once_names": squeeze(np.diff(names[some], prepend=np.uint64(0))),
+                 "once_customers": squeeze(counts[0][some]), "once_followers": squeeze(counts[1][some]), "once": len(one), "twice": int((n == 2).sum())}
+        return pa.table({c: pa.array([x], pa.binary() if isinstance(x, bytes) else pa.int32() if c == "part" else pa.int64())
+                         for c, x in (known | _seated(names[used], before, word, n, np.ones_like(n), np.zeros_like(n))).items()})
+
+    return (docs.select("text").mapInArrow(deal, "part int, names binary, before binary, word binary, n binary")
+            .groupBy("part").applyInArrow(merge, _PAIRS + _REPEATED.removeprefix("part int")))
+
+
+def _seated(names: np.ndarray, before: np.ndarray, word: np.ndarray, n: np.ndarray, tables: np.ndarray, kept: np.ndarray) -> dict:
+    """A part's repeated pairs, packed, and what their tables add up to by word."""
+    customers, followers = (np.bincount(x, tables, len(names)).astype(np.int64) for x in (word, before))
+    return {"names": squeeze(np.diff(names, prepend=np.uint64(0))), "before": squeeze(before.astype(_INDEX)), "word": squeeze(word.astype(_INDEX)), "n": squeeze(n),
+            "kept": squeeze(kept), "customers": squeeze(customers), "followers": squeeze(followers), "tables": int(tables.sum())}
+
+
+def add_up(parts: DataFrame, names: str, customers: str, followers: str, kind: type) -> DataFrame:
+    """All parts' tables by word: c, those that serve it, and f, those in the restaurant of what follows it."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, c, f in zip(*(x.to_pylist() for x in batch.columns)):
+                yield pa.RecordBatch.from_arrays([pa.array(np.cumsum(stretch(own, np.uint64), dtype=np.uint64).view(np.int64)),
+                                                  *(pa.array(stretch(x, kind).astype(np.int64)) for x in (c, f))], ["key", "c", "f"])
+    return (parts.select(names, customers, followers).mapInArrow(rows, "key long, c long, f long")
+            .groupBy("key").agg(F.sum("c").alias("c"), F.sum("f").alias("f")))
 
 
-def discount_for(df: DataFrame, column: str) -> float:
+def discount_for(once: int | None, twice: int | None) -> float:
     """The discount that fits how many things occur once and twice."""
-    once, twice = df.agg(F.count_if(F.col(column) == 1), F.count_if(F.col(column) == 2)).first()
-    return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+    return min(0.95, max(0.05, (once or 0) / max(1, (once or 0) + 2 * (twice or 0))))
 
 
 def train(docs: DataFrame, *, sweeps: int = 4, keep: int = 2, strength: float = 1.0, seed: int = 5) -> Model:
-    """Fit the model to all texts of ``docs``; predictions average the last ``keep`` of ``sweeps`` sweeps."""
+    """Fit the model to all texts of ``docs``; predictions average the last ``keep`` of ``sweeps`` sweeps.
+
+    Hashes of pairs have so many bits that an unseen pair is taken for a known one less than once in 10 million times.
+    """
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column(0).to_pylist()
@@ -227,28 +306,29 @@ def train(docs: DataFrame, *, sweeps: int = 4, keep: int = 2, strength: float =
                 keys[some] = word_hashes([own[i] for i in some])[0]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys.view(np.int64))], ["word", "n", "key"])
 
-    pairs = written(count_pairs(docs), "word-pairs")
-    pair_discount = discount_for(pairs, "n")
-    one = F.lit(1).cast("long")
+    steps, parts, zero = Steps(docs.sparkSession), task_count(docs), F.lit(0).cast("long")
+    words = steps.write(count_words(docs).mapInArrow(keyed, "word binary, n long, key long"), "words")
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    bits = min(64, int(tokens).bit_length() + 24)
+    pairs = steps.write(count_pairs(docs, parts, bits), "word-pairs")
+    once, twice, repeated_tables = pairs.agg(F.sum("once"), F.sum("twice"), F.coalesce(F.sum("tables"), F.lit(0))).first()
+    pair_discount = discount_for(once, twice)
     # A pair that occurs once has one table in every sweep; only the others are seated anew.
-    single = add_up(pairs.where("n = 1").withColumn("tables", one), "single_customers", "single_followers")
-    chunks = task_count(docs)
-    repeated = written(pairs.where("n > 1").select("before", "word", "n", one.alias("tables"), F.lit(0).cast("long").alias("kept"),
-                                                   F.pmod(F.xxhash64("before", "word"), F.lit(chunks)).cast("int").alias("chunk")), "repeated-pairs")
-    asked = written(repeated.select("chunk", F.explode(F.array("before", "word")).alias("key")).distinct(), "asked-words")
+    repeated = pairs.select(*(x.split()[0] for x in _REPEATED.split(", ")))
 
-    def gather(words: DataFrame) -> DataFrame:
+    def gather(words: DataFrame, repeated: DataFrame) -> DataFrame:
         """The words with the customers and followers that the pairs' present tables give them."""
-        now = add_up(repeated, "c", "f")
-        return written(words.drop("customers", "followers").join(now, "key", "left").fillna(0, ["c", "f"])
-                       .withColumn("customers", F.col("single_customers") + F.col("c"))
-                       .withColumn("followers", F.col("single_followers") + F.col("f")).drop("c", "f"), "words")
+        return (words.join(add_up(repeated, "names", "customers", "followers", np.int64), "key", "left").fillna(0, ["c", "f"])
+                .withColumns({"customers": F.col("single_customers") + F.col("c"), "followers": F.col("single_followers") + F.col("f")}).drop("c", "f"))
 
-    words = gather(count_words(docs).mapInArrow(keyed, "word binary, n long, key long").join(single, "key", "left")
+    single = add_up(pairs, "once_names", "once_customers", "once_followers", _INDEX)
+    words = gather(words.join(single.withColumnsRenamed({"c": "single_customers", "f": "single_followers"}), "key", "left")
                    .fillna(0, ["single_customers", "single_followers"])
-                   .withColumns({"tables": one, "seated": F.lit(0.0), "kept": F.lit(0).cast("long")}))
-    tokens, distinct, customers = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum("customers"), F.lit(0))).first()
-    discount = discount_for(words, "customers")
+                   .withColumns({"tables": F.lit(1).cast("long"), "seated": F.lit(0.0), "kept": zero}), repeated)
+    words = steps.write(words, "words")
+    once_customers, twice_customers = words.agg(F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
+    discount = discount_for(once_customers, twice_customers)
+    customers = (once or 0) + repeated_tables
     letters, total, samples = np.full(SYMBOLS ** (DEPTH + 1), -np.log(SYMBOLS), np.float32), distinct, []
 
     for turn in range(sweeps):
@@ -275,7 +355,8 @@ def train(docs: DataFrame, *, sweeps: int = 4, keep: int = 2, strength: float =
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "n"])
 
-        words = written(words.mapInArrow(reseat, words.schema), "words")
+        seated = (F.col("customers") - discount * F.col("tables")) / (strength + customers)
+        words = steps.write(words.mapInArrow(reseat, words.schema).withColumn("seated", F.col("seated") + keeps * seated), "words")
         cells = words.select("word", "tables").mapInArrow(letter_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # at most SYMBOLS ** 4 rows
         spelt = np.zeros(SYMBOLS ** (DEPTH + 1), np.int64)
         spelt[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
@@ -286,7 +367,6 @@ def train(docs: DataFrame, *, sweeps: int = 4, keep: int = 2, strength: float =
         letters = restaurants.log_probabilities()
         sample = Sample(letters, total, customers)
         samples = [*samples, sample][-keep:]
-        seated = (F.col("customers") - discount * F.col("tables")) / (strength + customers)
 
         def weigh(batches: Iterator[pa.RecordBatch], sample=sample) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -294,91 +374,141 @@ def train(docs: DataFrame, *, sweeps: int = 4, keep: int = 2, strength: float =
                     p = batch.column(2).to_numpy() + new_table(sample, discount, strength) * spelled(batch.column(1).to_pylist(), sample.letters)
                     yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(p), batch.column(3)], ["key", "p", "followers"])
 
+        def names_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, names in zip(*(x.to_pylist() for x in batch.columns)):
+                    own = np.cumsum(stretch(names, np.uint64), dtype=np.uint64).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), part, np.int32)), pa.array(own)], ["part", "key"])
+
         def reseat_pairs(own: pa.Table, known: pa.Table, *, turn=turn, keeps=keeps) -> pa.Table:
-            own, known = own.sort_by([("before", "ascending"), ("word", "ascending")]), known.sort_by("key")
-            keys, n = known.column("key").to_numpy(), own.column("n").to_numpy()
-            before, word = (np.searchsorted(keys, own.column(c).to_numpy()) for c in ("before", "word"))
-            weight = (strength + pair_discount * known.column("followers").to_numpy()[before]) * known.column("p").to_numpy()[word]
-            tables = seat(n, weight, pair_discount, np.random.default_rng([seed, turn, len(n), int(n.sum())]))
-            new = {"tables": tables, "kept": own.column("kept").to_numpy() + keeps * tables}
-            return pa.table({c: new.get(c, own.column(c)) for c in own.column_names})
+            row = own.to_pylist()[0]
+            names = np.cumsum(stretch(row["names"], np.uint64), dtype=np.uint64)
+            order = np.argsort(known.column("key").to_numpy().view(np.uint64))  # one row for each name
+            p, followers = (known.column(c).to_numpy()[order] for c in ("p", "followers"))
+            before, word, n, kept = (stretch(row[c], kind) for c, kind in (("before", _INDEX), ("word", _INDEX), ("n", np.int64), ("kept", np.int64)))
+            tables = seat(n, (strength + pair_discount * followers[before]) * p[word], pair_discount, np.random.default_rng([seed, turn, len(n), int(n.sum())]))
+            new = row | _seated(names, before, word, n, tables, kept + keeps * tables)
+            return pa.table({c: pa.array([new[c]], own.schema.field(c).type) for c in own.column_names})
 
         figures = words.select("key", "word", seated.alias("seated"), "followers").mapInArrow(weigh, "key long, p double, followers long")
-        repeated = written(repeated.groupBy("chunk").cogroup(asked.join(figures, "key").groupBy("chunk")).applyInArrow(reseat_pairs, repeated.schema), "repeated-pairs")
-        words = gather(words.withColumn("seated", F.col("seated") + keeps * seated))
+        asked = repeated.select("part", "names").mapInArrow(names_of, "part int, key long")
+        repeated = steps.write(repeated.groupBy("part").cogroup(asked.hint("merge").join(figures, "key").groupBy("part")).applyInArrow(reseat_pairs, _REPEATED), "repeated-pairs")
+        words = gather(words.drop("customers", "followers"), repeated)
         if keeps:
             words = words.withColumn("kept", F.col("kept") + F.col("followers"))
-        customers = words.agg(F.coalesce(F.sum("customers"), F.lit(0))).first()[0]
+        customers = (once or 0) + repeated.agg(F.coalesce(F.sum("tables"), F.lit(0))).first()[0]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 by_spelling = np.mean([new_table(x, discount, strength) * spelled(batch.column(0).to_pylist(), x.letters) for x in samples], 0)
+                part = (batch.column(1).to_numpy().view(np.uint64) % np.uint64(parts)).astype(np.int32)
                 p = batch.column(3).to_numpy() / len(samples) + by_spelling
-                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(p), batch.column(4), pa.array(by_spelling)],
-                                                 ["word", "key", "n", "probability", "rest", "by_spelling"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(part), batch.column(2), pa.array(p), batch.column(4), pa.array(by_spelling)],
+                                                 ["word", "key", "part", "n", "probability", "rest", "by_spelling"])
 
-    rest = (strength + pair_discount * F.col("kept") / len(samples)) / (strength + F.col("n"))
-    words = written(words.select("word", "key", "n", "seated", rest.alias("rest")).mapInArrow(
-        predict, "word binary, key long, n long, probability double, rest double, by_spelling double"), "words")
-    known = words.agg(F.coalesce(F.sum("by_spelling"), F.lit(0.0))).first()[0]
-    unknown = np.mean([new_table(x, discount, strength) for x in samples]) - known
+    def once_above(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, keys, n in zip(*(x.to_pylist() for x in batch.columns)):
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([keys], pa.binary()), pa.array([squeeze(np.full(n, 1 - pair_discount, np.float32))], pa.binary())],
+                                                 ["part", "keys", "above"])
 
-    def pair_figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def repeated_above(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            before, word = (batch.column(c).to_numpy().view(np.uint64) for c in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(before, word).view(np.int64)), batch.column(2)], ["key", "above"])
+            for part, names, before, word, n, kept in zip(*(x.to_pylist() for x in batch.columns)):
+                names = np.cumsum(stretch(names, np.uint64), dtype=np.uint64)
+                keys = pair_keys(names[stretch(before, _INDEX)], names[stretch(word, _INDEX)], bits)
+                order = np.argsort(keys)
+                above = stretch(n, np.int64) - pair_discount * stretch(kept, np.int64) / len(samples)
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([pack_keys(keys[order], parts)], pa.binary()),
+                                                  pa.array([squeeze(above[order].astype(np.float32))], pa.binary())], ["part", "keys", "above"])
 
-    above = (pairs.where("n = 1").select("before", "word", F.lit(1 - pair_discount).alias("above"))
-             .union(repeated.select("before", "word", F.col("n") - pair_discount * F.col("kept") / len(samples))))
-    return Model(words.drop("by_spelling"), above.mapInArrow(pair_figures, "key long, above double"), tokens, distinct, float(unknown), strength)
+    rest = (strength + pair_discount * F.col("kept") / len(samples)) / (strength + F.col("n"))
+    words = steps.write(words.select("word", "key", "n", "seated", rest.alias("rest")).mapInArrow(
+        predict, "word binary, key long, part int, n long, probability double, rest double, by_spelling double"), "words")
+    known = words.agg(F.coalesce(F.sum("by_spelling"), F.lit(0.0))).first()[0]
+    unknown = np.mean([new_table(x, discount, strength) for x in samples]) - known
+    packed = "part int, keys binary, above binary"
+    above = steps.write(pairs.select("part", "once_keys", "once").mapInArrow(once_above, packed)
+                        .union(repeated.select("part", "names", "before", "word", "n", "kept").mapInArrow(repeated_above, packed)), "pairs")
+    steps.remove("word-pairs")
+    steps.remove("repeated-pairs")
+    return Model(words.drop("by_spelling"), above, parts, bits, tokens, distinct, float(unknown), strength)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """Per document: doc_id, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities).
 
-    The documents are dealt into chunks.  Each chunk asks for its distinct
-    words and pairs once, so one that is everywhere is looked up once per chunk.
+    The documents are dealt into chunks.  Each chunk asks every part of the
+    model for its distinct words and pairs once, as packed sorted hashes, and
+    gets their figures in the same order.
     A null or empty text consists of its end alone; repeated rows are scored alike.
     """
     chunks = task_count(docs)
     placed = (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int").alias("chunk"))
               .repartition(chunks, "chunk"))
-    tokens, distinct, unknown, strength = model.tokens, model.distinct, model.unknown, model.strength
+    tokens, distinct, unknown, strength, parts, bits = model.tokens, model.distinct, model.unknown, model.strength, model.parts, model.bits
+    kinds = {"n": np.int64, "value": np.float32, "rest": np.float32}
 
-    def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys, counts = word_keys([(t.as_py() or "").encode() for t in table.column("text")])
-        return keys, pair_keys(words_before(keys), keys), counts
+    def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All words and pairs, the number of tokens per text, and the distinct keys among them."""
+        words, counts = word_keys([(t.as_py() or "").encode() for t in table.column("text")])
+        pairs = pair_keys(words_before(words), words, bits)
+        return words, pairs, counts, np.unique(np.concatenate((np.unique(words), np.unique(pairs))))
 
     def ask(table: pa.Table) -> pa.Table:
-        words, pairs, _ = keys_of(table)
-        own = np.unique(np.concatenate((np.unique(words), np.unique(pairs)))).view(np.int64)
-        return pa.table({"chunk": np.full(len(own), table.column("chunk")[0].as_py(), np.int32), "key": own})
+        own = keys_of(table)[3]
+        rows = [(part, pack_keys(own[at], parts)) for part, at in by_part(own, parts)]
+        return pa.table({"chunk": pa.array([table.column("chunk")[0].as_py()] * len(rows), pa.int32()),
+                         "part": pa.array([r[0] for r in rows], pa.int32()), "keys": pa.array([r[1] for r in rows], pa.binary())})
+
+    def pack_words(table: pa.Table) -> pa.Table:
+        table = table.take(np.argsort(table.column("key").to_numpy().view(np.uint64)))
+        cells = {"keys": pack_keys(table.column("key").to_numpy().view(np.uint64), parts)} | {
+            c: squeeze(table.column(c).to_numpy().astype(kind)) for c, kind in kinds.items()}
+        return pa.table({"part": table.column("part")[:1], **{c: pa.array([x], pa.binary()) for c, x in cells.items()}})
+
+    def answer(asked: pa.Table, figures: pa.Table) -> pa.Table:
+        part = (asked if len(asked) else figures).column("part")[0].as_py()
+        rows = figures.to_pylist()
+        keys = np.concatenate([np.zeros(0, np.uint64), *(unpack_keys(r["keys"], parts, part) for r in rows)])
+        order = np.argsort(keys)
+        keys = np.append(keys[order], np.uint64(0))  # the last place stands for what is unknown
+        sizes = [int.from_bytes(r["keys"][:8], "little") for r in rows]
+        values = {c: np.append(np.concatenate([np.zeros(0, kind), *(stretch(r[c], kind) if r[c] else np.zeros(n, kind) for r, n in zip(rows, sizes))])[order], kind(0))
+                  for c, kind in kinds.items()}
+        found = {c: [] for c in kinds}
+        for own in asked.column("keys").to_pylist():
+            own = unpack_keys(own, parts, part)
+            at = np.searchsorted(keys[:-1], own)
+            at = np.where(keys[at] == own, at, len(keys) - 1)
+            for c in kinds:
+                found[c].append(squeeze(values[c][at]))
+        return pa.table({"chunk": asked.column("chunk"), "part": asked.column("part"), **{c: pa.array(x, pa.binary()) for c, x in found.items()}})
 
     def rate(texts: pa.Table, known: pa.Table) -> pa.Table:
-        words, pairs, counts = keys_of(texts)
-        known = known.sort_by("key")
-        keys = known.column("key").to_numpy()
-        # The last place stands for what is unknown.
-        n, value, rest = (np.append(known.column(c).to_numpy(), x) for c, x in (("n", 0), ("value", 0.0), ("rest", 1.0)))
-
-        def find(wanted: np.ndarray) -> np.ndarray:
-            wanted = wanted.view(np.int64)
-            at = np.searchsorted(keys, wanted)
-            return np.where(np.append(keys, 0)[at] == wanted, at, len(keys)) if len(keys) else at
-        at, pair = find(words), find(pairs)
-        before = np.concatenate((find(np.zeros(1, np.uint64)), at[:-1]))
-        p = value[pair] / (strength + n[before]) + rest[before] * np.where(at < len(keys), value[at], unknown)
+        words, pairs, counts, keys = keys_of(texts)
+        known = known.sort_by("part")
+        order = np.concatenate([np.zeros(0, np.int64), *(at for _, at in by_part(keys, parts))])
+        n, value, rest = (np.empty(len(keys), kind if kind is np.int64 else float) for kind in kinds.values())
+        for column, (c, kind) in zip((n, value, rest), kinds.items()):
+            column[order] = np.concatenate([np.zeros(0, kind), *(stretch(x, kind) for x in known.column(c).to_pylist())])
+        at, pair = np.searchsorted(keys, words), np.searchsorted(keys, pairs)
+        before = np.concatenate((np.searchsorted(keys, np.zeros(1, np.uint64)), at[:-1]))[:len(at)]
+        is_known = n > 0
+        p = value[pair] / (strength + n[before]) + np.where(is_known, rest, 1.0)[before] * np.where(is_known, value, unknown)[at]
         base = np.log10((n[at] + 0.1) / (tokens + 0.1 * (distinct + 1)))
         starts = np.cumsum(counts) - counts
-        return pa.table({"doc_id": texts.column("doc_id"), "n_tokens": counts.astype(np.int64), "n_known": np.add.reduceat((at < len(keys)).astype(np.int64), starts),
+        return pa.table({"doc_id": texts.column("doc_id"), "n_tokens": counts.astype(np.int64), "n_known": np.add.reduceat(is_known[at].astype(np.int64), starts),
                          "train_tokens": np.full(len(counts), tokens, np.int64), "base_score": np.add.reduceat(base, starts),
                          "score": np.add.reduceat(np.log10(p), starts)})
 
-    asked = placed.groupBy("chunk").applyInArrow(ask, "chunk int, key long")
-    figures = (model.words.select("key", "n", F.col("probability").alias("value"), "rest")
-               .union(model.pairs.select("key", F.lit(0).cast("long"), "above", F.lit(0.0))))
-    known = asked.join(figures, "key").select("chunk", "key", "n", "value", "rest")
+    asked = placed.groupBy("chunk").applyInArrow(ask, "chunk int, part int, keys binary")
+    none = F.lit(None).cast("binary")
+    figures = (model.words.select("part", "key", "n", F.col("probability").alias("value"), "rest").groupBy("part")
+               .applyInArrow(pack_words, "part int, keys binary, n binary, value binary, rest binary")
+               .union(model.pairs.select("part", "keys", none, "above", none)))
+    known = asked.groupBy("part").cogroup(figures.groupBy("part")).applyInArrow(answer, "chunk int, part int, n binary, value binary, rest binary")
     return placed.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
         rate, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlife.llm import language_model, mixing, ngram_join, packing, quality_rules, token_files, topics
+from fleetlife.llm.common import stretch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -213,8 +214,9 @@ def test_language_model_hears_the_order_of_words(spark):
     assert math.isclose(got[0]["base_score"], got[1]["base_score"]) and got[0]["score"] > got[1]["score"] + 20
     # After any word, all words and the unknown one add up to 1.
     p = {r["word"].decode(): r for r in model.words.collect()}
-    pairs = {r["key"]: r["above"] for r in model.pairs.collect()}
-    key = lambda a, b: int(language_model.pair_keys(*(np.array([p[x]["key"]]).view(np.uint64) for x in (a, b))).view(np.int64)[0])
+    pairs = {key: above for r in model.pairs.collect()
+             for key, above in zip(language_model.unpack_keys(r["keys"], model.parts, r["part"]).tolist(), stretch(r["above"], np.float32).tolist())}
+    key = lambda a, b: int(language_model.pair_keys(*(np.array([p[x]["key"]]).view(np.uint64) for x in (a, b)), model.bits)[0])
     total = sum(pairs.get(key("w5", w), 0) / (model.strength + p["w5"]["n"]) + p["w5"]["rest"] * p[w]["probability"] for w in p)
     assert math.isclose(total + p["w5"]["rest"] * model.unknown, 1, rel_tol=1e-6)
 
