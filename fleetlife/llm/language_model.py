@@ -192,6 +192,14 @@ def pair_keys(before: np.ndarray, word: np.ndarray, bits: int) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + word + np.uint64(1)) >> np.uint64(64 - bits)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; sorting is several times faster than hashing where most differ."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
     """Every part that holds some of the keys, in ascending order, and the places of its keys."""
     part = (keys % np.uint64(parts)).astype(np.int64)
@@ -235,7 +243,7 @@ def count_pairs(docs: DataFrame, parts: int, bits: int) -> DataFrame:
             before, word = np.divmod(pair, len(names))
             rows, place = [], np.zeros(len(names), _INDEX)
             for part, own in by_part(pair_keys(names[before], names[word], bits), parts):
-                used = np.unique(np.concatenate((before[own], word[own])))
+                used = distinct(np.concatenate((before[own], word[own])))
                 place[used] = np.arange(len(used))
                 rows.append((part, squeeze(np.diff(names[used], prepend=np.uint64(0))), squeeze(np.diff(place[before[own]], prepend=_INDEX(0))),
                              squeeze(place[word[own]]), squeeze(n[own])))
@@ -245,7 +253,7 @@ def count_pairs(docs: DataFrame, parts: int, bits: int) -> DataFrame:
     def merge(table: pa.Table) -> pa.Table:
         rows = [(np.cumsum(stretch(names, np.uint64), dtype=np.uint64), np.cumsum(stretch(before, _INDEX)), stretch(word, _INDEX), stretch(n, np.int64))
                 for names, before, word, n in zip(*(table.column(c).to_pylist() for c in ("names", "before", "word", "n")))]
-        names = np.unique(np.concatenate([r[0] for r in rows]))
+        names = distinct(np.concatenate([r[0] for r in rows]))
         places = [np.searchsorted(names, r[0]) for r in rows]
         pair = np.concatenate([at[r[1]] * len(names) + at[r[2]] for at, r in zip(places, rows)])
         order = np.argsort(pair)
@@ -256,7 +264,7 @@ def count_pairs(docs: DataFrame, parts: int, bits: int) -> DataFrame:
         one, more = np.flatnonzero(n == 1), np.flatnonzero(n > 1)
         counts = [np.bincount(x[one], minlength=len(names)).astype(_INDEX) for x in (word, before)]
         some = np.flatnonzero(counts[0] + counts[1])
-        used = np.unique(np.concatenate((before[more], word[more])))
+        used = distinct(np.concatenate((before[more], word[more])))
         before, word, n = np.searchsorted(used, before[more]), np.searchsorted(used, word[more]), n[more]
         own = np.sort(pair_keys(names[np.divmod(pair[heads][one], len(names))[0]], names[pair[heads][one] % len(names)], bits))
         part = table.column("part")[0].as_py()
@@ -308,7 +316,7 @@ def train(docs: DataFrame, *, sweeps: int = 4, keep: int = 2, strength: float =
 
     steps, parts, zero = Steps(docs.sparkSession), task_count(docs), F.lit(0).cast("long")
     words = steps.write(count_words(docs).mapInArrow(keyed, "word binary, n long, key long"), "words")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     bits = min(64, int(tokens).bit_length() + 24)
     pairs = steps.write(count_pairs(docs, parts, bits), "word-pairs")
     once, twice, repeated_tables = pairs.agg(F.sum("once"), F.sum("twice"), F.coalesce(F.sum("tables"), F.lit(0))).first()
@@ -329,7 +337,7 @@ def train(docs: DataFrame, *, sweeps: int = 4, keep: int = 2, strength: float =
     once_customers, twice_customers = words.agg(F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
     discount = discount_for(once_customers, twice_customers)
     customers = (once or 0) + repeated_tables
-    letters, total, samples = np.full(SYMBOLS ** (DEPTH + 1), -np.log(SYMBOLS), np.float32), distinct, []
+    letters, total, samples = np.full(SYMBOLS ** (DEPTH + 1), -np.log(SYMBOLS), np.float32), vocabulary, []
 
     for turn in range(sweeps):
         keeps = int(turn >= sweeps - keep)
@@ -433,7 +441,7 @@ def train(docs: DataFrame, *, sweeps: int = 4, keep: int = 2, strength: float =
                         .union(repeated.select("part", "names", "before", "word", "n", "kept").mapInArrow(repeated_above, packed)), "pairs")
     steps.remove("word-pairs")
     steps.remove("repeated-pairs")
-    return Model(words.drop("by_spelling"), above, parts, bits, tokens, distinct, float(unknown), strength)
+    return Model(words.drop("by_spelling"), above, parts, bits, tokens, vocabulary, float(unknown), strength)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -447,14 +455,14 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     chunks = task_count(docs)
     placed = (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int").alias("chunk"))
               .repartition(chunks, "chunk"))
-    tokens, distinct, unknown, strength, parts, bits = model.tokens, model.distinct, model.unknown, model.strength, model.parts, model.bits
+    tokens, vocabulary, unknown, strength, parts, bits = model.tokens, model.distinct, model.unknown, model.strength, model.parts, model.bits
     kinds = {"n": np.int64, "value": np.float32, "rest": np.float32}
 
     def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All words and pairs, the number of tokens per text, and the distinct keys among them."""
         words, counts = word_keys([(t.as_py() or "").encode() for t in table.column("text")])
         pairs = pair_keys(words_before(words), words, bits)
-        return words, pairs, counts, np.unique(np.concatenate((np.unique(words), np.unique(pairs))))
+        return words, pairs, counts, distinct(np.concatenate((words, pairs)))
 
     def ask(table: pa.Table) -> pa.Table:
         own = keys_of(table)[3]
@@ -497,7 +505,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         before = np.concatenate((np.searchsorted(keys, np.zeros(1, np.uint64)), at[:-1]))[:len(at)]
         is_known = n > 0
         p = value[pair] / (strength + n[before]) + np.where(is_known, rest, 1.0)[before] * np.where(is_known, value, unknown)[at]
-        base = np.log10((n[at] + 0.1) / (tokens + 0.1 * (distinct + 1)))
+        base = np.log10((n[at] + 0.1) / (tokens + 0.1 * (vocabulary + 1)))
         starts = np.cumsum(counts) - counts
         return pa.table({"doc_id": texts.column("doc_id"), "n_tokens": counts.astype(np.int64), "n_known": np.add.reduceat(is_known[at].astype(np.int64), starts),
                          "train_tokens": np.full(len(counts), tokens, np.int64), "base_score": np.add.reduceat(base, starts),
