@@ -17,11 +17,11 @@ _KINDS = {"sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.
           "min": (F.min, F.least), "max": (F.max, F.greatest)}
 
 
-def running(df: DataFrame, keys: Sequence[str], bucket: Column, order: str, totals: Mapping[str, tuple[str, str]],
+def running(df: DataFrame, keys: Sequence[str], bucket: Column, order: str, totals: Mapping[str, tuple[str, str | Column]],
             inclusive: bool = True, descending: bool = False) -> DataFrame:
     """Every row with totals over the rows of its keys that come no later in ``order``.
 
-    ``totals`` maps a new column to ("sum", "min" or "max", column).  ``bucket``
+    ``totals`` maps a new column to ("sum", "min" or "max", column or expression).  ``bucket``
     must never fall while ``order`` rises.  Rows equal in ``order`` count for each
     other; with ``inclusive`` off the row itself doesn't count, and ``order``
     must then be unique within the keys.  Rows with a null key are left out.

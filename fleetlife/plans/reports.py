@@ -29,6 +29,8 @@ SENSORS = K.FEATURES[2:]
 FIXED_REPLACEMENTS = (125, 150, 175, 200)
 #: Cycles are ordered in stretches of this many.
 STRETCH = 4096
+#: Largest table of many columns per unit that is broadcast.
+WIDE_BROADCAST_ROWS = 200_000
 
 
 def _values(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
@@ -108,28 +110,39 @@ def wear_onset(telemetry: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFr
     onset is the unit's cycle for which this leaves the smallest squared error over
     all sensors.  Sums over all later cycles give that error for every candidate at once.
     """
-    first = dedupe_telemetry(telemetry)
-    y, c = F.col("value"), F.col(K.CYCLE)
-    known = y.isNotNull().cast("bigint")
-    rows = _values(first, sensors, K.UNIT, K.CYCLE).select(
-        K.UNIT, K.CYCLE, "feature", known.alias("n"), (known * c).alias("c"), (known * c * c).alias("cc"), F.coalesce(y, F.lit(0.0)).alias("y"),
-        F.coalesce(y * c, F.lit(0.0)).alias("cy"), F.coalesce(y * y, F.lit(0.0)).alias("yy"))
-    all_of = rows.groupBy(K.UNIT, "feature").agg(F.sum("n").alias("all_n"), F.sum("y").alias("all_y"), F.sum("yy").alias("all_yy"))
-    later = running(rows, [K.UNIT, "feature"], F.floor(c / STRETCH), K.CYCLE,
-                    {f"l_{s}": ("sum", s) for s in ("n", "c", "cc", "y", "cy")}, inclusive=False, descending=True)
-    joined = join_checked(later, all_of, [K.UNIT, "feature"], "inner")
-    n = F.col("all_n")
-    h = F.col("l_c") - c * F.col("l_n")                                # sums of h = cycles after the candidate,
-    hh = F.col("l_cc") - 2 * c * F.col("l_c") + c * c * F.col("l_n")   # of its square
-    hy = F.col("l_cy") - c * F.col("l_y")                              # and of its product with the sensor
-    spread, shared = hh - h * h / n, hy - h * F.col("all_y") / n
-    flat = F.col("all_yy") - F.col("all_y") * F.col("all_y") / n
-    error = F.when(n == 0, 0.0).when(spread > 0, flat - shared * shared / spread).otherwise(flat)
-    errors = joined.select(K.UNIT, K.CYCLE, error.alias("error"), "all_yy").groupBy(K.UNIT, K.CYCLE).agg(
-        F.when(F.sum("error") > 1e-12 * F.sum("all_yy"), F.sum("error")).otherwise(0.0).alias("error"))  # less is a perfect fit's rounding
+    value = lambda s: nan_to_null(F.col(s).cast("double"))
+    first = stored(dedupe_telemetry(telemetry).select(K.UNIT, K.CYCLE, *(value(s).alias(s) for s in sensors)), "first-readings")
     last = last_cycle_by_unit(first)
-    best = (join_checked(errors, last, K.UNIT, "inner").where(c < F.col("last_cycle"))
-            .groupBy(K.UNIT).agg(F.min_by(K.CYCLE, F.struct("error", K.CYCLE)).alias("onset_cycle")))
+    over_all = lambda terms: sum((F.coalesce(t, F.lit(0.0)) for t in terms), F.lit(0.0))
+    whole = first.groupBy(K.UNIT).agg(
+        over_all(F.var_pop(s) * F.count(s) for s in sensors).alias("flat"), over_all(F.sum(F.col(s) * F.col(s)) for s in sensors).alias("yy"),
+        *(F.count(s).cast("double").alias(f"all_{s}") for s in sensors), *(F.avg(s).alias(f"mean_{s}") for s in sensors))
+    # Time is counted back from the unit's end, in doubles: the sums of squares stay in range and keep
+    # their precision however long the unit lived.
+    left = F.col("left")
+    rows = join_checked(first, last.join(whole, K.UNIT), K.UNIT, "inner", max_rows=WIDE_BROADCAST_ROWS).select(
+        K.UNIT, K.CYCLE, (F.col("last_cycle") - F.col(K.CYCLE)).cast("double").alias("left"), "flat", "yy",
+        *(f"all_{s}" for s in sensors), *((F.col(s) - F.col(f"mean_{s}")).alias(s) for s in sensors))
+    sums = {}
+    for s in sensors:
+        known = F.col(s).isNotNull().cast("double")
+        for name, term in (("n", known), ("t", known * left), ("tt", known * left * left), ("y", F.col(s)), ("ty", F.col(s) * left)):
+            sums[f"{name}_{s}"] = ("sum", F.coalesce(term, F.lit(0.0)))
+    later = running(rows, [K.UNIT], F.floor(F.col(K.CYCLE) / STRETCH), K.CYCLE, sums, inclusive=False, descending=True)
+
+    def explained(s: str):
+        """What the line after the candidate takes off the sensor's squared error."""
+        n, t, tt, y, ty = (F.col(f"{name}_{s}") for name in ("n", "t", "tt", "y", "ty"))
+        h = left * n - t                               # sums of h = cycles after the candidate,
+        hh = left * left * n - 2 * left * t + tt       # of its square
+        hy = left * y - ty                             # and of its product with the sensor, less the sensor's mean
+        spread = hh - h * h / F.greatest(F.col(f"all_{s}"), F.lit(1.0))
+        return F.when(spread > 1e-14 * hh, hy * hy / spread)
+
+    error = F.col("flat") - over_all(explained(s) for s in sensors)
+    errors = later.where(left > 0).select(K.UNIT, K.CYCLE, "yy", error.alias("error")).withColumn(
+        "error", F.when(F.col("error") > 1e-12 * F.col("yy"), F.col("error")).otherwise(0.0))  # less is a perfect fit's rounding
+    best = errors.groupBy(K.UNIT).agg(F.min_by(K.CYCLE, F.struct("error", K.CYCLE)).alias("onset_cycle"))
     return last.join(best, K.UNIT, "left").select(
         K.UNIT, "onset_cycle", "last_cycle", (F.col("last_cycle") - F.col("onset_cycle")).alias("worn_cycles"))
 

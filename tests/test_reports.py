@@ -78,6 +78,13 @@ def test_wear_onset_is_the_best_bend(spark, monkeypatch):
         assert got[unit].worn_cycles == got[unit].last_cycle - got[unit].onset_cycle
 
 
+def test_wear_onset_of_a_unit_with_huge_cycle_numbers(spark):
+    df = fleet(spark, [(1, 60, 130)])
+    far = df.withColumn("cycle", F.col("cycle") * 50_000_000)
+    near, = reports.wear_onset(df).collect()
+    assert rows_of(reports.wear_onset(far)) == [(1, *(50_000_000 * v for v in near[1:]))]
+
+
 def test_gaps_reach_across_stretches(spark, monkeypatch):
     monkeypatch.setattr(reports, "STRETCH", 4)
     df = telemetry(spark, [(1, c, 0, 0.0) for c in (3, 4, 4, 17, 18, 30)] + [(2, 1, 0, 0.0), (2, 2, 0, 0.0), (None, 9, 0, 0.0), (3, None, 0, 0.0), (3, 0, 0, 0.0)])
