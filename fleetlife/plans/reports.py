@@ -214,6 +214,16 @@ def _solved(sums: np.ndarray, features: int) -> np.ndarray | None:
     return np.append(w, means[features] - w @ means[:features])
 
 
+def product_sums(rows: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Per month, ``v``: the sum of ``z_i * z_j`` for each of the ``pairs``, where ``z`` is ``columns`` and a final 1.
+
+    Nothing is counted by unit here, so each task sends one vector for a month, not one for each of its units.
+    """
+    z = [*(F.col(c).cast("double") for c in columns), F.lit(1.0)]
+    products = rows.select("month", array_to_vector(F.array(*(z[i] * z[j] for i, j in pairs))).alias("v"))
+    return products.groupBy("month").agg(Summarizer.sum(F.col("v")).alias("v"))
+
+
 def retraining_backtest(telemetry: DataFrame, features: Sequence[str] = K.FEATURES, stale_months: int = 6, cap: int = K.RUL_CAP) -> DataFrame:
     """Per month: the error, on units that ended in it, of a least-squares model trained on those that ended before.
 
@@ -225,32 +235,30 @@ def retraining_backtest(telemetry: DataFrame, features: Sequence[str] = K.FEATUR
     ends = clean.groupBy(K.UNIT).agg(F.max(K.CYCLE).alias("_last"), F.trunc(F.max("received_at"), "month").alias("month"))
     life = F.least(F.col("_last") - F.col(K.CYCLE), F.lit(cap)).cast("double").alias("rul")
     rows = stored(join_checked(complete_rows(clean, features), ends, K.UNIT, "inner").select(K.UNIT, "month", life, *features), "rows-by-month")
-    z = [*features, "rul"]
-    pairs = [(i, j) for i in range(len(z) + 1) for j in range(i + 1)]
-    value = lambda i: F.col(z[i]).cast("double") if i < len(z) else F.lit(1.0)
-    sums = rows.select("month", K.UNIT, array_to_vector(F.array(*(value(i) * value(j) for i, j in pairs))).alias("v"))
+    size = len(features) + 2
+    pairs = [(i, j) for i in range(size) for j in range(i + 1)]
     # One row for each month.
-    months = sums.groupBy("month").agg(Summarizer.sum(F.col("v")).alias("v"), F.count_distinct(K.UNIT).alias("units")).orderBy("month").collect()
+    units = {r["month"]: r["units"] for r in rows.groupBy("month").agg(F.count_distinct(K.UNIT).alias("units")).collect()}
     held, models = [], []
-    for row in months:
-        matrix = np.zeros((len(z) + 1, len(z) + 1))
+    for row in product_sums(rows, [*features, "rul"], pairs).orderBy("month").collect():
+        matrix = np.zeros((size, size))
         for (i, j), x in zip(pairs, row["v"].toArray()):
             matrix[i, j] = matrix[j, i] = x
-        held.append((row["month"], row["units"], matrix))
+        held.append((row["month"], units[row["month"]], matrix))
     number = lambda m: 12 * m.year + m.month
-    for month, _, _ in held:
+    for month, tested, _ in held:
         before = lambda back: [h for h in held if number(h[0]) < number(month) - back]
-        fits = [_solved(sum((h[2] for h in before(back)), np.zeros((len(z) + 1, len(z) + 1))), len(features)) for back in (0, stale_months)]
+        fits = [_solved(sum((h[2] for h in before(back)), np.zeros((size, size))), len(features)) for back in (0, stale_months)]
         if fits[0] is not None:
-            models.append((month, sum(h[1] for h in before(0)), *(None if f is None else f.tolist() for f in fits)))
-    fitted = telemetry.sparkSession.createDataFrame(models, "month date, train_units long, fresh array<double>, stale array<double>")
+            models.append((month, sum(h[1] for h in before(0)), tested, *(None if f is None else f.tolist() for f in fits)))
+    fitted = telemetry.sparkSession.createDataFrame(models, "month date, train_units long, test_units long, fresh array<double>, stale array<double>")
 
     def squared(model: str):
         raw = F.get(model, F.lit(len(features)))
         for i, f in enumerate(features):
             raw = raw + F.get(model, F.lit(i)) * F.col(f)
         return F.pow(clip_prediction(raw, cap, decimals=None) - F.col("rul"), 2)
-    return rows.join(F.broadcast(fitted), "month").groupBy("month", "train_units").agg(
-        F.count_distinct(K.UNIT).alias("test_units"), F.count("*").alias("test_rows"),
+    return rows.join(F.broadcast(fitted), "month").groupBy("month", "train_units", "test_units").agg(
+        F.count("*").alias("test_rows"),
         F.sqrt(F.avg(squared("fresh"))).alias("rmse"), F.sqrt(F.avg(squared("stale"))).alias("stale_rmse")).select(
         "month", "train_units", "test_units", "test_rows", "rmse", "stale_rmse")

@@ -141,6 +141,13 @@ def test_backtest_trains_on_earlier_failures_only(spark, small_dir):
         assert row[4] == (None if expected[month][4] is None else pytest.approx(expected[month][4], rel=1e-6))
 
 
+def test_backtest_sums_are_sent_by_month_not_by_unit(spark):
+    rows = spark.range(4000).select(F.make_date(F.lit(2025), F.col("id") % 2 + 1, F.lit(1)).alias("month"), F.col("id").alias("unit"), F.lit(2.0).alias("a"))
+    sums = reports.product_sums(rows, ["a"], [(0, 0), (1, 0), (1, 1)])
+    assert [r["v"].toArray().tolist() for r in sums.collect()] == [[8000.0, 4000.0, 2000.0]] * 2
+    assert "unit" not in sums._jdf.queryExecution().executedPlan().toString()
+
+
 # --- forests ----------------------------------------------------------------------
 
 def test_partners_are_a_random_reordering(spark):
