@@ -3,6 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlife import constants as K
+from fleetlife.operators import models
+from fleetlife.operators import models
 from fleetlife.operators import (
     balanced_weights, classifier_terms, fit_failure_classifier, fit_forest_rul, fit_linear_rul,
     predict_failure, predict_rul, regression_metrics,
@@ -124,3 +126,16 @@ def test_model_prediction_is_null_when_a_feature_is_missing(spark):
     out = predict_rul(probe, model, features=["x1", "x2"]).collect()
     assert [r.predicted_rul is None for r in out] == [True, True, False]
     assert {r.prediction_source for r in out} == {"model"}
+
+
+def test_large_training_tables_are_sorted_by_a_trees_leaves(spark):
+    rng = np.random.default_rng(5)
+    rows = [(float(a), float(b), float((a > 0) + 2 * (b > 0))) for a, b in rng.choice([-2, -1, 1, 2], (600, 2))]
+    df = spark.createDataFrame(rows, "a double, b double, y double").repartition(2)
+    parts = models.in_tree_order(df, ["a", "b"], "y", 2, 32).rdd.glom().collect()
+    assert sorted(tuple(r) for part in parts for r in part) == sorted(rows)
+    for part in parts:  # one run of rows for each of the four leaves
+        assert 1 + sum(r.y != s.y for r, s in zip(part, part[1:])) == 4
+    # The forest doesn't depend on how its input was laid out.
+    fits = [models.fit_forest_rul(d, ["a", "b"], "y", trees=3, max_depth=3, tree_order_above=100) for d in (df, df.repartition(5))]
+    assert fits[0].stages[-1].toDebugString.split("\n")[1:] == fits[1].stages[-1].toDebugString.split("\n")[1:]
