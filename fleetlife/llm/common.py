@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import shutil
-import tempfile
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.session import run_dir
+from fleetlife.session import run_dir, ship_library
 
 #: Bytes that separate words; ``bytes.split()`` separates at exactly these.
 SPACES = b" \t\n\v\f\r"
@@ -75,16 +72,6 @@ def stretch(raw: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, n).T).view(kind).reshape(-1)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, so that tasks can import it where it isn't installed."""
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    context = spark.sparkContext
-    if getattr(context, "_fleetlife_sent", None) is None:
-        target = os.path.join(tempfile.mkdtemp(prefix="fleetlife-code-"), "fleetlife_code")
-        context._fleetlife_sent = shutil.make_archive(target, "zip", os.path.dirname(package), os.path.basename(package))
-        context.addPyFile(context._fleetlife_sent)
-
-
 def task_count(df: DataFrame) -> int:
     """The session's number of shuffle partitions, which follows the size of the data."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

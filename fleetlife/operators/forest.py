@@ -9,18 +9,20 @@ reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.operators.sizing import stored
-from fleetlife.session import run_dir
+from fleetlife.session import run_dir, ship_library
 
 
 def cut_points(values: np.ndarray, bins: int) -> np.ndarray:
@@ -62,72 +64,133 @@ def binned(data: DataFrame, features: Sequence[str], label: str, cuts: Sequence[
     return data.select(*columns, label).mapInArrow(pack, "block long, bins binary, labels binary")
 
 
-def level_sums(blocks: DataFrame, trees: list[dict], features: int, bins: int, seed: int, last: bool) -> DataFrame:
-    """Per partition and growing tree: its newest nodes' ``totals``, and unless ``last`` the sums by node, feature and bin.
+def packed(sums: np.ndarray) -> bytes:
+    """Sums as compressed bytes, whole ones of usual size in four bytes each; none as no bytes."""
+    with np.errstate(invalid="ignore"):
+        whole = sums.astype(np.int32)
+    kind, values = (b"i", whole) if (whole == sums).all() else (b"d", sums)
+    return kind + pa.compress(values.tobytes(), codec="lz4", asbytes=True) if sums.size else b""
 
+
+def unpacked(raw: bytes, size: int) -> np.ndarray:
+    kind = np.dtype(np.int32 if raw[:1] == b"i" else np.float64)
+    return np.frombuffer(pa.decompress(raw[1:], size * kind.itemsize, codec="lz4"), kind)
+
+
+def upper_nodes(columns: np.ndarray, tree: dict, levels: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes ``levels`` steps below the root, and every row's place among them.
+
+    All nodes' questions are put to all rows and the answers chosen from by the rows' earlier
+    turns, which on bytes is several times faster than looking up each row's own question.
+    """
+    def right(nodes: list[int], turns: list[np.ndarray]) -> np.ndarray:
+        if not turns:
+            return (columns[tree["feature"][nodes[0]]] > tree["cut"][nodes[0]]).view(np.uint8)
+        half = len(nodes) // 2
+        a, b = right(nodes[:half], turns[1:]), right(nodes[half:], turns[1:])
+        b ^= a
+        b &= turns[0]
+        b ^= a
+        return b
+    nodes, turns, place = [0], [], np.zeros(columns.shape[1], np.uint8)
+    for _ in range(levels):
+        turns.append(right(nodes, turns))
+        place += place + turns[-1]
+        nodes = [child for i in nodes for child in (tree["child"][i], tree["child"][i] + (tree["child"][i] != i))]
+    return np.array(nodes, np.int64), place
+
+
+def reached(columns: np.ndarray, tree: dict, steps: int, rows: np.ndarray) -> np.ndarray:
+    """The nodes that ``rows`` reach ``steps`` steps below the root; ``columns`` hold all rows' bin numbers by feature."""
+    at = lambda table, places: table.take(places, mode="wrap")  # the quickest mode; no place is outside
+    upper = min(steps, 5)
+    top, place = upper_nodes(columns, tree, upper)
+    node, flat, start = at(top, at(place, rows)), columns.reshape(-1), tree["feature"] * columns.shape[1]
+    for _ in range(steps - upper):
+        node = at(tree["child"], node) + (at(flat, rows + at(start, node)) > at(tree["cut"], node))
+    return node
+
+
+def level_sums(blocks: DataFrame, trees: list[dict], features: int, bins: int, seed: int, last: bool, groups: int = 1) -> DataFrame:
+    """Per partition and growing tree: its newest nodes' ``totals``, and unless ``last`` the ``sums`` by node, feature and bin.
+
+    Where a tree names the ``small`` ones of its newest nodes, only those are summed.
     A row counts in a tree as often as a Poisson draw of mean 1 says, which stands for
     drawing all rows with replacement.  Draws follow from the seed, the tree and the block's number.
+    Tasks of their own see to each of the ``groups`` of trees.
     """
-    trees = [{name: value for name, value in tree.items() if name != "stats"} for tree in trees]
+    def adder(trees: list[tuple[int, dict]]):
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            chances = np.cumsum(np.exp(-1) / np.cumprod(np.maximum(np.arange(8.0), 1)))
+            chances = (chances * (1 << 16)).astype(np.uint16)
+            held = [(number.as_py(), np.frombuffer(x.as_py(), np.uint8).reshape(-1, features), np.frombuffer(y.as_py()))
+                    for b in batches for number, x, y in zip(b.column(0), b.column(1), b.column(2))]
+            if not held:
+                return
+            held = [(number, x, np.ascontiguousarray(x.T), y) for number, x, y in held]
+            # Whole labels are summed together with the rows' number, as multiples of ``unit``, as long as both stay exact.
+            most = 100 + 3 * sum(len(y) for *_, y in held)  # more than are ever drawn
+            unit = 2.0 ** np.ceil(np.log2(2 + 2 * most * max(np.abs(y).max() for *_, y in held)))
+            together = most * unit < 2 ** 52 and all((y == np.rint(y)).all() for *_, y in held)
+            for t, tree in trees:
+                new = np.arange(tree["first"], len(tree["child"]))
+                new = new[tree["small"]] if "small" in tree else new
+                nodes = len(new)
+                if not nodes:
+                    continue
+                slot = np.full(len(tree["child"]), -1)
+                slot[new] = np.arange(nodes)
+                totals, sums = np.zeros((3, nodes)), np.zeros((1 if together else 2, 0 if last else features, nodes * bins))
+                for number, x, columns, y in held:
+                    chance = np.random.SFC64([seed % (1 << 64), t, number]).random_raw(-(-len(x) // 4)).view(np.uint16)[:len(x)]
+                    drawn = sum((chance >= c).view(np.uint8) for c in chances)
+                    rows = np.flatnonzero(drawn)
+                    node = slot.take(reached(columns, tree, tree["depth"], rows))
+                    own = np.flatnonzero(node >= 0)
+                    rows, node = rows.take(own), node.take(own)
+                    x, w, y = x.take(rows, 0), drawn.take(rows).astype(np.float64), y.take(rows)
+                    wy = w * y
+                    for total, value in zip(totals, (w, wy, wy * y)):
+                        total += np.bincount(node, value, nodes)
+                    if not last:
+                        node *= bins
+                        values = [w * unit + wy] if together else [w, wy]
+                        for i, column in enumerate(np.ascontiguousarray(x.T)):
+                            place = node + column
+                            for total, value in zip(sums, values):
+                                total[i] += np.bincount(place, value, nodes * bins)
+                if together:
+                    n = np.rint(sums[0] / unit)
+                    sums = np.stack((n, sums[0] - n * unit))
+                yield pa.RecordBatch.from_arrays([pa.array([t], pa.int32()), pa.array([totals.tobytes()], pa.binary()), pa.array([packed(sums)], pa.binary())],
+                                                 ["tree", "totals", "sums"])
+        return add
+    asked = [(t, {name: value for name, value in tree.items() if name not in ("stats", "split")}) for t, tree in enumerate(trees)]
+    return reduce(DataFrame.union, (blocks.mapInArrow(adder(asked[g::groups]), "tree int, totals binary, sums binary") for g in range(groups)))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chances = np.cumsum(np.exp(-1) / np.cumprod(np.maximum(np.arange(8.0), 1)))
-        chances = (chances * (1 << 16)).astype(np.uint16)
-        at = lambda table, places: table.take(places, mode="wrap")  # the quickest mode; no place is outside
-        held = [(number.as_py(), np.frombuffer(x.as_py(), np.uint8).reshape(-1, features), np.frombuffer(y.as_py()))
-                for b in batches for number, x, y in zip(b.column(0), b.column(1), b.column(2))]
-        if not held:
-            return
-        # Whole labels are summed together with the rows' number, as multiples of ``unit``, as long as both stay exact.
-        most = 100 + 3 * sum(len(y) for _, _, y in held)  # more than are ever drawn
-        unit = 2.0 ** np.ceil(np.log2(2 + 2 * most * max(np.abs(y).max() for _, _, y in held)))
-        together = most * unit < 2 ** 52 and all((y == np.rint(y)).all() for _, _, y in held)
-        for t, tree in enumerate(trees):
-            first, nodes = tree["first"], len(tree["child"]) - tree["first"]
-            if not nodes:
-                continue
-            totals, sums = np.zeros((3, nodes)), np.zeros((1 if together else 2, 0 if last else features, nodes * bins))
-            for number, x, y in held:
-                chance = np.frombuffer(np.random.Generator(np.random.SFC64([seed % (1 << 64), t, number])).bytes(2 * len(x)), np.uint16)
-                drawn = sum((chance >= c).view(np.uint8) for c in chances)
-                rows = np.flatnonzero(drawn)
-                x, w, y = x.take(rows, 0), drawn.take(rows).astype(np.float64), y.take(rows)
-                node, flat, start = np.zeros(len(rows), np.int64), x.reshape(-1), np.arange(0, x.size, features)
-                for _ in range(tree["depth"]):
-                    node = at(tree["child"], node) + (at(flat, start + at(tree["feature"], node)) > at(tree["cut"], node))
-                node -= first
-                if len(node) and node.min() < 0:
-                    rows = np.flatnonzero(node >= 0)
-                    node, x, w, y = node.take(rows), x.take(rows, 0), w.take(rows), y.take(rows)
-                wy = w * y
-                for total, value in zip(totals, (w, wy, wy * y)):
-                    total += np.bincount(node, value, nodes)
-                if not last:
-                    node *= bins
-                    values = [w * unit + wy] if together else [w, wy]
-                    for i, column in enumerate(np.ascontiguousarray(x.T)):
-                        place = node + column
-                        for total, value in zip(sums, values):
-                            total[i] += np.bincount(place, value, nodes * bins)
-            if together:
-                n = np.rint(sums[0] / unit)
-                sums = np.stack((n, sums[0] - n * unit))
-            packed = pa.compress(sums.astype(np.float32).tobytes(), codec="lz4", asbytes=True) if sums.size else b""
-            yield pa.RecordBatch.from_arrays([pa.array([t], pa.int32()), pa.array([totals.tobytes()], pa.binary()), pa.array([packed], pa.binary())],
-                                             ["tree", "totals", "sums"])
-    return blocks.mapInArrow(add, "tree int, totals binary, sums binary")
-
-
-def best_splits(sums: DataFrame, features: int, bins: int) -> DataFrame:
+
+def with_siblings(small: np.ndarray, parents: np.ndarray, tree: dict) -> np.ndarray:
+    """The figures of all newest nodes (second to last axis), from those of the ``small`` ones and of the level above."""
+    both = np.empty((*small.shape[:-2], 2 * small.shape[-2], small.shape[-1]))
+    both[..., tree["small"], :] = small
+    both[..., tree["small"] ^ 1, :] = parents[..., tree["split"], :] - small
+    return both
+
+
+def best_splits(sums: DataFrame, features: int, bins: int, trees: list[dict] | None = None, above: DataFrame | None = None, keep: bool = False) -> DataFrame:
     """Per tree and node: its rows, their labels' sum and sum of squares, and the split that lowers the variance most.
 
-    ``gain`` is by how much, and 0 where no split does.
+    ``gain`` is by how much, and 0 where no split does; ``below`` counts the rows on the split's left.
+    Each tree's first node also has the tree's ``totals`` and, to ``keep`` them, its ``sums``.  Given as ``above``
+    for the next level, they supply the figures of the nodes that were not summed.
     """
+    known = {t: {name: tree[name] for name in ("small", "split")} for t, tree in enumerate(trees or []) if "small" in tree}
+
     def choose(tree: int, totals: np.ndarray, sums: np.ndarray | None) -> pa.RecordBatch:
         n, s, squares = totals
-        feature, cut, gain = np.zeros(len(n), np.int64), np.zeros(len(n), np.int64), np.zeros(len(n))
+        feature, cut, gain, rows = np.zeros(len(n), np.int64), np.zeros(len(n), np.int64), np.zeros(len(n)), np.zeros(len(n))
         if sums is not None:
-            below = np.cumsum(sums.reshape(2, features, len(n), bins), axis=3)
+            below = np.cumsum(sums, axis=3)
             (left, left_sum), (right, right_sum) = below[..., :-1], below[..., -1:] - below[..., :-1]
             with np.errstate(divide="ignore", invalid="ignore"):
                 apart = left_sum / left - right_sum / right
@@ -135,41 +198,61 @@ def best_splits(sums: DataFrame, features: int, bins: int) -> DataFrame:
             gains = gains.transpose(1, 0, 2).reshape(len(n), -1)
             best = gains.argmax(1)
             feature, cut = np.divmod(best, bins - 1)
-            gain = gains[np.arange(len(n)), best]
+            gain, rows = gains[np.arange(len(n)), best], left[feature, np.arange(len(n)), cut]
             gain[gain * n <= 1e-12 * squares] = 0  # rounding
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(n), tree, np.int32)), pa.array(np.arange(len(n))), *map(pa.array, (n, s, squares, feature, cut, gain))],
-                                          ["tree", "node", "n", "s", "squares", "feature", "cut", "gain"])
+        state = [pa.array([x] + [None] * (len(n) - 1), pa.binary()) for x in (totals.tobytes(), packed(sums) if keep and sums is not None else b"")]
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(n), tree, np.int32)), pa.array(np.arange(len(n))),
+                                           *map(pa.array, (n, s, squares, feature, cut, gain, rows)), *state],
+                                          ["tree", "node", "n", "s", "squares", "feature", "cut", "gain", "below", "totals", "sums"])
+
+    def complete(tree: int, found: dict[bool, list]) -> pa.RecordBatch:
+        (totals, sums), parents = found[False], found.get(True)
+        if parents:
+            totals = with_siblings(totals[..., None], parents[0][..., None], known[tree])[..., 0]
+            sums = None if sums is None else with_siblings(sums, parents[1], known[tree])
+        return choose(tree, totals, sums)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = totals = sums = None
+        tree, found = None, {}
         for batch in batches:
-            for t, more, packed in zip(batch.column(0), batch.column(1), batch.column(2)):
-                more, packed = np.frombuffer(more.as_py()).reshape(3, -1), packed.as_py()
-                if t.as_py() != tree:
-                    if tree is not None:
-                        yield choose(tree, totals, sums)
-                    tree, totals, sums = t.as_py(), np.zeros(more.shape), np.zeros(2 * features * more.shape[1] * bins) if packed else None
-                totals += more
-                if packed:
-                    sums += np.frombuffer(pa.decompress(packed, 4 * len(sums), codec="lz4"), np.float32)
-        if tree is not None:
-            yield choose(tree, totals, sums)
-    ordered = sums.repartition("tree").sortWithinPartitions("tree")
-    return ordered.mapInArrow(add, "tree int, node long, n double, s double, squares double, feature long, cut long, gain double")
-
-
-def grow(blocks: DataFrame, trees: int, features: int, bins: int, max_depth: int, seed: int) -> list[dict]:
-    """The trees' nodes, level by level: the right child follows the left one, and a leaf is its own child."""
+            for t, more, raw, is_above in zip(*(c.to_pylist() for c in batch.columns)):
+                if t != tree:
+                    if False in found:  # else the tree has stopped growing
+                        yield complete(tree, found)
+                    tree, found = t, {}
+                more = np.frombuffer(more).reshape(3, -1)
+                shape = (2, features, more.shape[1], bins)
+                held = found.setdefault(is_above, [np.zeros(more.shape), np.zeros(shape) if raw else None])
+                held[0] += more
+                if raw:
+                    held[1] += unpacked(raw, held[1].size).reshape(shape)
+        if False in found:
+            yield complete(tree, found)
+    rows = sums.withColumn("above", F.lit(False))
+    rows = rows if above is None else rows.union(above.withColumn("above", F.lit(True)))
+    return rows.repartition("tree").sortWithinPartitions("tree").mapInArrow(
+        add, "tree int, node long, n double, s double, squares double, feature long, cut long, gain double, below double, totals binary, sums binary")
+
+
+def grow(blocks: DataFrame, trees: int, features: int, bins: int, max_depth: int, seed: int, groups: int = 1) -> list[dict]:
+    """The trees' nodes, level by level: the right child follows the left one, and a leaf is its own child.
+
+    Of two siblings only the one with fewer rows is summed; the other has the rest of their parent's sums.
+    """
     grown = [dict(first=0, depth=0, child=np.zeros(1, np.int64), feature=np.zeros(1, np.int64), cut=np.full(1, 255, np.uint8),
                   stats=np.zeros((0, 4))) for _ in range(trees)]
+    above = None
     for depth in range(max_depth + 1):
-        found = best_splits(level_sums(blocks, grown, features, bins, seed, depth == max_depth), features, bins).toPandas()
-        for t, level in found.sort_values(["tree", "node"]).groupby("tree"):
+        sums = level_sums(blocks, grown, features, bins, seed, depth == max_depth, groups)
+        found = stored(best_splits(sums, features, bins, grown, above, keep=depth < max_depth - 1), "forest-level")
+        above = found.where("node = 0").select("tree", "totals", "sums")
+        for t, level in found.drop("totals", "sums").toPandas().sort_values(["tree", "node"]).groupby("tree"):
             tree, size = grown[t], len(grown[t]["child"])
-            split = level["gain"].to_numpy() > 0
-            at = tree["first"] + np.flatnonzero(split)
+            tree["split"] = np.flatnonzero(level["gain"].to_numpy() > 0)
+            chosen, at = level.iloc[tree["split"]], tree["first"] + tree["split"]
+            tree["small"] = 2 * np.arange(len(at)) + (2 * chosen["below"] > chosen["n"]).to_numpy()
             tree["child"][at] = size + 2 * np.arange(len(at))
-            tree["feature"][at], tree["cut"][at] = level["feature"][split], level["cut"][split]
+            tree["feature"][at], tree["cut"][at] = chosen["feature"], chosen["cut"]
             tree["stats"] = np.vstack((tree["stats"], level[["n", "s", "squares", "gain"]].to_numpy()))
             new = np.arange(size, size + 2 * len(at))
             tree["child"], tree["feature"] = np.append(tree["child"], new), np.append(tree["feature"], 0 * new)
@@ -180,10 +263,26 @@ def grow(blocks: DataFrame, trees: int, features: int, bins: int, max_depth: int
     return grown
 
 
+def by_bins(grown: list[dict], cuts: Sequence[np.ndarray], centre: float) -> Callable[[Sequence[Column]], Column]:
+    """The trees' mean prediction as a function of the features' columns; equals MLlib's, which looks at row after row."""
+    trees = [{name: tree[name] for name in ("child", "feature", "cut", "depth")} | {"value": tree["stats"][:, 1] / np.maximum(tree["stats"][:, 0], 1) + centre}
+             for tree in grown]
+
+    @F.pandas_udf("double")
+    def predict(*values: pd.Series) -> pd.Series:
+        columns = np.array([np.searchsorted(c, v.to_numpy(float)) for c, v in zip(cuts, values)], np.uint8)
+        rows, total = np.arange(columns.shape[1]), np.zeros(columns.shape[1])
+        for tree in trees:
+            total += tree["value"].take(reached(columns, tree, tree["depth"] - 1, rows))
+        return pd.Series(total / len(trees))
+    return lambda features: predict(*(c.cast("double") for c in features))
+
+
 def as_model(data: DataFrame, grown: list[dict], cuts: Sequence[np.ndarray], centre: float, forest: RandomForestRegressor) -> RandomForestRegressionModel:
     """The trees as MLlib's model, with the settings of ``forest``.
 
     MLlib writes a forest of single leaves, whose table of nodes is then replaced, and reads it back.
+    The model's ``by_bins`` predicts the same many rows at a time.
     """
     spark, path = data.sparkSession, run_dir(data.sparkSession, "forest")
     blank = spark.range(1).select(array_to_vector(F.array(*[F.lit(0.0)] * len(cuts))).alias(forest.getFeaturesCol()), F.lit(0.0).alias(forest.getLabelCol()))
@@ -204,19 +303,23 @@ def as_model(data: DataFrame, grown: list[dict], cuts: Sequence[np.ndarray], cen
         F.col("n").cast("long").alias("rawCount"), "gain", when_inner(F.col("child")).alias("leftChild"), when_inner(F.col("child") + 1).alias("rightChild"),
         F.struct(when_inner(F.col("feature")).alias("featureIndex"), F.filter(F.array("limit"), lambda _: F.col("inner")).alias("leftCategoriesOrThreshold"),
                  F.lit(-1).alias("numCategories")).alias("split")).alias("nodeData")).write.mode("overwrite").parquet(f"{path}/data")
-    return RandomForestRegressionModel.load(path)
+    model = RandomForestRegressionModel.load(path)
+    model.by_bins = by_bins(grown, cuts, centre)
+    return model
 
 
-def fit_on_bins(data: DataFrame, features: Sequence[str], label: str, forest: RandomForestRegressor, seen: int = 100_000) -> RandomForestRegressionModel:
-    """``forest`` fitted on all rows of ``data``, whose partitions and their order must follow from the rows alone.
+def fit_on_bins(data: DataFrame, features: Sequence[str], label: str, forest: RandomForestRegressor, rows: int, mean: float, seen: int = 100_000) -> RandomForestRegressionModel:
+    """``forest`` fitted on all ``rows`` of ``data``, whose partitions and their order must follow from the rows alone.
 
+    Labels are summed by their distance from about their ``mean``.
     Thresholds between bins come from about ``seen`` rows, spread evenly over the partitions.
     """
-    size = data.agg(F.count("*").alias("n"), F.avg(label).alias("mean")).first()
+    ship_library(data.sparkSession)
     place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    some = data.withColumn("_place", place).where(F.col("_place") % -(-size["n"] // seen) == 0).select(*(F.col(f).cast("double") for f in features)).toPandas()
-    bins, centre = min(forest.getMaxBins(), 256), float(round(size["mean"]))
+    some = data.withColumn("_place", place).where(F.col("_place") % -(-rows // seen) == 0).select(*(F.col(f).cast("double") for f in features)).toPandas()
+    bins, centre = min(forest.getMaxBins(), 256), float(round(mean))
     cuts = [cut_points(some.iloc[:, i].to_numpy(float), bins) for i in range(len(features))]
     blocks = stored(binned(data.withColumn(label, F.col(label) - centre), features, label, cuts), "binned-rows")
-    grown = grow(blocks, forest.getNumTrees(), len(features), bins, forest.getMaxDepth(), forest.getSeed())
+    groups = 4 if rows > 1_000_000 else 1  # smaller tasks keep all cores busy to the end of a level
+    grown = grow(blocks, forest.getNumTrees(), len(features), bins, forest.getMaxDepth(), forest.getSeed(), groups)
     return as_model(data, grown, cuts, centre, forest)

@@ -35,6 +35,20 @@ def test_fractional_labels_split_like_whole_ones(spark):
         assert np.median(errors) < 1e-6 and np.mean(errors) < 2 * scale
 
 
+def test_only_one_of_two_siblings_is_summed(spark):
+    blocks = forest.binned(steps(spark).repartition(3), ["a", "b"], "y", [np.linspace(-2, 2, 15)] * 2, block=400).cache()
+    for tree in forest.grow(blocks, 3, 2, 16, 3, 1, groups=2):
+        inner = np.flatnonzero(tree["child"] != np.arange(len(tree["child"])))
+        left = tree["child"][inner]
+        assert len(inner) >= 3
+        for figure in tree["stats"].T[:3]:
+            assert np.array_equal(figure[left] + figure[left + 1], figure[inner])
+    halves = dict(first=1, depth=1, child=np.array([1, 1, 2]), feature=np.zeros(3, np.int64), cut=np.array([7, 255, 255], np.uint8))
+    both, one = (forest.level_sums(blocks, [halves | more], 2, 16, 1, False).collect() for more in ({}, {"small": np.array([1])}))
+    assert [np.frombuffer(r.totals).reshape(3, 2)[:, 1].tolist() for r in both] == [np.frombuffer(r.totals).tolist() for r in one]
+    blocks.unpersist()
+
+
 def test_thresholds_keep_every_one_of_few_values():
     assert forest.cut_points(np.array([3.0] * 98 + [1.0, 2.0, np.nan]), 32).tolist() == [1.0, 2.0]
     assert len(forest.cut_points(np.arange(1000.0), 32)) == 31
