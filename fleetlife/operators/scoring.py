@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +28,9 @@ def raw_prediction(df: DataFrame, model, output: str = "_raw") -> DataFrame:
         return df.withColumn(output, F.when(complete(features), value))
     if not isinstance(model, Transformer):
         raise TypeError(f"cannot score with {type(model).__name__}; pass a fitted Spark ML model")
+    by_bins = getattr(model.stages[-1] if isinstance(model, PipelineModel) else model, "by_bins", None)
+    if by_bins:  # a forest fitted in this session
+        return df.withColumn(output, F.when(complete(features), by_bins([F.col(f) for f in features])))
     scored = model.transform(df)
     return scored.select(*df.columns, F.when(complete(features), F.col(output_column(model, "predictionCol", PREDICTION))).alias(output))
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from fleetlife.operators import fit_forest_rul, forest, raw_prediction
+from fleetlife.sources.models import load_model, save_model
 
 
 def steps(spark, scale=1.0, n=3000):
@@ -49,6 +50,16 @@ def test_only_one_of_two_siblings_is_summed(spark):
     blocks.unpersist()
 
 
+def test_many_rows_at_a_time_predict_like_the_saved_model(spark, tmp_path):
+    rows = steps(spark, 0.37)
+    model = fit_forest_rul(rows, ["a", "b"], "y", trees=5, max_depth=7)
+    assert model.stages[-1].by_bins
+    save_model(model, str(tmp_path / "forest"))
+    rows = rows.union(spark.createDataFrame([(None, 1.0, 0.0), (float("inf"), -1e9, 0.0)], rows.schema))
+    now, later = (raw_prediction(rows, m).collect() for m in (model, load_model(spark, str(tmp_path / "forest"))))
+    assert now == later and now[-2]._raw is None
+
+
 def test_thresholds_keep_every_one_of_few_values():
     assert forest.cut_points(np.array([3.0] * 98 + [1.0, 2.0, np.nan]), 32).tolist() == [1.0, 2.0]
     assert len(forest.cut_points(np.arange(1000.0), 32)) == 31
