@@ -82,7 +82,7 @@ def shared_shingles(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     pieces = "part int, nodes binary, sizes binary, counts binary, shingles binary"
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """All shingles by hash, a million at a time; copies inside a task go once."""
+        """All shingles by hash, a quarter of a million at a time; copies inside a task go once."""
         seen: set[int] = set()
         held: list[tuple[int, np.ndarray]] = []
         total = 0
@@ -104,7 +104,7 @@ def shared_shingles(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
                     seen.add(node)
                     held.append((node, own))
                     total += len(own)
-            if total > 1 << 20:
+            if total > 1 << 18:
                 yield from flush()
                 held, total = [], 0
         if held:

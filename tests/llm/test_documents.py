@@ -5,8 +5,10 @@ import random
 import re
 import zlib
 from collections import Counter
+from unittest.mock import MagicMock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -227,3 +229,13 @@ def test_empty_tables_give_no_rows(spark, docs, tokenizer, tmp_path):
     results = [quality_rules.judge(none, []), ngram_join.near_duplicates(none), packing.pack(packing.token_pieces(none, tokenizer)),
                mixing.draw_mix(none, tokenizer), token_files.read_tokens(spark, f"{tmp_path}/none"), language_model.score(none, language_model.train(none))]
     assert [r.count() for r in results] == [0] * 6
+
+
+def test_shingles_leave_their_task_in_small_batches():
+    docs = MagicMock()
+    docs.sparkSession.conf.get.return_value = "4"
+    ngram_join.shared_shingles(docs)
+    deal = docs.select.return_value.mapInArrow.call_args[0][0]
+    texts = [" ".join(map(str, range(i, i + 50_000))) for i in range(0, 1_000_000, 50_000)]
+    sent = [b.nbytes for b in deal([pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])])]
+    assert max(sent) < 3 << 20 and sum(sent) > 900_000 * 6
