@@ -308,10 +308,11 @@ def as_model(data: DataFrame, grown: list[dict], cuts: Sequence[np.ndarray], cen
     return model
 
 
-def fit_on_bins(data: DataFrame, features: Sequence[str], label: str, forest: RandomForestRegressor, rows: int, mean: float, seen: int = 100_000) -> RandomForestRegressionModel:
+def fit_on_bins(data: DataFrame, features: Sequence[str], label: str, forest: RandomForestRegressor, rows: int, mean: float, most: float, seen: int = 100_000) -> RandomForestRegressionModel:
     """``forest`` fitted on all ``rows`` of ``data``, whose partitions and their order must follow from the rows alone.
 
-    Labels are summed by their distance from about their ``mean``.
+    Labels, of at most ``most`` in size, are summed by their distance from about their ``mean``, in multiples of so
+    small a unit that rounding them hardly matters and their sums are exact, in whatever order tasks end.
     Thresholds between bins come from about ``seen`` rows, spread evenly over the partitions.
     """
     ship_library(data.sparkSession)
@@ -319,7 +320,8 @@ def fit_on_bins(data: DataFrame, features: Sequence[str], label: str, forest: Ra
     some = data.withColumn("_place", place).where(F.col("_place") % -(-rows // seen) == 0).select(*(F.col(f).cast("double") for f in features)).toPandas()
     bins, centre = min(forest.getMaxBins(), 256), float(round(mean))
     cuts = [cut_points(some.iloc[:, i].to_numpy(float), bins) for i in range(len(features))]
-    blocks = stored(binned(data.withColumn(label, F.col(label) - centre), features, label, cuts), "binned-rows")
+    unit = 2.0 ** (np.ceil(np.log2((100 + 3 * rows) * (1 + most + abs(centre)))) - 52)
+    blocks = stored(binned(data.withColumn(label, F.rint((F.col(label) - centre) / float(unit)) * float(unit)), features, label, cuts), "binned-rows")
     groups = 4 if rows > 1_000_000 else 1  # smaller tasks keep all cores busy to the end of a level
     grown = grow(blocks, forest.getNumTrees(), len(features), bins, forest.getMaxDepth(), forest.getSeed(), groups)
     return as_model(data, grown, cuts, centre, forest)

@@ -60,6 +60,15 @@ def test_many_rows_at_a_time_predict_like_the_saved_model(spark, tmp_path):
     assert now == later and now[-2]._raw is None
 
 
+def test_sums_do_not_depend_on_the_order_of_partial_ones(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(forest, "stored", lambda df, purpose, stored=forest.stored: kept.append(stored(df, purpose)) or kept[-1])
+    fit_forest_rul(steps(spark, 0.37), ["a", "b"], "y", trees=1, max_depth=1)
+    labels = np.concatenate([np.frombuffer(r.labels) for r in kept[0].collect()])
+    orders = [labels, labels[::-1], np.sort(labels)]
+    assert len({float(np.cumsum(x)[-1]) for x in orders}) == 1 and len(set(labels % 1)) > 2
+
+
 def test_thresholds_keep_every_one_of_few_values():
     assert forest.cut_points(np.array([3.0] * 98 + [1.0, 2.0, np.nan]), 32).tolist() == [1.0, 2.0]
     assert len(forest.cut_points(np.arange(1000.0), 32)) == 31
