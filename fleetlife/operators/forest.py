@@ -275,7 +275,8 @@ def by_bins(grown: list[dict], cuts: Sequence[np.ndarray], centre: float) -> Cal
         for tree in trees:
             total += tree["value"].take(reached(columns, tree, tree["depth"] - 1, rows))
         return pd.Series(total / len(trees))
-    return lambda features: predict(*(c.cast("double") for c in features))
+    once = predict.asNondeterministic()  # else Spark predicts anew for every use of the column
+    return lambda features: once(*(c.cast("double") for c in features))
 
 
 def as_model(data: DataFrame, grown: list[dict], cuts: Sequence[np.ndarray], centre: float, forest: RandomForestRegressor) -> RandomForestRegressionModel:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlife.operators import fit_forest_rul, forest, raw_prediction
 from fleetlife.sources.models import load_model, save_model
@@ -69,6 +70,13 @@ def test_sums_do_not_depend_on_the_order_of_partial_ones(spark, monkeypatch):
     assert len({float(np.cumsum(x)[-1]) for x in orders}) == 1 and len(set(labels % 1)) > 2
 
 
+def test_rows_are_predicted_once_however_often_the_value_is_used(spark):
+    rows = steps(spark)
+    scored = raw_prediction(rows, fit_forest_rul(rows, ["a", "b"], "y", trees=2, max_depth=2)).where("_raw is not null")
+    plan = scored.agg(F.sum("_raw"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("predict(") == 1
+
+
 def test_thresholds_keep_every_one_of_few_values():
     assert forest.cut_points(np.array([3.0] * 98 + [1.0, 2.0, np.nan]), 32).tolist() == [1.0, 2.0]
     assert len(forest.cut_points(np.arange(1000.0), 32)) == 31
