@@ -77,15 +77,25 @@ def unpacked(raw: bytes, size: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(raw[1:], size * kind.itemsize, codec="lz4"), kind)
 
 
+def at(table: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """``table[places]`` for places that are all inside, in numpy's quickest mode."""
+    return table.take(places, axis, mode="wrap")
+
+
+def keep_memory() -> None:
+    """Let arrays reuse freed memory: after a block this large is freed, the C library no longer returns smaller ones to the system."""
+    np.empty(31 << 20, np.uint8)
+
+
 def upper_nodes(columns: np.ndarray, tree: dict, levels: int) -> tuple[np.ndarray, np.ndarray]:
     """The nodes ``levels`` steps below the root, and every row's place among them.
 
     All nodes' questions are put to all rows and the answers chosen from by the rows' earlier
-    turns, which on bytes is several times faster than looking up each row's own question.
+    turns, which on packed bits is several times faster than looking up each row's own question.
     """
     def right(nodes: list[int], turns: list[np.ndarray]) -> np.ndarray:
         if not turns:
-            return (columns[tree["feature"][nodes[0]]] > tree["cut"][nodes[0]]).view(np.uint8)
+            return np.packbits(columns[tree["feature"][nodes[0]]] > tree["cut"][nodes[0]])
         half = len(nodes) // 2
         a, b = right(nodes[:half], turns[1:]), right(nodes[half:], turns[1:])
         b ^= a
@@ -95,14 +105,14 @@ def upper_nodes(columns: np.ndarray, tree: dict, levels: int) -> tuple[np.ndarra
     nodes, turns, place = [0], [], np.zeros(columns.shape[1], np.uint8)
     for _ in range(levels):
         turns.append(right(nodes, turns))
-        place += place + turns[-1]
+        place += place
+        place += np.unpackbits(turns[-1], count=len(place))
         nodes = [child for i in nodes for child in (tree["child"][i], tree["child"][i] + (tree["child"][i] != i))]
     return np.array(nodes, np.int64), place
 
 
 def reached(columns: np.ndarray, tree: dict, steps: int, rows: np.ndarray) -> np.ndarray:
     """The nodes that ``rows`` reach ``steps`` steps below the root; ``columns`` hold all rows' bin numbers by feature."""
-    at = lambda table, places: table.take(places, mode="wrap")  # the quickest mode; no place is outside
     upper = min(steps, 5)
     top, place = upper_nodes(columns, tree, upper)
     node, flat, start = at(top, at(place, rows)), columns.reshape(-1), tree["feature"] * columns.shape[1]
@@ -111,6 +121,25 @@ def reached(columns: np.ndarray, tree: dict, steps: int, rows: np.ndarray) -> np
     return node
 
 
+def feature_sums(x: np.ndarray, node: np.ndarray, value: np.ndarray, nodes: int, bins: int) -> np.ndarray:
+    """``value`` summed by feature, node and bin; ``x`` holds the rows' bin numbers, a row of it per row.
+
+    Few nodes are summed by the bins of two features at once, whose sums then add up to each one's own.
+    """
+    features = x.shape[1]
+    if nodes * bins * bins > 1 << 12:
+        start = node * bins
+        return np.stack([np.bincount(start + column, value, nodes * bins) for column in np.ascontiguousarray(x.T)])
+    sums, start, ones = np.empty((features, nodes, bins)), node * (bins * bins), np.ones(bins)
+    two = np.ascontiguousarray((x[:, 0:features - 1:2].astype(np.uint16) * np.uint16(bins) + x[:, 1::2]).T)
+    for i, column in enumerate(two):
+        both = np.bincount(start + column, value, nodes * bins * bins).reshape(nodes, bins, bins)
+        sums[2 * i], sums[2 * i + 1] = both @ ones, ones @ both
+    if features % 2:
+        sums[-1] = np.bincount(node * bins + x[:, -1], value, nodes * bins).reshape(nodes, bins)
+    return sums.reshape(features, -1)
+
+
 def level_sums(blocks: DataFrame, trees: list[dict], features: int, bins: int, seed: int, last: bool, groups: int = 1) -> DataFrame:
     """Per partition and growing tree: its newest nodes' ``totals``, and unless ``last`` the ``sums`` by node, feature and bin.
 
@@ -122,7 +151,8 @@ def level_sums(blocks: DataFrame, trees: list[dict], features: int, bins: int, s
     def adder(trees: list[tuple[int, dict]]):
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chances = np.cumsum(np.exp(-1) / np.cumprod(np.maximum(np.arange(8.0), 1)))
-            chances = (chances * (1 << 16)).astype(np.uint16)
+            times = np.searchsorted((chances * (1 << 16)).astype(np.uint16), np.arange(1 << 16), "right").astype(np.uint8)
+            keep_memory()
             held = [(number.as_py(), np.frombuffer(x.as_py(), np.uint8).reshape(-1, features), np.frombuffer(y.as_py()))
                     for b in batches for number, x, y in zip(b.column(0), b.column(1), b.column(2))]
             if not held:
@@ -143,22 +173,22 @@ def level_sums(blocks: DataFrame, trees: list[dict], features: int, bins: int, s
                 totals, sums = np.zeros((3, nodes)), np.zeros((1 if together else 2, 0 if last else features, nodes * bins))
                 for number, x, columns, y in held:
                     chance = np.random.SFC64([seed % (1 << 64), t, number]).random_raw(-(-len(x) // 4)).view(np.uint16)[:len(x)]
-                    drawn = sum((chance >= c).view(np.uint8) for c in chances)
-                    rows = np.flatnonzero(drawn)
-                    node = slot.take(reached(columns, tree, tree["depth"], rows))
-                    own = np.flatnonzero(node >= 0)
-                    rows, node = rows.take(own), node.take(own)
-                    x, w, y = x.take(rows, 0), drawn.take(rows).astype(np.float64), y.take(rows)
+                    drawn = at(times, chance)
+                    rows = np.flatnonzero(drawn != 0)
+                    if tree["depth"]:
+                        node = at(slot, reached(columns, tree, tree["depth"], rows))
+                        own = np.flatnonzero(node >= 0)
+                        rows, node = at(rows, own), at(node, own)
+                    else:
+                        node = np.zeros(len(rows), np.int64)
+                    w, y = at(drawn, rows).astype(np.float64), at(y, rows)
                     wy = w * y
                     for total, value in zip(totals, (w, wy, wy * y)):
                         total += np.bincount(node, value, nodes)
                     if not last:
-                        node *= bins
-                        values = [w * unit + wy] if together else [w, wy]
-                        for i, column in enumerate(np.ascontiguousarray(x.T)):
-                            place = node + column
-                            for total, value in zip(sums, values):
-                                total[i] += np.bincount(place, value, nodes * bins)
+                        x = at(x, rows, 0)
+                        for total, value in zip(sums, [w * unit + wy] if together else [w, wy]):
+                            total += feature_sums(x, node, value, nodes, bins)
                 if together:
                     n = np.rint(sums[0] / unit)
                     sums = np.stack((n, sums[0] - n * unit))
@@ -270,6 +300,7 @@ def by_bins(grown: list[dict], cuts: Sequence[np.ndarray], centre: float) -> Cal
 
     @F.pandas_udf("double")
     def predict(*values: pd.Series) -> pd.Series:
+        keep_memory()
         columns = np.array([np.searchsorted(c, v.to_numpy(float)) for c, v in zip(cuts, values)], np.uint8)
         rows, total = np.arange(columns.shape[1]), np.zeros(columns.shape[1])
         for tree in trees:

@@ -70,6 +70,16 @@ def test_sums_do_not_depend_on_the_order_of_partial_ones(spark, monkeypatch):
     assert len({float(np.cumsum(x)[-1]) for x in orders}) == 1 and len(set(labels % 1)) > 2
 
 
+@pytest.mark.parametrize("features, nodes", [(1, 1), (4, 2), (5, 3), (5, 40)])
+def test_sums_by_feature_node_and_bin(features, nodes):
+    rng = np.random.default_rng(8)
+    x, node, value = rng.integers(0, 32, (500, features)).astype(np.uint8), rng.integers(0, nodes, 500), rng.integers(-9, 9, 500).astype(float)
+    wanted = np.zeros((features, nodes, 32))
+    for f in range(features):
+        np.add.at(wanted[f], (node, x[:, f]), value)
+    assert np.array_equal(forest.feature_sums(x, node, value, nodes, 32), wanted.reshape(features, -1))
+
+
 def test_rows_are_predicted_once_however_often_the_value_is_used(spark):
     rows = steps(spark)
     scored = raw_prediction(rows, fit_forest_rul(rows, ["a", "b"], "y", trees=2, max_depth=2)).where("_raw is not null")
