@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import unicodedata
 from array import array
+from collections.abc import Sized
 
 import numpy as np
 from pyspark import SparkFiles
 
-_ENCODERS: dict[str, "WordEncoder"] = {}
+_ENCODERS: dict[tuple[type, str], "WordEncoder"] = {}
 
 
 def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
@@ -53,7 +54,7 @@ class WordEncoder(dict):
             if letters != word and unicodedata.normalize("NFC", letters.decode())[-1:].lower()[-1:].isalpha():
                 out = self[letters] + self[word[len(letters):]]
             else:
-                out = array("I", self._ids(word)).tobytes()
+                out = self._kept(self._tokens(word))
         if len(word) <= self.LONGEST:
             if len(self) >= self.MOST:
                 self.older = dict(self)
@@ -61,17 +62,22 @@ class WordEncoder(dict):
             self[word] = out
         return out
 
-    def _ids(self, word: bytes) -> list[int]:
+    @staticmethod
+    def _kept(tokens: Sized) -> bytes:
+        """What the cache holds of a word's tokens."""
+        return array("I", [t.id for t in tokens] if isinstance(tokens, list) else tokens.ids).tobytes()
+
+    def _tokens(self, word: bytes) -> Sized:
         # The tokenizer takes a run of letters as one piece, so Latin words can go
         # straight to its model, several times faster than through its pipeline.
         if word.isalpha():
-            return [t.id for t in self.model.tokenize(word.lower().decode())]
+            return self.model.tokenize(word.lower().decode())
         text = word.decode()
         if text.isalpha():
             low = "".join(map(str.lower, unicodedata.normalize("NFC", text)))
             if low.isalpha() and max(low) < "\u0250":
-                return [t.id for t in self.model.tokenize(low.translate(self.latin))]
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+                return self.model.tokenize(low.translate(self.latin))
+        return self.tokenizer.encode(text, add_special_tokens=False)
 
     def _words(self, raw: bytes) -> list[bytes]:
         # Case matters to special tokens, and to letters with marks (0xCC and 0xCD), which are composed before they are lower-cased.
@@ -79,10 +85,6 @@ class WordEncoder(dict):
             raw = raw.lower()
         return raw.split()
 
-    def count(self, raw: bytes) -> int:
-        """How many ids the UTF-8 text ``raw`` has."""
-        return sum(map(len, map(self.__getitem__, self._words(raw)))) // 4
-
     def encode(self, text: str | None, end: int | None = None) -> np.ndarray:
         """All ids of ``text`` (null: none), then ``end`` if given."""
         ids = b"".join(map(self.__getitem__, self._words((text or "").encode())))
@@ -91,8 +93,24 @@ class WordEncoder(dict):
         return np.frombuffer(ids, "<u4")
 
 
-def encoder(name: str) -> WordEncoder:
+class WordCounter(WordEncoder):
+    """Numbers of ids instead of the ids, which takes half the time for a new word, and less memory."""
+
+    _kept = staticmethod(len)
+
+    def count(self, raw: bytes) -> int:
+        """How many ids the UTF-8 text ``raw`` has."""
+        return sum(map(self.__getitem__, self._words(raw)))
+
+
+def encoder(name: str, kind: type[WordEncoder] = WordEncoder) -> WordEncoder:
     """This worker's encoder for a shipped vocabulary file."""
-    if name not in _ENCODERS:
-        _ENCODERS[name] = WordEncoder(SparkFiles.get(name))
-    return _ENCODERS[name]
+    if (kind, name) not in _ENCODERS:
+        forget()
+        _ENCODERS[kind, name] = kind(SparkFiles.get(name))
+    return _ENCODERS[kind, name]
+
+
+def forget() -> None:
+    """Free this worker's encoders.  Workers outlive their tasks, so the words they know would take memory from other steps."""
+    _ENCODERS.clear()

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.common import text_slices, word_hashes, written
-from fleetlife.llm.tokens import encoder, ship
+from fleetlife.llm.tokens import WordCounter, encoder, ship
 from fleetlife.operators.sizing import join_checked
 
 DIMENSIONS = 64
@@ -41,7 +41,7 @@ def measure(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.arrow_udf("tokens long, words binary")
     def measured(text: pa.Array) -> pa.Array:
-        count, tokens, words = encoder(name).count, [], []
+        count, tokens, words = encoder(name, WordCounter).count, [], []
         for _, raw in text_slices([pa.RecordBatch.from_arrays([text], ["text"])]):
             tokens += [max(1, count(t)) for t in raw]
             words += [row.tobytes() for row in word_sums(raw)]

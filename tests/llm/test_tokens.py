@@ -2,7 +2,7 @@
 
 import random
 
-from fleetlife.llm.tokens import WordEncoder
+from fleetlife.llm.tokens import WordCounter, WordEncoder
 
 
 def test_random_texts_encode_like_the_tokenizer(tokenizer):
@@ -15,3 +15,10 @@ def test_random_texts_encode_like_the_tokenizer(tokenizer):
         assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
     for text in ("ALİ!", "J̌", "J̌!"):
         assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_counts_are_the_numbers_of_ids(tokenizer, texts):
+    encoder, counter = WordEncoder(tokenizer), WordCounter(tokenizer)
+    for text in [*texts, "ALİ!", "J̌!", "Łódź, żółć..."]:
+        assert counter.count((text or "").encode()) == len(encoder.encode(text))
+    assert all(isinstance(n, int) for n in counter.values())
