@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.llm.common import mix, shingle_sets, task_count, text_slices, written
 from fleetlife.llm.components import components
+from fleetlife.llm.tokens import forget
 
 WIDTH = 5
 PERCENT = 75
@@ -46,6 +47,7 @@ def _node(own: np.ndarray) -> int:
 def shingle_table(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Per document: doc_id, n_shingles and the node that stands for its set."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for rows, texts in text_slices(batches):
             found = shingle_sets(texts, width)
             yield pa.RecordBatch.from_arrays(
@@ -83,6 +85,7 @@ def shared_shingles(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """All shingles by hash, a quarter of a million at a time; copies inside a task go once."""
+        forget()
         seen: set[int] = set()
         held: list[tuple[int, np.ndarray]] = []
         total = 0

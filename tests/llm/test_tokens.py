@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from fleetlife.llm import ngram_join, tokens
 from fleetlife.llm.tokens import WordCounter, WordEncoder
 
 
@@ -22,3 +25,20 @@ def test_counts_are_the_numbers_of_ids(tokenizer, texts):
     for text in [*texts, "ALİ!", "J̌!", "Łódź, żółć..."]:
         assert counter.count((text or "").encode()) == len(encoder.encode(text))
     assert all(isinstance(n, int) for n in counter.values())
+
+
+@pytest.mark.parametrize("step", [ngram_join.shingle_table, ngram_join.shared_shingles])
+def test_near_duplicates_free_the_encoders_of_earlier_steps(spark, monkeypatch, step):
+    class Task:
+        """Runs a step's first function as a worker does that has encoded texts before."""
+        sparkSession = spark
+
+        def select(self, *_):
+            return self
+
+        def mapInArrow(self, work, _):
+            list(work(iter(())))
+            return spark.createDataFrame([], "part int")
+    monkeypatch.setattr(tokens, "_ENCODERS", {"before": "words"})
+    step(Task())
+    assert not tokens._ENCODERS
